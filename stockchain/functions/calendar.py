@@ -25,7 +25,8 @@ def calendar_columns(df: DataFrame, ts: str = "ts", days_back: int = 1) -> DataF
         "date_text": F.date_format(t, "yyyy-MM-dd"),
         "date_key": F.date_format(t, "yyyyMMdd").cast("int"),
         "time_text": F.date_format(t, "yyyy/MM/dd HH:mm:ss"),
-        "epoch_millis": F.expr(f"timestampdiff(MILLISECOND, {_EPOCH}, CAST(`{ts}` AS TIMESTAMP_NTZ))"),
+        "epoch_millis": F.floor(
+            F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, CAST(`{ts}` AS TIMESTAMP_NTZ))") / 1000),
         "day_start": F.date_trunc("day", t).cast("timestamp_ntz"),
         "hour": F.hour(t),
         "minute": F.minute(t),
