@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockchain.config import COMPAT, CORRECTED, ModelConfig
+from stockchain.operators import cdc
 from stockchain.operators import coverage as cov
 from stockchain.operators import history as hist
 from stockchain.operators import markov, series, states
@@ -214,3 +215,40 @@ def calendar_columns(spark: SparkSession, tables_dir: str, days_back: int = 1) -
     from stockchain.functions.calendar import calendar_columns as add_calendar
     events = src.read_table(spark, tables_dir, "events").select("event_id", F.col("ts").cast("timestamp_ntz"))
     return add_calendar(events, "ts", days_back)
+
+
+# --- change capture ---------------------------------------------------------
+
+def cdc_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change-capture message split into type, table and payload."""
+    return cdc.cdc_decode(src.envelopes(spark, tables_dir))
+
+
+def cdc_insert_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages that insert a non-empty row."""
+    return cdc.cdc_insert_filter(cdc.cdc_decode(src.envelopes(spark, tables_dir)))
+
+
+def cdc_topic_route(spark: SparkSession, tables_dir: str, prefix: str = cdc.DEFAULT_PREFIX) -> DataFrame:
+    """Inserted rows addressed to the topic of their source table."""
+    inserts = cdc.cdc_insert_filter(cdc.cdc_decode(src.envelopes(spark, tables_dir)))
+    return cdc.cdc_topic_route(inserts, prefix)
+
+
+def cdc_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages that cannot be routed, each with a reason."""
+    return cdc.cdc_rejects(src.envelopes(spark, tables_dir))
+
+
+def movement_decode(spark: SparkSession, tables_dir: str, prefix: str = cdc.DEFAULT_PREFIX) -> DataFrame:
+    """Routed movement payloads as typed rows cut to month (valid ones)."""
+    routed = cdc_topic_route(spark, tables_dir, prefix)
+    valid, _ = cdc.movement_decode(routed, prefix)
+    return valid
+
+
+def movement_decode_rejects(spark: SparkSession, tables_dir: str, prefix: str = cdc.DEFAULT_PREFIX) -> DataFrame:
+    """Routed movement payloads that fail decoding, with a reason."""
+    routed = cdc_topic_route(spark, tables_dir, prefix)
+    _, rejects = cdc.movement_decode(routed, prefix)
+    return rejects
