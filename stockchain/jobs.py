@@ -252,3 +252,38 @@ def movement_decode_rejects(spark: SparkSession, tables_dir: str, prefix: str =
     routed = cdc_topic_route(spark, tables_dir, prefix)
     _, rejects = cdc.movement_decode(routed, prefix)
     return rejects
+
+
+# --- history merge ----------------------------------------------------------
+
+def _merged_history_dir(spark: SparkSession, tables_dir: str, prefix: str) -> str:
+    from stockchain.plans import ingest
+    from stockchain.sources.tables import replace_table
+    from stockchain.sources.workdir import new_run_dir
+    run = new_run_dir(spark, "movement-history")
+    replace_table(ingest.history_from_movements(src.movements(spark, tables_dir)), f"{run}/history", ["month"])
+    ingest.merge_message_batch(spark, src.envelopes(spark, tables_dir), f"{run}/history", f"{run}/rejects", prefix)
+    return run
+
+
+def movement_history_merge(spark: SparkSession, tables_dir: str, prefix: str = cdc.DEFAULT_PREFIX) -> DataFrame:
+    """The movement history after merging the change-capture messages by id.
+
+    The valid landed movements are stored as the initial history
+    (partitioned by month) in a fresh folder under the shared checkpoint
+    folder; the message batch is then upserted into it.  Returns the stored
+    history read back.
+    """
+    from stockchain.plans import ingest
+    run = _merged_history_dir(spark, tables_dir, prefix)
+    return ingest.read_history(spark, f"{run}/history").select(*ingest.HISTORY_COLUMNS)
+
+
+def cdc_to_report(spark: SparkSession, tables_dir: str, prefix: str = cdc.DEFAULT_PREFIX, **options) -> DataFrame:
+    """The compatible coverage report computed from the merged history."""
+    from stockchain.plans import ingest
+    config = _config(options)
+    run = _merged_history_dir(spark, tables_dir, prefix)
+    history = ingest.read_history(spark, f"{run}/history").select("id", "item_cd", "item_desc", "month", "quantity")
+    frames = rpt.model_frames_from_history(history, config)
+    return rpt.report_from_frames(frames, src.stock(spark, tables_dir), config)

@@ -50,24 +50,42 @@ def _kind(variant: Column) -> Column:
     return F.schema_of_variant(variant)
 
 
-def _string_member(variant: Column, name: str) -> Column:
-    """The member as text when it is a JSON string, else null."""
-    member = _member(variant, name)
+def _as_string(member: Column) -> Column:
+    """A member variant as text when it is a JSON string, else null."""
     return F.when(_kind(member) == "STRING", F.variant_get(member, "$", "string"))
 
 
-def _json_member(variant: Column, name: str) -> Column:
-    """The member as JSON text; null when absent or JSON null."""
-    member = _member(variant, name)
+def _as_json(member: Column) -> Column:
+    """A member variant as JSON text; null when absent or JSON null."""
     return F.when(member.isNotNull() & ~F.is_variant_null(member), F.to_json(member))
 
 
+def _with_members(df: DataFrame, variant: str, names: list[str]) -> DataFrame:
+    """Add ``_m_<name>``, each member of the variant column as a variant.
+
+    Members are extracted once into their own columns so that the typed
+    expressions built on them do not repeat the extraction (nor the parse
+    of the message) in the generated code.
+    """
+    return df.withColumns({f"_m_{n}": _member(F.col(variant), n) for n in names})
+
+
+def _parse_once(df: DataFrame, parsed: Column, name: str) -> DataFrame:
+    """Add the column ``name`` holding ``parsed``, evaluated once per row.
+
+    The value is produced by a generator over a one-element array.  The
+    optimizer neither pushes filters below a generator nor copies its output
+    expression into the projections above, so every message is parsed
+    exactly once however many members and conditions read it.
+    """
+    return df.select("*", F.explode(F.array(parsed)).alias(name))
+
+
 def parse_envelopes(envelopes: DataFrame) -> DataFrame:
     """Add ``envelope``, the parsed message as a variant, null unless the
     value is a JSON object."""
-    parsed = F.try_parse_json(F.col("value"))
-    is_object = F.col("value").rlike(_OBJECT_START) & parsed.isNotNull()
-    return envelopes.withColumn("envelope", F.when(is_object, parsed))
+    is_object = F.col("value").rlike(_OBJECT_START)
+    return _parse_once(envelopes, F.when(is_object, F.try_parse_json(F.col("value"))), "envelope")
 
 
 def cdc_decode(envelopes: DataFrame) -> DataFrame:
@@ -79,12 +97,11 @@ def cdc_decode(envelopes: DataFrame) -> DataFrame:
     ``data`` is the ``data`` member as JSON text (null when absent or JSON
     null).
     """
-    env = F.col("envelope")
-    return (parse_envelopes(envelopes)
-            .select(*KEY_COLUMNS, env.isNotNull().alias("parsed"),
-                    _string_member(env, "type").alias("op_type"),
-                    _string_member(env, "table").alias("source_table"),
-                    _json_member(env, "data").alias("data")))
+    members = _with_members(parse_envelopes(envelopes), "envelope", ["type", "table", "data"])
+    return members.select(*KEY_COLUMNS, F.col("envelope").isNotNull().alias("parsed"),
+                          _as_string(F.col("_m_type")).alias("op_type"),
+                          _as_string(F.col("_m_table")).alias("source_table"),
+                          _as_json(F.col("_m_data")).alias("data"))
 
 
 def _non_empty_object(json_text: Column) -> Column:
@@ -134,45 +151,49 @@ def route_messages(envelopes: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFr
     Routed messages have a topic and a null reason; rejected ones have a
     reason, a null topic and their raw value; dropped ones do not appear.
     """
-    env = F.col("envelope")
-    op_type = _string_member(env, "type")
-    table = _string_member(env, "table")
-    data = _json_member(env, "data")
-    insert = (op_type == INSERT) & F.coalesce(_non_empty_object(data), F.lit(False))
-    reason = F.when(env.isNull(), F.lit(BAD_JSON)).when(insert & table.isNull(), F.lit(NO_TABLE))
+    fields = (_with_members(parse_envelopes(envelopes), "envelope", ["type", "table", "data"])
+              .select(*KEY_COLUMNS, "msg_key", "value", F.col("envelope").isNotNull().alias("_parsed"),
+                      _as_string(F.col("_m_type")).alias("_op_type"),
+                      _as_string(F.col("_m_table")).alias("_table"),
+                      _as_json(F.col("_m_data")).alias("_data")))
+    table, data = F.col("_table"), F.col("_data")
+    insert = (F.col("_op_type") == INSERT) & F.coalesce(_non_empty_object(data), F.lit(False))
+    reason = F.when(~F.col("_parsed"), F.lit(BAD_JSON)).when(insert & table.isNull(), F.lit(NO_TABLE))
     routed = insert & table.isNotNull()
-    return (parse_envelopes(envelopes)
-            .select(*KEY_COLUMNS, "msg_key",
-                    F.when(routed, F.concat(F.lit(prefix), table)).alias("topic"),
-                    F.when(routed, data).otherwise(F.col("value")).alias("value"),
-                    reason.alias("reason"))
+    return (fields.select(*KEY_COLUMNS, "msg_key",
+                          F.when(routed, F.concat(F.lit(prefix), table)).alias("topic"),
+                          F.when(routed, data).otherwise(F.col("value")).alias("value"),
+                          reason.alias("reason"))
             .where(F.col("topic").isNotNull() | F.col("reason").isNotNull()))
 
 
-def _decoded_movement(value: Column) -> dict[str, Column]:
-    payload = F.try_parse_json(value)
-    id_member = _member(payload, "id")
+_PAYLOAD_MEMBERS = ["id", "item_cd", "item_desc", "insert_datetime", "quantity"]
+
+
+def _decoded_movement() -> dict[str, Column]:
+    """Typed movement fields from the ``_m_*`` member columns of a payload."""
+    id_member = F.col("_m_id")
     id_long = F.try_variant_get(id_member, "$", "bigint")
     id_exact = F.try_variant_get(id_member, "$", "decimal(38,9)")
     id_ok = (F.coalesce(_kind(id_member).rlike(_NUMBER_PATTERN), F.lit(False))
              & id_long.isNotNull() & (id_long.cast("decimal(38,9)") == id_exact))
-    item = _string_member(payload, "item_cd")
-    qty_member = _member(payload, "quantity")
+    qty_member = F.col("_m_quantity")
     qty_kind = _kind(qty_member)
     qty_text = F.variant_get(qty_member, "$", "string")
     quantity = (F.when(qty_kind.rlike(_NUMBER_PATTERN), F.try_variant_get(qty_member, "$", "double"))
                 .when((qty_kind == "STRING") & qty_text.rlike(_DECIMAL_TEXT), qty_text.cast("double")))
-    desc_member = _member(payload, "item_desc")
-    item_desc = (F.when(_kind(desc_member) == "STRING", F.variant_get(desc_member, "$", "string"))
-                 .when(desc_member.isNotNull() & ~F.is_variant_null(desc_member), F.to_json(desc_member)))
-    time_text = _string_member(payload, "insert_datetime")
-    month = movement_month(time_text)
-    reason = (F.when(~F.coalesce(id_ok, F.lit(False)), F.lit(BAD_ID))
-              .when(F.coalesce(F.length(item), F.lit(0)) == 0, F.lit(BAD_ITEM))
-              .when(quantity.isNull(), F.lit(BAD_QUANTITY))
-              .when(month.isNull(), F.lit(BAD_DATETIME)))
-    return {"id": id_long, "item_cd": item, "item_desc": item_desc, "insert_datetime": time_text,
-            "month": month, "quantity": quantity, "reason": reason}
+    desc_member = F.col("_m_item_desc")
+    item_desc = F.coalesce(_as_string(desc_member), _as_json(desc_member))
+    return {"_id_ok": F.coalesce(id_ok, F.lit(False)), "id": id_long,
+            "item_cd": _as_string(F.col("_m_item_cd")), "item_desc": item_desc,
+            "insert_datetime": _as_string(F.col("_m_insert_datetime")), "quantity": quantity}
+
+
+def _movement_reason() -> Column:
+    return (F.when(~F.col("_id_ok"), F.lit(BAD_ID))
+            .when(F.coalesce(F.length("item_cd"), F.lit(0)) == 0, F.lit(BAD_ITEM))
+            .when(F.col("quantity").isNull(), F.lit(BAD_QUANTITY))
+            .when(F.col("month").isNull(), F.lit(BAD_DATETIME)))
 
 
 def decode_movements(routed: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
@@ -183,10 +204,13 @@ def decode_movements(routed: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFra
     quantity`` and ``reason`` (null when valid; else the first failing of
     ``bad_id``, ``bad_item``, ``bad_quantity``, ``bad_datetime``).
     """
-    fields = _decoded_movement(F.col("value"))
-    return (routed.where(F.col("topic") == F.lit(prefix + MOVEMENT_TABLE))
-            .withColumns(fields)
-            .withColumn("insert_month", month_text(F.col("month"))))
+    movements = routed.where(F.col("topic") == F.lit(prefix + MOVEMENT_TABLE))
+    parsed = _parse_once(movements, F.try_parse_json(F.col("value")), "_payload")
+    typed = _with_members(parsed, "_payload", _PAYLOAD_MEMBERS).withColumns(_decoded_movement())
+    with_month = typed.withColumn("month", movement_month(F.col("insert_datetime")))
+    return (with_month.withColumn("reason", _movement_reason())
+            .withColumn("insert_month", month_text(F.col("month")))
+            .drop("_payload", "_id_ok", *[f"_m_{n}" for n in _PAYLOAD_MEMBERS]))
 
 
 MOVEMENT_COLUMNS = ["kafka_partition", "kafka_offset", "kafka_ts", "id", "item_cd", "item_desc",
