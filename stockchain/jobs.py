@@ -287,3 +287,59 @@ def cdc_to_report(spark: SparkSession, tables_dir: str, prefix: str = cdc.DEFAUL
     history = ingest.read_history(spark, f"{run}/history").select("id", "item_cd", "item_desc", "month", "quantity")
     frames = rpt.model_frames_from_history(history, config)
     return rpt.report_from_frames(frames, src.stock(spark, tables_dir), config)
+
+
+# --- stored tables and publishing ------------------------------------------
+
+def _backup_copy(spark: SparkSession, tables_dir: str, run: str) -> str:
+    """The input backup table copied, partitioned by run date, into the run folder."""
+    from stockchain.schemas import BACKUP_COLUMNS
+    from stockchain.sources.tables import replace_table
+    path = f"{run}/backup"
+    replace_table(src.backup(spark, tables_dir).select(*BACKUP_COLUMNS), path, ["insert_date"])
+    return path
+
+
+def upsert_sink(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    """The report backup after upserting this run's report rows by item and run date.
+
+    The backup is copied into a fresh folder under the shared checkpoint
+    folder, partitioned by run date; the report's rows then replace the
+    stored rows of their keys, rewriting only their run date.
+    """
+    from stockchain.plans import publish
+    from stockchain.sources.workdir import new_run_dir
+    path = _backup_copy(spark, tables_dir, new_run_dir(spark, "report-backup"))
+    publish.upsert_backup(spark, path, safety_stock_report(spark, tables_dir, **options))
+    return publish.read_backup(spark, path)
+
+
+def report_publish(spark: SparkSession, tables_dir: str, preview_rows: int = 20, **options) -> DataFrame:
+    """Publish the compatible report: replace the serving table, upsert the
+    backup and print a bounded preview; returns the serving table read back."""
+    from stockchain.plans import publish
+    from stockchain.sources.workdir import new_run_dir
+    run = new_run_dir(spark, "report-publish")
+    backup = _backup_copy(spark, tables_dir, run)
+    return publish.publish_report(spark, safety_stock_report(spark, tables_dir, **options),
+                                  f"{run}/serving", backup, preview_rows)
+
+
+def _model_folder(spark: SparkSession, tables_dir: str, config: ModelConfig) -> str:
+    from stockchain.plans import model_tables
+    from stockchain.sources.workdir import new_run_dir
+    folder = new_run_dir(spark, "markov-model")
+    model_tables.build_model_tables(spark, src.movements(spark, tables_dir), config, folder)
+    return folder
+
+
+def markov_model_build(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    """Fit the chain stage by stage into stored tables; returns the stored matrix."""
+    from stockchain.plans import model_tables
+    return model_tables.read_transition_matrix(spark, _model_folder(spark, tables_dir, _config(options)))
+
+
+def model_table_scan(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    """The stored transition counts read back with a fixed schema."""
+    from stockchain.plans import model_tables
+    return model_tables.read_transition_counts(spark, _model_folder(spark, tables_dir, _config(options)))

@@ -84,17 +84,3 @@ REPORT = T.StructType(BACKUP.fields + [
     T.StructField("stock_missing", T.BooleanType()),
     T.StructField("out_of_range", T.BooleanType()),
 ])
-
-# Movement history as the ingest stores it: one row per id, partitioned by
-# insert_month, with the position of the message that last wrote the row.
-HISTORY = T.StructType([
-    T.StructField("id", T.LongType()),
-    T.StructField("item_cd", T.StringType()),
-    T.StructField("item_desc", T.StringType()),
-    T.StructField("insert_datetime", T.StringType()),
-    T.StructField("quantity", T.DoubleType()),
-    T.StructField("kafka_ts", T.TimestampType()),
-    T.StructField("kafka_partition", T.IntegerType()),
-    T.StructField("kafka_offset", T.LongType()),
-    T.StructField("insert_month", T.StringType()),
-])
