@@ -343,3 +343,67 @@ def model_table_scan(spark: SparkSession, tables_dir: str, **options) -> DataFra
     """The stored transition counts read back with a fixed schema."""
     from stockchain.plans import model_tables
     return model_tables.read_transition_counts(spark, _model_folder(spark, tables_dir, _config(options)))
+
+
+# --- streams ----------------------------------------------------------------
+
+def _message_stream(spark: SparkSession, tables_dir: str):
+    from stockchain.streaming.sources import file_messages
+    return file_messages(spark, tables_dir, pattern=f"{src.ENVELOPES}.parquet")
+
+
+def _routed_stream_run(spark: SparkSession, tables_dir: str, prefix: str) -> str:
+    from stockchain.sources.workdir import new_run_dir
+    from stockchain.streaming import queries
+    from stockchain.streaming.sinks import FileTopicSink
+    run = new_run_dir(spark, "cdc-router")
+    query = queries.start_cdc_router(_message_stream(spark, tables_dir), FileTopicSink(f"{run}/topics"),
+                                     f"{run}/rejects", f"{run}/checkpoint", prefix, available_now=True)
+    query.awaitTermination()
+    return run
+
+
+def stream_cdc_router(spark: SparkSession, tables_dir: str, prefix: str = cdc.DEFAULT_PREFIX) -> DataFrame:
+    """Route the message topic as a stream until all messages are processed;
+    returns the routed messages read back from the topic folders."""
+    from stockchain.streaming.sinks import FileTopicSink
+    run = _routed_stream_run(spark, tables_dir, prefix)
+    return FileTopicSink(f"{run}/topics").read(spark).select("kafka_partition", "kafka_offset", "topic", "value")
+
+
+def stream_topic_sink(spark: SparkSession, tables_dir: str, prefix: str = cdc.DEFAULT_PREFIX) -> DataFrame:
+    """Routed messages written to one destination per topic, read back with their keys."""
+    from stockchain.streaming.sinks import FileTopicSink
+    run = _routed_stream_run(spark, tables_dir, prefix)
+    return FileTopicSink(f"{run}/topics").read(spark).select("topic", "msg_key", "value")
+
+
+def stream_movement_ingest(spark: SparkSession, tables_dir: str, prefix: str = cdc.DEFAULT_PREFIX) -> DataFrame:
+    """Load the movement messages as a stream into an empty history, upserting
+    by id; returns the history read back."""
+    from stockchain.plans import ingest
+    from stockchain.sources.workdir import new_run_dir
+    from stockchain.streaming import queries
+    run = new_run_dir(spark, "movement-ingest")
+    query = queries.start_movement_ingest(_message_stream(spark, tables_dir), f"{run}/history", f"{run}/rejects",
+                                          f"{run}/checkpoint", prefix, available_now=True)
+    query.awaitTermination()
+    return ingest.read_history(spark, f"{run}/history").select(*ingest.HISTORY_COLUMNS)
+
+
+def stream_source_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy the message topic as a stream, stop after the first completed
+    batch, restart from the checkpoint and finish; returns the copy."""
+    from stockchain.schemas import ENVELOPES
+    from stockchain.sources.workdir import new_run_dir
+    from stockchain.streaming import queries
+    run = new_run_dir(spark, "source-resume")
+    first = queries.start_message_copy(_message_stream(spark, tables_dir), f"{run}/copy", f"{run}/checkpoint")
+    try:
+        queries.wait_for_batches(first, 1)
+    finally:
+        first.stop()
+    second = queries.start_message_copy(_message_stream(spark, tables_dir), f"{run}/copy", f"{run}/checkpoint",
+                                        available_now=True)
+    second.awaitTermination()
+    return spark.read.schema(ENVELOPES).parquet(f"{run}/copy").select(*ENVELOPES.fieldNames())
