@@ -258,10 +258,9 @@ def movement_decode_rejects(spark: SparkSession, tables_dir: str, prefix: str =
 
 def _merged_history_dir(spark: SparkSession, tables_dir: str, prefix: str) -> str:
     from stockchain.plans import ingest
-    from stockchain.sources.tables import replace_table
     from stockchain.sources.workdir import new_run_dir
     run = new_run_dir(spark, "movement-history")
-    replace_table(ingest.history_from_movements(src.movements(spark, tables_dir)), f"{run}/history", ["month"])
+    ingest.store_history(spark, f"{run}/history", ingest.history_from_movements(src.movements(spark, tables_dir)))
     ingest.merge_message_batch(spark, src.envelopes(spark, tables_dir), f"{run}/history", f"{run}/rejects", prefix)
     return run
 
@@ -296,7 +295,7 @@ def _backup_copy(spark: SparkSession, tables_dir: str, run: str) -> str:
     from stockchain.schemas import BACKUP_COLUMNS
     from stockchain.sources.tables import replace_table
     path = f"{run}/backup"
-    replace_table(src.backup(spark, tables_dir).select(*BACKUP_COLUMNS), path, ["insert_date"])
+    replace_table(src.backup(spark, tables_dir).select(*BACKUP_COLUMNS), path, ["insert_date"], ["item_cd"])
     return path
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from stockchain.functions.timeparse import month_text
 from stockchain.operators import cdc
 from stockchain.operators.history import valid_movements
-from stockchain.sources.tables import read_stored, upsert_partitioned
+from stockchain.sources.tables import read_stored, replace_table, upsert_partitioned
 
 STORED_HISTORY = T.StructType([
     T.StructField("id", T.LongType()),
@@ -71,6 +71,11 @@ def upsert_history(spark: SparkSession, path: str, rows: DataFrame) -> None:
                        message_rank(), message_rank())
 
 
+def store_history(spark: SparkSession, path: str, rows: DataFrame) -> None:
+    """Replace the history at ``path`` with ``rows`` (one per id), partitioned by month."""
+    replace_table(rows.select(*STORED_HISTORY.fieldNames()), path, ["month"], ["id"])
+
+
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """The stored history: ``id, item_cd, item_desc, insert_datetime,
     insert_month, quantity`` plus ``month`` (a date)."""
@@ -110,5 +115,10 @@ def merge_message_batch(spark: SparkSession, envelopes: DataFrame, history_path:
     """Route, decode and upsert one batch of messages into the history;
     rejected messages are kept with their reasons at ``rejects_path``."""
     rows, rejects = route_and_decode(envelopes, prefix)
-    store_rejects(spark, rejects_path, rejects)
-    upsert_history(spark, history_path, rows)
+    rows, rejects = rows.persist(), rejects.persist()
+    try:
+        store_rejects(spark, rejects_path, rejects)
+        upsert_history(spark, history_path, rows)
+    finally:
+        rows.unpersist()
+        rejects.unpersist()

@@ -15,16 +15,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockchain.sources.workdir import exists, new_run_dir, remove_own
+from stockchain.sources.workdir import exists, list_partitions, new_run_dir, remove_own
 
 RANK = "_rank"
 
 
-def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write ``df`` as the whole content of the table at ``path``."""
-    writer = df.write.mode("overwrite")
+def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
+                  cluster_by: Sequence[str] = ()) -> None:
+    """Write ``df`` as the whole content of the table at ``path``.
+
+    A partitioned table is first range-partitioned on the partition columns
+    and then ``cluster_by``: each task writes one or two table partitions
+    instead of a file for every partition it happens to hold, and a large
+    table partition is still split over several tasks by ``cluster_by``.
+    """
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        df = df.repartitionByRange(*partition_by, *cluster_by)
+        writer = df.write.mode("overwrite").partitionBy(*partition_by)
+    else:
+        writer = df.write.mode("overwrite")
     writer.parquet(path)
 
 
@@ -60,9 +69,19 @@ def upsert_partitioned(spark: SparkSession, path: str, new_rows: DataFrame, key:
     columns = [c for c in new_rows.columns if c != RANK]
     incoming = keep_highest_rank(new_rows.withColumn(RANK, new_rank), key)
     if not exists(spark, path):
-        replace_table(incoming.select(*columns), path, [partition_col])
+        replace_table(incoming.select(*columns), path, [partition_col], key)
         return
-    schema = new_rows.select(*columns).schema
+    # The batch is read three times below; keep it rather than recompute it.
+    incoming = incoming.persist()
+    try:
+        _merge_into(spark, path, incoming, columns, key, partition_col, new_rank, old_rank)
+    finally:
+        incoming.unpersist()
+
+
+def _merge_into(spark: SparkSession, path: str, incoming: DataFrame, columns: list[str], key: Sequence[str],
+                partition_col: str, new_rank: Column, old_rank: Column) -> None:
+    schema = incoming.select(*columns).schema
     stored = spark.read.schema(schema).parquet(path).select(*columns)
     moved_from = stored.join(incoming.select(*key), list(key), "left_semi").select(partition_col)
     touched_rows = moved_from.unionByName(incoming.select(partition_col)).distinct().collect()
@@ -74,14 +93,14 @@ def upsert_partitioned(spark: SparkSession, path: str, new_rows: DataFrame, key:
     merged = keep_highest_rank(candidates, key).select(*columns)
     staging = new_run_dir(spark, "staging")
     try:
-        replace_table(merged, staging, [partition_col])
+        replace_table(merged, staging, [partition_col], key)
         staged = spark.read.schema(schema).parquet(staging).select(*columns)
-        kept = {r[0] for r in staged.select(partition_col).distinct().collect()}
+        kept = set(list_partitions(spark, staging, partition_col))
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_col).parquet(path))
         empty = staged.where(F.lit(False)).drop(partition_col)
         for value in touched:
-            if value not in kept:
+            if str(value) not in kept:
                 empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={value}")
     finally:
         remove_own(spark, staging)

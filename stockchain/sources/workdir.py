@@ -52,3 +52,15 @@ def remove_own(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+def list_partitions(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of the partition folders ``column=value`` directly under ``path``,
+    as written (text), read from the file listing alone."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = f"{column}="
+    names = [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()]
+    unquote = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
+    return [unquote(n[len(prefix):]) for n in names if n.startswith(prefix)]
