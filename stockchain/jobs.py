@@ -41,8 +41,22 @@ def month_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def movement_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed movements split into valid and quarantined rows, with a reason."""
-    return hist.movement_validation(src.movements(spark, tables_dir))
+    """Landed movements split into valid and quarantined rows, with a reason.
+
+    The valid rows are written to a movement history and the rejected ones to
+    a quarantine table (both in a fresh folder under the shared checkpoint
+    folder); the result is read back from the two tables:
+    ``id, item_cd, valid, reason``.
+    """
+    from stockchain.plans import ingest
+    from stockchain.sources.workdir import new_run_dir
+    run = new_run_dir(spark, "movement-load")
+    ingest.load_landed_movements(spark, src.movements(spark, tables_dir), f"{run}/history", f"{run}/quarantine")
+    valid = ingest.read_history(spark, f"{run}/history").select(
+        "id", "item_cd", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason"))
+    rejected = ingest.read_quarantine(spark, f"{run}/quarantine").select(
+        "id", "item_cd", F.lit(False).alias("valid"), "reason")
+    return valid.unionByName(rejected)
 
 
 # --- monthly series ---------------------------------------------------------

@@ -81,6 +81,22 @@ def movement_validation(movements: DataFrame) -> DataFrame:
             .select("id", "item_cd", reason.isNull().alias("valid"), reason.alias("reason")))
 
 
+def quarantined_movements(movements: DataFrame) -> DataFrame:
+    """Landed movements that fail validation, one row per ``id``, with their
+    reason: ``id, item_cd, item_desc, insert_datetime, quantity, reason``.
+
+    Rows are filtered before de-duplication, so only the rejected rows are
+    shuffled.
+    """
+    month = movement_month(F.col("insert_datetime"))
+    reason = (F.when(month.isNull(), F.lit(BAD_DATETIME))
+              .when(F.col("quantity").isNull(), F.lit(NULL_QUANTITY)))
+    return (movements.select("id", "item_cd", "item_desc", "insert_datetime", "quantity")
+            .withColumn("reason", reason)
+            .where(F.col("reason").isNotNull())
+            .dropDuplicates(["id"]))
+
+
 def split_valid(classified: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Split a :func:`movement_validation` result into valid rows, quarantined
     rows and the number of rows per reason."""

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from stockchain.functions.timeparse import month_text
 from stockchain.operators import cdc
-from stockchain.operators.history import valid_movements
+from stockchain.operators.history import quarantined_movements, valid_movements
 from stockchain.sources.tables import read_stored, replace_table, upsert_partitioned
 
 STORED_HISTORY = T.StructType([
@@ -122,3 +122,32 @@ def merge_message_batch(spark: SparkSession, envelopes: DataFrame, history_path:
     finally:
         rows.unpersist()
         rejects.unpersist()
+
+
+QUARANTINE = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("item_cd", T.StringType()),
+    T.StructField("item_desc", T.StringType()),
+    T.StructField("insert_datetime", T.StringType()),
+    T.StructField("quantity", T.DoubleType()),
+    T.StructField("reason", T.StringType()),
+])
+
+
+def load_landed_movements(spark: SparkSession, movements: DataFrame, history_path: str,
+                          quarantine_path: str) -> DataFrame:
+    """Load landed movements: valid rows become the history (partitioned by
+    month, one row per id), rejected rows go to the quarantine table with
+    their reason.  Returns the number of quarantined rows per reason, read
+    from the written quarantine.
+
+    The two writes shuffle disjoint sets of rows, so the landed table is
+    shuffled once in total.
+    """
+    store_history(spark, history_path, history_from_movements(movements))
+    replace_table(quarantined_movements(movements).select(*QUARANTINE.fieldNames()), quarantine_path)
+    return read_quarantine(spark, quarantine_path).groupBy("reason").count()
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    return read_stored(spark, path, QUARANTINE)

@@ -129,3 +129,19 @@ def test_report_from_merge_without_messages_equals_report(spark, data_root, scra
     plain = jobs.safety_stock_report(spark, folder)
     assert merged.count() == plain.count()
     assert merged.exceptAll(plain).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_landed_movements_split_into_history_and_quarantine(spark, data_root, folder):
+    from stockchain.operators.history import movement_validation
+    tables = os.path.join(data_root, folder)
+    movements = spark.read.parquet(os.path.join(tables, "material_movements.parquet"))
+    run = new_run_dir(spark, "load-test")
+    counts = ingest.load_landed_movements(spark, movements, f"{run}/history", f"{run}/quarantine")
+    classified = movement_validation(movements)
+    want = {r.reason: r["count"] for r in classified.where("not valid").groupBy("reason").count().collect()}
+    assert {r.reason: r["count"] for r in counts.collect()} == want
+    valid_ids = {r.id for r in classified.where("valid").collect()}
+    assert {r.id for r in ingest.read_history(spark, f"{run}/history").collect()} == valid_ids
+    got = sorted(map(tuple, jobs.movement_validation(spark, tables).collect()), key=repr)
+    assert got == sorted(map(tuple, classified.collect()), key=repr)
