@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -90,3 +91,15 @@ def test_movement_month(spark):
     df = spark.createDataFrame([(k,) for k in texts], "t string")
     got = {r.t: r.m for r in df.select("t", movement_month(F.col("t")).alias("m")).collect()}
     assert got == texts
+
+
+def test_jdbc_arguments_are_checked(spark):
+    from stockchain.sources import jdbc
+    df = spark.createDataFrame([("M1", 1.0)], "item_cd string, current_stock double")
+    with pytest.raises(ValueError):
+        jdbc.write_table(df, "jdbc:none", "t", "upsert", {})
+    with pytest.raises(ValueError):
+        jdbc.read_partitioned(spark, "jdbc:none", "t", [], {})
+    typed = jdbc.stock_rows(spark.createDataFrame([("M1", "2.5", "2024-06-30 10:00:00")],
+                                                  "item_cd string, current_stock string, updated_at string"))
+    assert [tuple(r) for r in typed.collect()][0][:2] == ("M1", 2.5)
