@@ -168,7 +168,7 @@ def stock_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_state(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Each item's latest month with its state and reported description."""
     frames = _frames(spark, tables_dir, _config(options))
-    return cov.latest_state(frames.summary, frames.descriptions)
+    return cov.latest_state(frames.summary)
 
 
 def _position(spark: SparkSession, tables_dir: str, config: ModelConfig) -> DataFrame:

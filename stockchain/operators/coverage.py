@@ -43,24 +43,32 @@ def item_summary(classified: DataFrame) -> DataFrame:
     latest state.  ``from_latest`` holds at most one entry per series month,
     so it stays small whatever the item's movement volume.
 
+    When the series carries ``month_desc`` (see ``monthly_demand``), the
+    reported ``item_desc`` is added as well: the description of the latest
+    month that has one, the greatest text among that month's.
+
     On a classified series partitioned by ``item_cd`` this aggregate adds no
     shuffle.
     """
     latest = F.max_by(F.struct("month", "quantity", "state_index", "status", "upper"), F.col("month"))
     departures = F.collect_list(F.when(F.col("next_month").isNotNull()
                                        & (F.col("state_index") == F.col("latest_index")), F.col("next_index")))
-    return (classified.groupBy("item_cd")
-            .agg(F.first("peak").alias("peak"), F.first("width").alias("width"),
-                 F.first("top_state").alias("top_state"), latest.alias("latest"),
-                 departures.alias("from_latest"))
-            .select("item_cd", "peak", "width", "top_state", "latest.*", "from_latest"))
-
-
-def latest_state(summary: DataFrame, descriptions: DataFrame) -> DataFrame:
+    aggregates = [F.first("peak").alias("peak"), F.first("width").alias("width"),
+                  F.first("top_state").alias("top_state"), latest.alias("latest"),
+                  departures.alias("from_latest")]
+    described = "month_desc" in classified.columns
+    if described:
+        aggregates.append(F.max(F.when(F.col("month_desc").isNotNull(), F.struct("month", "month_desc")))
+                          .getField("month_desc").alias("item_desc"))
+    return (classified.groupBy("item_cd").agg(*aggregates)
+            .select("item_cd", "peak", "width", "top_state", "latest.*", "from_latest",
+                    *(["item_desc"] if described else [])))
+
+
+def latest_state(summary: DataFrame) -> DataFrame:
     """Each item's latest month: ``item_cd, item_desc, month, quantity,
-    state_index, status, upper``."""
-    return (summary.join(descriptions, "item_cd", "left")
-            .select("item_cd", "item_desc", "month", "quantity", "state_index", "status", "upper"))
+    state_index, status, upper`` (from a summary that carries ``item_desc``)."""
+    return summary.select("item_cd", "item_desc", "month", "quantity", "state_index", "status", "upper")
 
 
 def stock_position(summary: DataFrame, snapshot: DataFrame) -> DataFrame:

@@ -12,15 +12,21 @@ from stockchain.config import ModelConfig
 SUM_TYPE = "decimal(38,6)"
 
 
-def monthly_demand(history: DataFrame) -> DataFrame:
+def monthly_demand(history: DataFrame, with_description: bool = False) -> DataFrame:
     """Total quantity per item and month: ``item_cd, month, quantity``.
 
     ``history`` holds one row per movement (see ``history_scan``).  The
     description is not part of the key, so a renamed item still gives one row
     per month.  Partial sums are taken before the shuffle.
+
+    With ``with_description`` the month's greatest non-null description is
+    added as ``month_desc``, so that the reported description can be derived
+    from the series without a second pass over the movements.
     """
-    return (history.groupBy("item_cd", "month")
-            .agg(F.sum(F.col("quantity").cast(SUM_TYPE)).cast("double").alias("quantity")))
+    aggregates = [F.sum(F.col("quantity").cast(SUM_TYPE)).cast("double").alias("quantity")]
+    if with_description:
+        aggregates.append(F.max("item_desc").alias("month_desc"))
+    return history.groupBy("item_cd", "month").agg(*aggregates)
 
 
 def _spine(config: ModelConfig):
@@ -47,13 +53,19 @@ def month_gap_fill(demand: DataFrame, config: ModelConfig) -> DataFrame:
     volume, and exploded against the month spine.  This costs one shuffle on
     ``item_cd``, and the partitioning it leaves behind is reused by every
     per-item window and aggregate downstream.
+
+    A ``month_desc`` column of ``demand`` is carried along (null on filled
+    months).
     """
+    carried = [c for c in ("month_desc",) if c in demand.columns]
+    value = F.struct("quantity", *carried)
     by_item = demand.groupBy("item_cd").agg(
-        F.map_from_entries(F.collect_list(F.struct("month", "quantity"))).alias("by_month"))
+        F.map_from_entries(F.collect_list(F.struct("month", value.alias("v")))).alias("by_month"))
     months = F.array_union(F.map_keys("by_month"), _spine(config))
+    observed = F.col("by_month")[F.col("month")]
     return (by_item.select("item_cd", "by_month", F.explode(months).alias("month"))
-            .select("item_cd", "month",
-                    F.coalesce(F.col("by_month")[F.col("month")], F.lit(0.0)).alias("quantity")))
+            .select("item_cd", "month", F.coalesce(observed["quantity"], F.lit(0.0)).alias("quantity"),
+                    *[observed[c].alias(c) for c in carried]))
 
 
 def peak_demand(series: DataFrame) -> DataFrame:

@@ -12,8 +12,11 @@ Shuffles of the whole plan:
 2. monthly sums on ``(item_cd, month)``, after partial aggregation;
 3. the monthly series on ``item_cd``, reused by the windows and the
    per-item summary;
-4. the stock snapshot and 5. the descriptions on ``item_cd``, each after
-   partial aggregation, joined co-partitioned with the summary.
+4. the stock snapshot on ``item_cd``, after partial aggregation.
+
+The reported description rides along with the monthly sums (the month's
+greatest description) and is settled in the per-item summary, so the
+movements are scanned once.
 
 The quadratic transition matrix is never materialized: only the row of the
 latest state matters, and it is summed in closed form per item.
@@ -29,8 +32,8 @@ from pyspark.sql import functions as F
 from stockchain.config import COMPAT, ModelConfig
 from stockchain.operators.coverage import (compat_coverage, corrected_coverage, coverage_format,
                                            item_summary, stock_position, stock_snapshot)
-from stockchain.operators.history import history_scan, valid_movements
-from stockchain.operators.series import latest_descriptions, month_gap_fill, monthly_demand
+from stockchain.operators.history import history_scan
+from stockchain.operators.series import month_gap_fill, monthly_demand
 from stockchain.operators.states import classify_series
 from stockchain.schemas import REPORT_COLUMNS
 
@@ -49,32 +52,30 @@ class ModelFrames:
 
 def model_frames(movements: DataFrame, config: ModelConfig) -> ModelFrames:
     """Build the model's intermediate frames from landed movements."""
-    history = history_scan(movements, config)
-    demand = monthly_demand(history)
-    series = month_gap_fill(demand, config)
+    return _frames(history_scan(movements, config), config)
+
+
+def _frames(history: DataFrame, config: ModelConfig) -> ModelFrames:
+    described = monthly_demand(history, with_description=True)
+    series = month_gap_fill(described, config)
     classified = classify_series(series)
-    return ModelFrames(history=history, demand=demand, series=series, classified=classified,
-                       summary=item_summary(classified),
-                       descriptions=latest_descriptions(valid_movements(movements, config)))
+    summary = item_summary(classified)
+    return ModelFrames(history=history, demand=described.drop("month_desc"), series=series.drop("month_desc"),
+                       classified=classified, summary=summary, descriptions=summary.select("item_cd", "item_desc"))
 
 
 def model_frames_from_history(history: DataFrame, config: ModelConfig) -> ModelFrames:
     """Build the model's frames from a movement history that already holds
     one row per id (``id, item_cd, item_desc, month, quantity``)."""
     window = history.where(F.col("month").between(F.lit(config.history_start), F.lit(config.current_month)))
-    demand = monthly_demand(window)
-    series = month_gap_fill(demand, config)
-    classified = classify_series(series)
-    return ModelFrames(history=window, demand=demand, series=series, classified=classified,
-                       summary=item_summary(classified), descriptions=latest_descriptions(window))
+    return _frames(window, config)
 
 
 def report_from_frames(frames: ModelFrames, stock: DataFrame, config: ModelConfig) -> DataFrame:
     """The coverage report from model frames and raw stock rows."""
     position = stock_position(frames.summary, stock_snapshot(stock))
     covered = compat_coverage(position) if config.mode == COMPAT else corrected_coverage(position)
-    report = coverage_format(covered).join(frames.descriptions, "item_cd", "left")
-    return report.select(
+    return coverage_format(covered).select(
         "item_cd", "item_desc",
         F.lit(config.as_of_date.isoformat()).alias("insert_date"),
         F.col("inventory").cast("double").alias("inventory"),
