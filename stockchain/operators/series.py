@@ -71,16 +71,3 @@ def month_gap_fill(demand: DataFrame, config: ModelConfig) -> DataFrame:
 def peak_demand(series: DataFrame) -> DataFrame:
     """Largest monthly quantity of each item's series: ``item_cd, peak``."""
     return series.groupBy("item_cd").agg(F.max("quantity").alias("peak"))
-
-
-def latest_descriptions(valid_rows: DataFrame) -> DataFrame:
-    """The description to report per item: ``item_cd, item_desc``.
-
-    Among rows with a description, those of the latest month that has any;
-    among those, the greatest text in binary order.  ``valid_rows`` may hold
-    copies of a movement: a maximum is unaffected by them, so this needs no
-    de-duplication and aggregates partially before its small shuffle.
-    """
-    best = F.max(F.when(F.col("item_desc").isNotNull(), F.struct("month", "item_desc")))
-    return (valid_rows.groupBy("item_cd").agg(best.alias("best"))
-            .select("item_cd", F.col("best.item_desc").alias("item_desc")))

@@ -53,8 +53,8 @@ def demand_states(classified: DataFrame, descriptions: DataFrame) -> DataFrame:
     """Every series row with its state label and upper bound:
     ``item_cd, item_desc, insert_month, quantity, state_index, status, upper``.
 
-    ``descriptions`` gives the item's reported description (see
-    ``latest_descriptions``), the same on all its rows.
+    ``descriptions`` gives the item's reported description (the
+    ``item_desc`` of ``item_summary``), the same on all its rows.
     """
     return (classified.join(descriptions, "item_cd", "left")
             .select("item_cd", "item_desc", month_text(F.col("month")).alias("insert_month"),
