@@ -298,3 +298,21 @@ SELECT event_id, CAST(ts AS TIMESTAMP) AS ts, CAST(ts AS DATE) AS event_date,
        CAST(minute(ts) AS INTEGER) AS minute, CAST(second(ts) AS INTEGER) AS second,
        CAST(CAST(ts AS DATE) - INTERVAL 1 DAY AS DATE) AS date_back
 FROM events"""
+
+_BACKUP_COLUMNS = ("item_cd, item_desc, insert_date, inventory, maxQuantity, demand, currentQuantity, "
+                   "currentStatusX, currentUpper, inventoryStatusY, inventoryUpper, probability")
+
+# The backup after the upsert: this run's report rows, plus the stored rows
+# whose item and run date no report row has.
+UPSERT_SINK = _CHAIN + "report AS (" + report_select("compat") + f""")
+SELECT {_BACKUP_COLUMNS} FROM report
+UNION ALL
+SELECT {_BACKUP_COLUMNS} FROM safety_stock_backup b
+WHERE NOT EXISTS (SELECT 1 FROM report r WHERE r.item_cd = b.item_cd AND r.insert_date = b.insert_date)"""
+
+# The published serving table holds exactly the compatible report.
+REPORT_PUBLISH = SAFETY_STOCK_REPORT
+
+# The stored model tables equal the one-plan matrix and counts.
+MARKOV_MODEL_BUILD = TRANSITION_MATRIX
+MODEL_TABLE_SCAN = TRANSITION_COUNTS
