@@ -70,22 +70,22 @@ def _with_members(df: DataFrame, variant: str, names: list[str]) -> DataFrame:
     return df.withColumns({f"_m_{n}": _member(F.col(variant), n) for n in names})
 
 
-def _parse_once(df: DataFrame, parsed: Column, name: str) -> DataFrame:
-    """Add the column ``name`` holding ``parsed``, evaluated once per row.
+def _evaluate_once(df: DataFrame, value: Column, name: str) -> DataFrame:
+    """Add the column ``name`` holding ``value``, evaluated once per row.
 
     The value is produced by a generator over a one-element array.  The
     optimizer neither pushes filters below a generator nor copies its output
-    expression into the projections above, so every message is parsed
-    exactly once however many members and conditions read it.
+    expression into the projections above, so a message is parsed (or
+    routed) exactly once however many members and conditions read it.
     """
-    return df.select("*", F.explode(F.array(parsed)).alias(name))
+    return df.select("*", F.explode(F.array(value)).alias(name))
 
 
 def parse_envelopes(envelopes: DataFrame) -> DataFrame:
     """Add ``envelope``, the parsed message as a variant, null unless the
     value is a JSON object."""
     is_object = F.col("value").rlike(_OBJECT_START)
-    return _parse_once(envelopes, F.when(is_object, F.try_parse_json(F.col("value"))), "envelope")
+    return _evaluate_once(envelopes, F.when(is_object, F.try_parse_json(F.col("value"))), "envelope")
 
 
 def cdc_decode(envelopes: DataFrame) -> DataFrame:
@@ -160,10 +160,11 @@ def route_messages(envelopes: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFr
     insert = (F.col("_op_type") == INSERT) & F.coalesce(_non_empty_object(data), F.lit(False))
     reason = F.when(~F.col("_parsed"), F.lit(BAD_JSON)).when(insert & table.isNull(), F.lit(NO_TABLE))
     routed = insert & table.isNotNull()
-    return (fields.select(*KEY_COLUMNS, "msg_key",
-                          F.when(routed, F.concat(F.lit(prefix), table)).alias("topic"),
-                          F.when(routed, data).otherwise(F.col("value")).alias("value"),
-                          reason.alias("reason"))
+    decision = F.struct(F.when(routed, F.concat(F.lit(prefix), table)).alias("topic"),
+                        F.when(routed, data).otherwise(F.col("value")).alias("value"),
+                        reason.alias("reason"))
+    return (_evaluate_once(fields.select(*KEY_COLUMNS, "msg_key", decision.alias("_d")), F.col("_d"), "_route")
+            .select(*KEY_COLUMNS, "msg_key", "_route.topic", "_route.value", "_route.reason")
             .where(F.col("topic").isNotNull() | F.col("reason").isNotNull()))
 
 
@@ -205,7 +206,7 @@ def decode_movements(routed: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFra
     ``bad_id``, ``bad_item``, ``bad_quantity``, ``bad_datetime``).
     """
     movements = routed.where(F.col("topic") == F.lit(prefix + MOVEMENT_TABLE))
-    parsed = _parse_once(movements, F.try_parse_json(F.col("value")), "_payload")
+    parsed = _evaluate_once(movements, F.try_parse_json(F.col("value")), "_payload")
     typed = _with_members(parsed, "_payload", _PAYLOAD_MEMBERS).withColumns(_decoded_movement())
     with_month = typed.withColumn("month", movement_month(F.col("insert_datetime")))
     return (with_month.withColumn("reason", _movement_reason())

@@ -3,6 +3,8 @@
 import os
 
 from stockchain import jobs
+from stockchain.plans import ingest
+from stockchain.sources import parquet as src
 
 
 def _plan(df):
@@ -29,6 +31,10 @@ def test_routing_parses_each_message_once(spark, data_root):
     # One generator per parse: the envelope, then the routed payload.
     assert plan.count("Generate explode") == 2
     assert "Python" not in plan
+    rows, _ = ingest.route_and_decode(src.envelopes(spark, tables))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    # In the merge the routing decision is evaluated once as well.
+    assert plan.count("Generate explode") == 3
 
 
 def test_dormant_stock_prunes_columns(spark, data_root):
