@@ -1,7 +1,9 @@
 """The movement history fed by change-capture messages.
 
 The history holds one row per movement ``id`` and is stored partitioned by
-month.  A message batch is routed, decoded and upserted by ``id``: per id
+month and, inside each month, by a hash bucket of ``id``: a batch of late or
+re-sent movements then rewrites only the buckets it touches in each month,
+not whole months.  A message batch is routed, decoded and upserted by ``id``: per id
 the message with the greatest ``(kafka_ts, kafka_partition, kafka_offset)``
 wins over earlier messages and over rows loaded from the source table
 (which carry no position), so replaying a batch, or applying batches out of
@@ -19,7 +21,8 @@ from pyspark.sql import types as T
 from stockchain.functions.timeparse import month_text
 from stockchain.operators import cdc
 from stockchain.operators.history import quarantined_movements, valid_movements
-from stockchain.sources.tables import read_stored, replace_table, upsert_partitioned
+from stockchain.sources.tables import estimated_size, read_stored, replace_table, upsert_partitioned
+from stockchain.sources.workdir import exists, list_partitions
 
 STORED_HISTORY = T.StructType([
     T.StructField("id", T.LongType()),
@@ -31,8 +34,17 @@ STORED_HISTORY = T.StructType([
     T.StructField("kafka_partition", T.IntegerType()),
     T.StructField("kafka_offset", T.LongType()),
     T.StructField("month", T.DateType()),
+    T.StructField("id_bucket", T.IntegerType()),
 ])
 
+HISTORY_PARTITIONS = ["month", "id_bucket"]
+
+# Sizing of the id buckets: about this many bytes per month and bucket, for
+# a history spanning about this many months, and at most this many buckets.
+BUCKET_TARGET_BYTES = 1 << 30
+BUCKET_MONTHS = 67
+MAX_BUCKETS = 256
+
 STORED_REJECTS = T.StructType([
     T.StructField("kafka_partition", T.IntegerType()),
     T.StructField("kafka_offset", T.LongType()),
@@ -49,8 +61,30 @@ def message_rank() -> Column:
                     F.col("kafka_partition"), F.col("kafka_offset"))
 
 
+def id_bucket(id_col: Column, buckets: int) -> Column:
+    """The hash bucket of a movement id inside its month."""
+    return F.pmod(F.xxhash64(id_col), F.lit(buckets)).cast("int")
+
+
+def bucket_count(estimated_bytes: int) -> int:
+    """Id buckets per month for a history of about ``estimated_bytes``: a
+    power of two giving about ``BUCKET_TARGET_BYTES`` per month and bucket."""
+    wanted = max(1, -(-estimated_bytes // (BUCKET_MONTHS * BUCKET_TARGET_BYTES)))
+    buckets = 1
+    while buckets < min(wanted, MAX_BUCKETS):
+        buckets *= 2
+    return buckets
+
+
+def stored_bucket_count(spark: SparkSession, path: str) -> int:
+    """The number of id buckets of a stored history, from its folder listing."""
+    found = [int(values[1]) for values in list_partitions(spark, path, HISTORY_PARTITIONS)]
+    return max(found, default=0) + 1
+
+
 def history_from_movements(movements: DataFrame) -> DataFrame:
-    """Valid landed movements (all months, one per id) as history rows."""
+    """Valid landed movements (all months, one per id) as history rows
+    (the stored columns without ``id_bucket``)."""
     rows = valid_movements(movements).dropDuplicates(["id"])
     return rows.select("id", "item_cd", "item_desc", "insert_datetime", "quantity",
                        F.lit(None).cast("timestamp").alias("kafka_ts"),
@@ -65,15 +99,30 @@ def history_from_messages(decoded: DataFrame) -> DataFrame:
                     "kafka_ts", "kafka_partition", "kafka_offset", "month"))
 
 
+def _with_bucket(rows: DataFrame, buckets: int) -> DataFrame:
+    return rows.withColumn("id_bucket", id_bucket(F.col("id"), buckets)).select(*STORED_HISTORY.fieldNames())
+
+
 def upsert_history(spark: SparkSession, path: str, rows: DataFrame) -> None:
-    """Upsert history rows by ``id`` into the month-partitioned table at ``path``."""
-    upsert_partitioned(spark, path, rows.select(*STORED_HISTORY.fieldNames()), ["id"], "month",
+    """Upsert history rows by ``id`` into the partitioned history at ``path``.
+
+    New rows go to the bucket layout the stored table already has; an empty
+    history is laid out for the size of ``rows``.
+    """
+    buckets = (stored_bucket_count(spark, path) if exists(spark, path)
+               else bucket_count(estimated_size(rows)))
+    upsert_partitioned(spark, path, _with_bucket(rows, buckets), ["id"], HISTORY_PARTITIONS,
                        message_rank(), message_rank())
 
 
-def store_history(spark: SparkSession, path: str, rows: DataFrame) -> None:
-    """Replace the history at ``path`` with ``rows`` (one per id), partitioned by month."""
-    replace_table(rows.select(*STORED_HISTORY.fieldNames()), path, ["month"], ["id"])
+def store_history(spark: SparkSession, path: str, rows: DataFrame, buckets: int | None = None) -> None:
+    """Replace the history at ``path`` with ``rows`` (one per id), partitioned
+    by month and id bucket.  The bucket count follows the optimizer's size
+    estimate of ``rows`` unless given: one bucket per month for a small
+    history, more as it grows, so a batch of late movements rewrites a
+    bounded slice of each month it touches."""
+    count = buckets or bucket_count(estimated_size(rows))
+    replace_table(_with_bucket(rows, count), path, HISTORY_PARTITIONS, ["id"])
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
@@ -87,7 +136,7 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
 def store_rejects(spark: SparkSession, path: str, rejects: DataFrame) -> None:
     """Keep rejected messages with their reason, once per message position."""
     upsert_partitioned(spark, path, rejects.select(*STORED_REJECTS.fieldNames()),
-                       ["kafka_partition", "kafka_offset"], "reason", F.struct(F.lit(1)), F.struct(F.lit(0)))
+                       ["kafka_partition", "kafka_offset"], ["reason"], F.struct(F.lit(1)), F.struct(F.lit(0)))
 
 
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:

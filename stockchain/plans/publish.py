@@ -24,7 +24,7 @@ def upsert_backup(spark: SparkSession, backup_path: str, rows: DataFrame) -> Non
     of the new rows are rewritten.  New rows win over stored rows of the
     same key.
     """
-    upsert_partitioned(spark, backup_path, rows.select(*BACKUP_COLUMNS), BACKUP_KEY, "insert_date",
+    upsert_partitioned(spark, backup_path, rows.select(*BACKUP_COLUMNS), BACKUP_KEY, ["insert_date"],
                        F.struct(F.lit(1)), F.struct(F.lit(0)))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockchain.sources.workdir import exists, list_partitions, new_run_dir, remove_own
+from stockchain.sources.workdir import escape_partition_value, exists, list_partitions, new_run_dir, remove_own
 
 RANK = "_rank"
 
@@ -37,6 +37,13 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     writer.parquet(path)
 
 
+def estimated_size(df: DataFrame) -> int:
+    """The optimizer's estimate of ``df`` in bytes, from file sizes and
+    statistics only: nothing is computed."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
+
+
 def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a stored table with a fixed schema; fails when it does not exist."""
     if not exists(spark, path):
@@ -55,52 +62,64 @@ def keep_highest_rank(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def upsert_partitioned(spark: SparkSession, path: str, new_rows: DataFrame, key: Sequence[str],
-                       partition_col: str, new_rank: Column, old_rank: Column) -> None:
+                       partition_by: Sequence[str], new_rank: Column, old_rank: Column) -> None:
     """Insert or replace rows of the partitioned table at ``path`` by ``key``.
 
     Per key the row with the greatest rank wins among the stored row and the
     new rows (``new_rank`` and ``old_rank`` are struct expressions evaluated
     on the new and the stored rows).  A key may move to another partition:
-    its old partition is rewritten without it.  Only touched partitions are
-    rewritten; the merged result is staged under the shared folder before it
-    replaces them, so the table is never read and overwritten at once.
-    Applying the same rows twice leaves the table unchanged.
+    its old partition is rewritten without it.  Only touched partitions (one
+    folder per value combination of ``partition_by``) are rewritten; the
+    merged result is staged under the shared folder before it replaces
+    them, so the table is never read and overwritten at once.  Applying the
+    same rows twice leaves the table unchanged.
     """
+    partition_by = list(partition_by)
     columns = [c for c in new_rows.columns if c != RANK]
     incoming = keep_highest_rank(new_rows.withColumn(RANK, new_rank), key)
     if not exists(spark, path):
-        replace_table(incoming.select(*columns), path, [partition_col], key)
+        replace_table(incoming.select(*columns), path, partition_by, key)
         return
     # The batch is read three times below; keep it rather than recompute it.
     incoming = incoming.persist()
     try:
-        _merge_into(spark, path, incoming, columns, key, partition_col, new_rank, old_rank)
+        _merge_into(spark, path, incoming, columns, key, partition_by, old_rank, new_rank)
     finally:
         incoming.unpersist()
 
 
+def _partition_path(spark: SparkSession, path: str, partition_by: Sequence[str], values: Sequence[str]) -> str:
+    parts = [f"{c}={escape_partition_value(spark, v)}" for c, v in zip(partition_by, values)]
+    return "/".join([path.rstrip("/"), *parts])
+
+
 def _merge_into(spark: SparkSession, path: str, incoming: DataFrame, columns: list[str], key: Sequence[str],
-                partition_col: str, new_rank: Column, old_rank: Column) -> None:
+                partition_by: list[str], old_rank: Column, new_rank: Column) -> None:
     schema = incoming.select(*columns).schema
     stored = spark.read.schema(schema).parquet(path).select(*columns)
-    moved_from = stored.join(incoming.select(*key), list(key), "left_semi").select(partition_col)
-    touched_rows = moved_from.unionByName(incoming.select(partition_col)).distinct().collect()
-    # Partition values are bounded by the table's partitioning (months, run
-    # dates), not by the data volume, so gathering them is cheap.
-    touched = [r[0] for r in touched_rows]
-    candidates = (stored.where(F.col(partition_col).isin(touched)).withColumn(RANK, old_rank)
+    moved_from = stored.join(incoming.select(*key), list(key), "left_semi").select(*partition_by)
+    # Partition values are bounded by the table's partitioning (months and
+    # id buckets, run dates), not by the data volume, so gathering them on
+    # the driver and broadcasting them back is cheap.
+    touched = [tuple(r) for r in moved_from.unionByName(incoming.select(*partition_by)).distinct().collect()]
+    touched_df = spark.createDataFrame(touched, stored.select(*partition_by).schema)
+    first_values = sorted({t[0] for t in touched if t[0] is not None})
+    old_rows = (stored.where(F.col(partition_by[0]).isin(first_values))
+                .join(F.broadcast(touched_df), partition_by, "left_semi"))
+    candidates = (old_rows.withColumn(RANK, old_rank)
                   .unionByName(incoming.withColumn(RANK, new_rank).select(*columns, RANK)))
     merged = keep_highest_rank(candidates, key).select(*columns)
     staging = new_run_dir(spark, "staging")
     try:
-        replace_table(merged, staging, [partition_col], key)
+        replace_table(merged, staging, partition_by, key)
         staged = spark.read.schema(schema).parquet(staging).select(*columns)
-        kept = set(list_partitions(spark, staging, partition_col))
+        kept = set(list_partitions(spark, staging, partition_by))
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition_col).parquet(path))
-        empty = staged.where(F.lit(False)).drop(partition_col)
-        for value in touched:
-            if str(value) not in kept:
-                empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={value}")
+         .partitionBy(*partition_by).parquet(path))
+        empty = staged.where(F.lit(False)).drop(*partition_by)
+        for values in touched:
+            text = tuple(str(v) for v in values)
+            if text not in kept:
+                empty.write.mode("overwrite").parquet(_partition_path(spark, path, partition_by, text))
     finally:
         remove_own(spark, staging)

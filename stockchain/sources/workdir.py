@@ -54,13 +54,30 @@ def remove_own(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
-def list_partitions(spark: SparkSession, path: str, column: str) -> list[str]:
-    """Values of the partition folders ``column=value`` directly under ``path``,
-    as written (text), read from the file listing alone."""
+def _catalog_utils(spark: SparkSession):
+    return spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+
+
+def escape_partition_value(spark: SparkSession, value: str) -> str:
+    """A partition value as Spark writes it in a folder name."""
+    return _catalog_utils(spark).escapePathName(value)
+
+
+def list_partitions(spark: SparkSession, path: str, columns: list[str]) -> list[tuple[str, ...]]:
+    """Value combinations of the partition folders ``c1=v1/c2=v2/...`` under
+    ``path``, as written (text), read from the file listing alone."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    prefix = f"{column}="
-    names = [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()]
-    unquote = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
-    return [unquote(n[len(prefix):]) for n in names if n.startswith(prefix)]
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    unescape = _catalog_utils(spark).unescapePathName
+    found = [(root, ())]
+    for column in columns:
+        prefix = f"{column}="
+        level = []
+        for folder, values in found:
+            for status in fs.listStatus(folder):
+                name = status.getPath().getName()
+                if status.isDirectory() and name.startswith(prefix):
+                    level.append((status.getPath(), values + (unescape(name[len(prefix):]),)))
+        found = level
+    return [values for _, values in found]

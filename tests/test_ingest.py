@@ -9,7 +9,6 @@ import pytest
 from stockchain import jobs
 from stockchain.plans import ingest
 from stockchain.schemas import ENVELOPES, MOVEMENTS
-from stockchain.sources.tables import replace_table
 from stockchain.sources.workdir import new_run_dir
 from tests import cdc_brute
 
@@ -60,8 +59,8 @@ def test_merge_matches_brute_force(spark, data_root, folder):
 
     run = new_run_dir(spark, "merge-test")
     history, rejects = f"{run}/history", f"{run}/rejects"
-    replace_table(ingest.history_from_movements(spark.read.parquet(os.path.join(tables, "material_movements.parquet"))),
-                  history, ["month"])
+    ingest.store_history(spark, history, ingest.history_from_movements(
+        spark.read.parquet(os.path.join(tables, "material_movements.parquet"))))
     env = spark.read.parquet(os.path.join(tables, "cdc_envelopes.parquet"))
     ingest.merge_message_batch(spark, env, history, rejects)
     first = _as_dict(ingest.read_history(spark, history))
@@ -100,7 +99,7 @@ def test_resent_id_moves_month(spark):
     ], ENVELOPES)
     run = new_run_dir(spark, "merge-move")
     history, rejects = f"{run}/history", f"{run}/rejects"
-    replace_table(ingest.history_from_movements(moves), history, ["month"])
+    ingest.store_history(spark, history, ingest.history_from_movements(moves))
     for _ in range(2):
         ingest.merge_message_batch(spark, env, history, rejects)
         got = _as_dict(ingest.read_history(spark, history))
@@ -112,6 +111,9 @@ def test_resent_id_moves_month(spark):
         }
         months = {r.insert_month for r in ingest.read_history(spark, history).collect()}
         assert "2023/12" not in months
+        # The old month's bucket of id 3 is rewritten empty, not left behind.
+        old = f"{history}/month=2023-12-01"
+        assert spark.read.parquet(old).count() == 0
         assert {(r.kafka_offset, r.reason) for r in ingest.read_rejects(spark, rejects).collect()} == {
             (3, "bad_quantity"), (5, "bad_json")}
 
@@ -145,3 +147,26 @@ def test_landed_movements_split_into_history_and_quarantine(spark, data_root, fo
     assert {r.id for r in ingest.read_history(spark, f"{run}/history").collect()} == valid_ids
     got = sorted(map(tuple, jobs.movement_validation(spark, tables).collect()), key=repr)
     assert got == sorted(map(tuple, classified.collect()), key=repr)
+
+
+def test_bucket_count_grows_with_size():
+    assert ingest.bucket_count(0) == 1
+    assert ingest.bucket_count(ingest.BUCKET_MONTHS * ingest.BUCKET_TARGET_BYTES) == 1
+    assert ingest.bucket_count(ingest.BUCKET_MONTHS * ingest.BUCKET_TARGET_BYTES * 5) == 8
+    assert ingest.bucket_count(10 ** 18) == ingest.MAX_BUCKETS
+
+
+def test_merge_into_bucketed_history(spark, data_root):
+    tables = os.path.join(data_root, "odd")
+    movements = pd.read_parquet(os.path.join(tables, "material_movements.parquet"))
+    envelopes = pd.read_parquet(os.path.join(tables, "cdc_envelopes.parquet"))
+    want, _ = _brute_merge(movements, envelopes)
+    run = new_run_dir(spark, "bucket-test")
+    history = f"{run}/history"
+    ingest.store_history(spark, history, ingest.history_from_movements(
+        spark.read.parquet(os.path.join(tables, "material_movements.parquet"))), buckets=4)
+    assert ingest.stored_bucket_count(spark, history) == 4
+    ingest.merge_message_batch(spark, spark.read.parquet(os.path.join(tables, "cdc_envelopes.parquet")),
+                               history, f"{run}/rejects")
+    assert _as_dict(ingest.read_history(spark, history)) == want
+    assert ingest.stored_bucket_count(spark, history) == 4
