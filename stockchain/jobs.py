@@ -12,12 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockchain.config import COMPAT, CORRECTED, ModelConfig
+from stockchain.functions import calendar as calendar_functions
 from stockchain.operators import cdc
 from stockchain.operators import coverage as cov
 from stockchain.operators import history as hist
 from stockchain.operators import markov, series, states
+from stockchain.plans import ingest, model_tables, publish
 from stockchain.plans import report as rpt
+from stockchain.schemas import BACKUP_COLUMNS, ENVELOPES
 from stockchain.sources import parquet as src
+from stockchain.sources.tables import replace_table
+from stockchain.sources.workdir import new_run_dir
+from stockchain.streaming import queries
+from stockchain.streaming.sinks import FileTopicSink
+from stockchain.streaming.sources import file_messages
 
 
 def _config(overrides: dict, mode: str = COMPAT) -> ModelConfig:
@@ -48,8 +56,6 @@ def movement_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder); the result is read back from the two tables:
     ``id, item_cd, valid, reason``.
     """
-    from stockchain.plans import ingest
-    from stockchain.sources.workdir import new_run_dir
     run = new_run_dir(spark, "movement-load")
     ingest.load_landed_movements(spark, src.movements(spark, tables_dir), f"{run}/history", f"{run}/quarantine")
     valid = ingest.read_history(spark, f"{run}/history").select(
@@ -226,9 +232,8 @@ def dormant_stock(spark: SparkSession, tables_dir: str, lookback_months: int = 6
 
 def calendar_columns(spark: SparkSession, tables_dir: str, days_back: int = 1) -> DataFrame:
     """Calendar columns of the event table's times, added in one pass."""
-    from stockchain.functions.calendar import calendar_columns as add_calendar
     events = src.read_table(spark, tables_dir, "events").select("event_id", F.col("ts").cast("timestamp_ntz"))
-    return add_calendar(events, "ts", days_back)
+    return calendar_functions.calendar_columns(events, "ts", days_back)
 
 
 # --- change capture ---------------------------------------------------------
@@ -271,8 +276,6 @@ def movement_decode_rejects(spark: SparkSession, tables_dir: str, prefix: str =
 # --- history merge ----------------------------------------------------------
 
 def _merged_history_dir(spark: SparkSession, tables_dir: str, prefix: str) -> str:
-    from stockchain.plans import ingest
-    from stockchain.sources.workdir import new_run_dir
     run = new_run_dir(spark, "movement-history")
     ingest.store_history(spark, f"{run}/history", ingest.history_from_movements(src.movements(spark, tables_dir)))
     ingest.merge_message_batch(spark, src.envelopes(spark, tables_dir), f"{run}/history", f"{run}/rejects", prefix)
@@ -287,14 +290,12 @@ def movement_history_merge(spark: SparkSession, tables_dir: str, prefix: str = c
     folder; the message batch is then upserted into it.  Returns the stored
     history read back.
     """
-    from stockchain.plans import ingest
     run = _merged_history_dir(spark, tables_dir, prefix)
     return ingest.read_history(spark, f"{run}/history").select(*ingest.HISTORY_COLUMNS)
 
 
 def cdc_to_report(spark: SparkSession, tables_dir: str, prefix: str = cdc.DEFAULT_PREFIX, **options) -> DataFrame:
     """The compatible coverage report computed from the merged history."""
-    from stockchain.plans import ingest
     config = _config(options)
     run = _merged_history_dir(spark, tables_dir, prefix)
     history = ingest.read_history(spark, f"{run}/history").select("id", "item_cd", "item_desc", "month", "quantity")
@@ -306,8 +307,6 @@ def cdc_to_report(spark: SparkSession, tables_dir: str, prefix: str = cdc.DEFAUL
 
 def _backup_copy(spark: SparkSession, tables_dir: str, run: str) -> str:
     """The input backup table copied, partitioned by run date, into the run folder."""
-    from stockchain.schemas import BACKUP_COLUMNS
-    from stockchain.sources.tables import replace_table
     path = f"{run}/backup"
     replace_table(src.backup(spark, tables_dir).select(*BACKUP_COLUMNS), path, ["insert_date"], ["item_cd"])
     return path
@@ -320,8 +319,6 @@ def upsert_sink(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     folder, partitioned by run date; the report's rows then replace the
     stored rows of their keys, rewriting only their run date.
     """
-    from stockchain.plans import publish
-    from stockchain.sources.workdir import new_run_dir
     path = _backup_copy(spark, tables_dir, new_run_dir(spark, "report-backup"))
     publish.upsert_backup(spark, path, safety_stock_report(spark, tables_dir, **options))
     return publish.read_backup(spark, path)
@@ -330,8 +327,6 @@ def upsert_sink(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
 def report_publish(spark: SparkSession, tables_dir: str, preview_rows: int = 20, **options) -> DataFrame:
     """Publish the compatible report: replace the serving table, upsert the
     backup and print a bounded preview; returns the serving table read back."""
-    from stockchain.plans import publish
-    from stockchain.sources.workdir import new_run_dir
     run = new_run_dir(spark, "report-publish")
     backup = _backup_copy(spark, tables_dir, run)
     return publish.publish_report(spark, safety_stock_report(spark, tables_dir, **options),
@@ -339,8 +334,6 @@ def report_publish(spark: SparkSession, tables_dir: str, preview_rows: int = 20,
 
 
 def _model_folder(spark: SparkSession, tables_dir: str, config: ModelConfig) -> str:
-    from stockchain.plans import model_tables
-    from stockchain.sources.workdir import new_run_dir
     folder = new_run_dir(spark, "markov-model")
     model_tables.build_model_tables(spark, src.movements(spark, tables_dir), config, folder)
     return folder
@@ -348,27 +341,21 @@ def _model_folder(spark: SparkSession, tables_dir: str, config: ModelConfig) ->
 
 def markov_model_build(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Fit the chain stage by stage into stored tables; returns the stored matrix."""
-    from stockchain.plans import model_tables
     return model_tables.read_transition_matrix(spark, _model_folder(spark, tables_dir, _config(options)))
 
 
 def model_table_scan(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """The stored transition counts read back with a fixed schema."""
-    from stockchain.plans import model_tables
     return model_tables.read_transition_counts(spark, _model_folder(spark, tables_dir, _config(options)))
 
 
 # --- streams ----------------------------------------------------------------
 
 def _message_stream(spark: SparkSession, tables_dir: str):
-    from stockchain.streaming.sources import file_messages
     return file_messages(spark, tables_dir, pattern=f"{src.ENVELOPES}.parquet")
 
 
 def _routed_stream_run(spark: SparkSession, tables_dir: str, prefix: str) -> str:
-    from stockchain.sources.workdir import new_run_dir
-    from stockchain.streaming import queries
-    from stockchain.streaming.sinks import FileTopicSink
     run = new_run_dir(spark, "cdc-router")
     query = queries.start_cdc_router(_message_stream(spark, tables_dir), FileTopicSink(f"{run}/topics"),
                                      f"{run}/rejects", f"{run}/checkpoint", prefix, available_now=True)
@@ -379,14 +366,12 @@ def _routed_stream_run(spark: SparkSession, tables_dir: str, prefix: str) -> str
 def stream_cdc_router(spark: SparkSession, tables_dir: str, prefix: str = cdc.DEFAULT_PREFIX) -> DataFrame:
     """Route the message topic as a stream until all messages are processed;
     returns the routed messages read back from the topic folders."""
-    from stockchain.streaming.sinks import FileTopicSink
     run = _routed_stream_run(spark, tables_dir, prefix)
     return FileTopicSink(f"{run}/topics").read(spark).select("kafka_partition", "kafka_offset", "topic", "value")
 
 
 def stream_topic_sink(spark: SparkSession, tables_dir: str, prefix: str = cdc.DEFAULT_PREFIX) -> DataFrame:
     """Routed messages written to one destination per topic, read back with their keys."""
-    from stockchain.streaming.sinks import FileTopicSink
     run = _routed_stream_run(spark, tables_dir, prefix)
     return FileTopicSink(f"{run}/topics").read(spark).select("topic", "msg_key", "value")
 
@@ -394,9 +379,6 @@ def stream_topic_sink(spark: SparkSession, tables_dir: str, prefix: str = cdc.DE
 def stream_movement_ingest(spark: SparkSession, tables_dir: str, prefix: str = cdc.DEFAULT_PREFIX) -> DataFrame:
     """Load the movement messages as a stream into an empty history, upserting
     by id; returns the history read back."""
-    from stockchain.plans import ingest
-    from stockchain.sources.workdir import new_run_dir
-    from stockchain.streaming import queries
     run = new_run_dir(spark, "movement-ingest")
     query = queries.start_movement_ingest(_message_stream(spark, tables_dir), f"{run}/history", f"{run}/rejects",
                                           f"{run}/checkpoint", prefix, available_now=True)
@@ -407,9 +389,6 @@ def stream_movement_ingest(spark: SparkSession, tables_dir: str, prefix: str = c
 def stream_source_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy the message topic as a stream, stop after the first completed
     batch, restart from the checkpoint and finish; returns the copy."""
-    from stockchain.schemas import ENVELOPES
-    from stockchain.sources.workdir import new_run_dir
-    from stockchain.streaming import queries
     run = new_run_dir(spark, "source-resume")
     first = queries.start_message_copy(_message_stream(spark, tables_dir), f"{run}/copy", f"{run}/checkpoint")
     try:
