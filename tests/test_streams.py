@@ -115,3 +115,18 @@ def test_registered_stream_jobs_equal_batch(spark, data_root):
 def test_file_source_starts_at_earliest(spark, scratch):
     with pytest.raises(ValueError):
         file_messages(spark, scratch, starting="latest")
+
+
+def test_replayed_batch_replaces_its_own_output(spark, scratch):
+    # Routed messages made up for this test.
+    rows = spark.createDataFrame([(0, 1, "k1", "out_t1", '{"a":1}'), (0, 2, None, "out_t2", '{"b":2}')],
+                                 "kafka_partition int, kafka_offset long, msg_key string, topic string, value string")
+    sink = FileTopicSink(os.path.join(scratch, "topics"))
+    sink.write(rows, 0)
+    sink.write(rows.limit(1), 1)
+    sink.write(rows.limit(1), 1)
+    got = _rows(sink.read(spark))
+    assert got == sorted([(0, 1, "out_t1", "k1", '{"a":1}'), (0, 2, "out_t2", None, '{"b":2}'),
+                          (0, 1, "out_t1", "k1", '{"a":1}')], key=repr)
+    folders = sorted(f for f in os.listdir(os.path.join(scratch, "topics")) if not f.startswith(("_", ".")))
+    assert folders == ["topic=out_t1", "topic=out_t2"]
