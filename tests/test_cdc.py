@@ -11,6 +11,9 @@ from stockchain import jobs
 from stockchain.operators import cdc
 from stockchain.schemas import ENVELOPES
 from tests import cdc_brute
+from tests.oracle import assert_same
+
+REJECTS_SQL = os.path.join(os.path.dirname(cdc.__file__), "cdc_rejects.sql")
 
 
 def _envelope_rows(data_root, folder):
@@ -103,3 +106,10 @@ def test_cdc_edge_cases(spark):
     reasons = {r.kafka_offset: r.reason for r in bad.collect()}
     assert reasons == {12: "bad_datetime", 13: "bad_datetime", 14: "bad_id", 15: "bad_id", 16: "bad_item",
                        17: "bad_quantity"}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_rejects_match_sql(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    with open(REJECTS_SQL, encoding="utf-8") as f:
+        assert_same(jobs.cdc_rejects(spark, tables), f.read(), tables)
