@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stockchain.functions.labels import list_label, observation_label
 from stockchain.functions.percent import rounded_ratio_milli
-from stockchain.operators.states import state_pair_grid
+from stockchain.operators.states import checked_top_state, state_pair_grid
 
 
 def state_transitions(classified: DataFrame) -> DataFrame:
@@ -88,14 +88,26 @@ def transition_matrix_corrected(transitions: DataFrame, grid: DataFrame, max_sta
 
     ``probability = (N(i, j) + 1) / (N(i) + n + 1)``, unrounded, so every row
     sums to one.
+
+    An item has at most one transition per series month, so its pair and
+    row counts fit in two small maps on the item's grid row.  The cells are
+    exploded from that row and looked up in the maps: the quadratic cell
+    grid is never joined or shuffled.
     """
-    pair_n = transitions.groupBy("item_cd", "from_index", "to_index").agg(F.count("*").alias("n_pair"))
-    row_n = transitions.groupBy("item_cd", "from_index").agg(F.count("*").alias("n_row"))
-    cells = state_pair_grid(grid, max_states).join(grid.select("item_cd", "top_state"), "item_cd")
-    return (cells.join(pair_n, ["item_cd", "from_index", "to_index"], "left")
-            .join(row_n, ["item_cd", "from_index"], "left")
-            .select("item_cd", "from_index", "to_index",
-                    observation_label(F.col("from_index")).alias("from_status"),
-                    observation_label(F.col("to_index")).alias("to_status"),
-                    ((F.coalesce(F.col("n_pair"), F.lit(0)) + 1)
-                     / (F.coalesce(F.col("n_row"), F.lit(0)) + F.col("top_state") + 1)).alias("probability")))
+    pair_maps = (transitions.groupBy("item_cd", "from_index", "to_index").agg(F.count("*").alias("n"))
+                 .groupBy("item_cd")
+                 .agg(F.map_from_entries(F.collect_list(F.struct(F.struct("from_index", "to_index"), "n")))
+                      .alias("pair_n")))
+    row_maps = (transitions.groupBy("item_cd", "from_index").agg(F.count("*").alias("n"))
+                .groupBy("item_cd")
+                .agg(F.map_from_entries(F.collect_list(F.struct("from_index", "n"))).alias("row_n")))
+    per_item = grid.join(pair_maps, "item_cd", "left").join(row_maps, "item_cd", "left")
+    from_states = F.sequence(F.lit(0).cast("long"), checked_top_state(per_item, max_states))
+    cells = (per_item.select("item_cd", "top_state", "pair_n", "row_n", F.explode(from_states).alias("from_index"))
+             .select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("top_state"))).alias("to_index")))
+    pair_count = F.coalesce(F.col("pair_n")[F.struct(F.col("from_index"), F.col("to_index"))], F.lit(0))
+    row_count = F.coalesce(F.col("row_n")[F.col("from_index")], F.lit(0))
+    return cells.select("item_cd", "from_index", "to_index",
+                        observation_label(F.col("from_index")).alias("from_status"),
+                        observation_label(F.col("to_index")).alias("to_status"),
+                        ((pair_count + 1) / (row_count + F.col("top_state") + 1)).alias("probability"))
