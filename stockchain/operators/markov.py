@@ -73,13 +73,20 @@ def transition_matrix(pair_counts: DataFrame, row_counts: DataFrame) -> DataFram
     """Compatible transition probabilities: ``item_cd, xAxis, yAxis, probability``.
 
     Each pair count is divided by the row count of its first label and rounded
-    half up to three places.  Rows may sum above one.
+    half up to three places; pairs whose first label has no row count are
+    left out.  Rows may sum above one.
+
+    An item's row counts (one per label) are gathered into a small map and
+    joined to the cells on the item alone, so the quadratic cell table keeps
+    its partitioning by item and is not shuffled again.
     """
-    totals = row_counts.select("item_cd", F.col("status").alias("status_head"), F.col("count").alias("total"))
-    milli = rounded_ratio_milli(F.col("count"), F.col("total"))
-    return (pair_counts.join(totals, ["item_cd", "status_head"])
+    totals = (row_counts.groupBy("item_cd")
+              .agg(F.map_from_entries(F.collect_list(F.struct("status", "count"))).alias("totals")))
+    total = F.col("totals")[F.col("status_head")]
+    return (pair_counts.join(totals, "item_cd")
+            .where(total.isNotNull())
             .select("item_cd", F.col("status_head").alias("xAxis"), F.col("status_tail").alias("yAxis"),
-                    (milli / 1000.0).alias("probability")))
+                    (rounded_ratio_milli(F.col("count"), total) / 1000.0).alias("probability")))
 
 
 def transition_matrix_corrected(transitions: DataFrame, grid: DataFrame, max_states: int) -> DataFrame:
