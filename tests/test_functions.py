@@ -1,6 +1,7 @@
 """Column functions against hand-worked values and brute force."""
 
 import datetime as dt
+import os
 
 import pytest
 from hypothesis import given, settings
@@ -103,3 +104,15 @@ def test_jdbc_arguments_are_checked(spark):
     typed = jdbc.stock_rows(spark.createDataFrame([("M1", "2.5", "2024-06-30 10:00:00")],
                                                   "item_cd string, current_stock string, updated_at string"))
     assert [tuple(r) for r in typed.collect()][0][:2] == ("M1", 2.5)
+
+
+def test_command_line_runs_a_job(spark, data_root, scratch):
+    from stockchain.__main__ import main
+    tables = os.path.join(data_root, "sf0.001")
+    out = os.path.join(scratch, "snapshot")
+    main(["stock_snapshot", "--tables", tables, "--out", out])
+    stock = spark.read.parquet(os.path.join(tables, "material_stock.parquet"))
+    want = stock.where("current_stock IS NOT NULL").select("item_cd").distinct().count()
+    assert spark.read.parquet(out).count() == want
+    with pytest.raises(SystemExit):
+        main(["stock_snapshot", "--tables", tables, "--show", "1", "--as-of", "2024-06-30"])
