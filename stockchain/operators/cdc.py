@@ -98,10 +98,14 @@ def cdc_decode(envelopes: DataFrame) -> DataFrame:
     null).
     """
     members = _with_members(parse_envelopes(envelopes), "envelope", ["type", "table", "data"])
-    return members.select(*KEY_COLUMNS, F.col("envelope").isNotNull().alias("parsed"),
-                          _as_string(F.col("_m_type")).alias("op_type"),
-                          _as_string(F.col("_m_table")).alias("source_table"),
-                          _as_json(F.col("_m_data")).alias("data"))
+    fields = F.struct(F.col("envelope").isNotNull().alias("parsed"),
+                      _as_string(F.col("_m_type")).alias("op_type"),
+                      _as_string(F.col("_m_table")).alias("source_table"),
+                      _as_json(F.col("_m_data")).alias("data"))
+    # Filters on these columns (see cdc_insert_filter) then read the
+    # evaluated fields instead of extracting the members again.
+    return (_evaluate_once(members.select(*KEY_COLUMNS, fields.alias("_f")), F.col("_f"), "_decoded")
+            .select(*KEY_COLUMNS, "_decoded.parsed", "_decoded.op_type", "_decoded.source_table", "_decoded.data"))
 
 
 def _non_empty_object(json_text: Column) -> Column:

@@ -28,8 +28,9 @@ def test_report_plan(spark, data_root):
 def test_routing_parses_each_message_once(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     plan = jobs.movement_decode(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
-    # One generator per parse: the envelope, then the routed payload.
-    assert plan.count("Generate explode") == 2
+    # One generator per step evaluated once: the envelope parse, its decoded
+    # fields and the routed payload parse.
+    assert plan.count("Generate explode") == 3
     assert "Python" not in plan
     rows, _ = ingest.route_and_decode(src.envelopes(spark, tables))
     plan = rows._jdf.queryExecution().optimizedPlan().toString()
