@@ -25,7 +25,10 @@ from stockchain.llm.corpus import documents
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 LOOSE_BLANK = re.compile(r"\s (?!\S)")
-KEPT_STRETCHES = 400_000
+KEPT_STRETCHES = 500_000
+LONG_PIECE = 64
+TEXTS_AT_ONCE = 3_000
+NONE = 1 << 40
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -54,6 +57,28 @@ class RankQueue:
         self.words[rank >> 8] |= 1 << (rank & 255)
         self.summary |= 1 << (rank >> 8)
 
+    def push_all(self, rank: int, positions: np.ndarray) -> None:
+        """Put an array of positions into a bucket of arrays."""
+        bucket = self.buckets.get(rank)
+        if bucket is not None:
+            bucket.append(positions)
+            return
+        self.buckets[rank] = [positions]
+        self.words[rank >> 8] |= 1 << (rank & 255)
+        self.summary |= 1 << (rank >> 8)
+
+    def pop_all(self) -> tuple[int, np.ndarray]:
+        """The next rank and all positions of its bucket of arrays."""
+        at = (self.summary & -self.summary).bit_length() - 1
+        word = self.words[at]
+        low = word & -word
+        rank = (at << 8) + low.bit_length() - 1
+        bucket = self.buckets.pop(rank)
+        self.words[at] = word ^ low
+        if word == low:
+            self.summary &= self.summary - 1
+        return rank, bucket[0] if len(bucket) == 1 else np.concatenate(bucket)
+
     def pop(self) -> tuple[int, int]:
         """The next rank and position; only for a queue whose ``summary`` is not 0."""
         at = (self.summary & -self.summary).bit_length() - 1
@@ -70,6 +95,22 @@ class RankQueue:
         return rank, bucket[0]
 
 
+class PairRanks:
+    """Merge ranks of pairs of tokens, looked up for many pairs at once."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        pairs = {(ranks[token[:i]] << 32) + ranks[token[i:]]: rank for token, rank in ranks.items()
+                 for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks}
+        self.keys = np.array(sorted(pairs), dtype=np.int64)
+        self.values = np.array([pairs[k] for k in self.keys.tolist()], dtype=np.int64)
+
+    def of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Ranks of the pairs, ``NONE`` for one that never merges or has a side below 0."""
+        keys = (left << 32) + right
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where((self.keys[at] == keys) & (left >= 0) & (right >= 0), self.values[at], NONE)
+
+
 class BytePairEncoder:
     """Token ids of whole texts, as little-endian 32-bit integers.
 
@@ -80,21 +121,96 @@ class BytePairEncoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.queue = RankQueue(max(ranks.values()) + 1)
+        self.pairs = PairRanks(ranks)
+        self.bytes = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.pieces = Kept(lambda piece: np.array(self.merge(piece.encode()), dtype="<u4").tobytes())
-        self.words = Kept(lambda word: b"".join([self.pieces[p] for p in self.split(" " + word)]))
+        self.pieces: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        """Ids of ``text``.
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text.
 
         A blank always begins a new piece unless white space stands on both its sides (or the text ends after it).
         So a text without such a blank is cut at its blanks first, and the split pattern only sees new words.
         """
-        if LOOSE_BLANK.search(text):
-            return b"".join([self.pieces[p] for p in self.split(text)])
-        first, *rest = text.split(" ")
-        words = self.words
-        return b"".join([self.pieces[p] for p in self.split(first)] + [words[w] for w in rest])
+        parts = [[text] if LOOSE_BLANK.search(text) else text.split(" ") for text in texts]
+        new = {word for first, *rest in parts for word in rest if word not in self.words}
+        if len(self.words) + len(new) > KEPT_STRETCHES:
+            self.words.clear()
+            new = {word for first, *rest in parts for word in rest}
+        split = {word: self.split(" " + word) for word in new}
+        heads = [self.split(first) for first, *_ in parts]
+        needed = {piece for pieces in (*split.values(), *heads) for piece in pieces}
+        if len(self.pieces) + len(needed) > KEPT_STRETCHES:
+            self.pieces.clear()
+        self.learn([piece for piece in needed if piece not in self.pieces])
+        pieces, words = self.pieces, self.words
+        for word, cut in split.items():
+            words[word] = b"".join([pieces[p] for p in cut])
+        return [b"".join([pieces[p] for p in head] + [words[w] for w in rest]) for head, (_, *rest) in zip(heads, parts)]
+
+    def learn(self, pieces: list[str]) -> None:
+        """Merge new pieces: long ones each on its own, the others all in one queue."""
+        short = []
+        for piece in pieces:
+            data = piece.encode()
+            if data in self.ranks or len(data) > LONG_PIECE:
+                self.pieces[piece] = np.array(self.merge(data), dtype="<u4").tobytes()
+            else:
+                short.append((piece, data))
+        if short:
+            for (piece, _), ids in zip(short, self.merge_together([data for _, data in short])):
+                self.pieces[piece] = ids
+
+    def merge_together(self, pieces: list[bytes]) -> list[bytes]:
+        """Packed token ids of many pieces.
+
+        The pieces lie one behind another and share the queue.  A bucket then holds positions of many pieces, of which
+        the leftmost of each merges; the others wait, since the merge may have made a lower rank beside them.
+        """
+        queue, rank_of = self.queue, self.pairs.of
+        lengths = np.array([len(p) for p in pieces])
+        data = np.frombuffer(b"".join(pieces), dtype=np.uint8)
+        size, starts = len(data), np.cumsum(lengths) - lengths
+        owner = np.repeat(np.arange(len(pieces)), lengths)
+        ids = np.append(self.bytes[data], -1)
+        right, left = np.arange(1, size + 2), np.arange(-1, size)
+        right[np.cumsum(lengths) - 1] = size
+        left[starts] = size
+        left = np.append(left, size)
+
+        def push(ranks: np.ndarray, positions: np.ndarray) -> None:
+            real = ranks != NONE
+            ranks, positions = ranks[real], positions[real]
+            order = np.argsort(ranks, kind="stable")
+            ranks, positions = ranks[order], positions[order]
+            cuts = np.flatnonzero(np.diff(ranks, prepend=-1)).tolist()
+            for low, high in zip(cuts, [*cuts[1:], len(ranks)]):
+                queue.push_all(int(ranks[low]), positions[low:high])
+
+        waiting = np.append(rank_of(ids[:-1], ids[right[:size]]), NONE)
+        push(waiting[:-1], np.arange(size))
+        while queue.summary:
+            rank, at = queue.pop_all()
+            at = at[waiting[at] == rank]
+            if len(at) > 1:
+                at = np.sort(at)
+                first = np.diff(owner[at], prepend=-1) != 0
+                if not first.all():
+                    queue.push_all(rank, at[~first])
+                    at = at[first]
+            if not len(at):
+                continue
+            gone = right[at]
+            end, before = right[gone], left[at]
+            ids[at], ids[gone], waiting[gone] = rank, -1, NONE
+            right[at], left[end] = end, at
+            waiting[at] = after = rank_of(ids[at], ids[end])
+            waiting[before] = ahead = rank_of(ids[before], ids[at])
+            push(np.concatenate([after, ahead]), np.concatenate([at, before]))
+        alive = ids[:-1] >= 0
+        packed, ends = ids[:-1][alive].astype("<u4").tobytes(), np.cumsum(np.add.reduceat(alive, starts, dtype=int)) * 4
+        return [packed[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
 
     def merge(self, piece: bytes) -> list[int]:
         """Token ids of one piece: the pair of the lowest rank merges first, the leftmost among equals."""
@@ -131,22 +247,6 @@ class BytePairEncoder:
         return ids
 
 
-class Kept(dict):
-    """Results of ``make`` by argument; long arguments are computed anew each time."""
-
-    def __init__(self, make):
-        super().__init__()
-        self.make = make
-
-    def __missing__(self, key: str) -> bytes:
-        value = self.make(key)
-        if len(key) < 64:
-            if len(self) >= KEPT_STRETCHES:
-                self.clear()
-            self[key] = value
-        return value
-
-
 def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "token_ids") -> DataFrame:
     """``docs`` with the column ``ids``: the token ids of each whole ``text``, without special tokens.
 
@@ -160,7 +260,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: st
     def encoded(texts: pa.Array) -> pa.Array:
         if not made:
             made.append(BytePairEncoder(shared.value))
-        parts = [made[0].encode(t.as_py() or "") for t in texts]
+        parts = [ids for low in range(0, len(texts), TEXTS_AT_ONCE)
+                 for ids in made[0].encode([t or "" for t in texts[low:low + TEXTS_AT_ONCE].to_pylist()])]
         ends = np.cumsum([0] + [len(p) // 4 for p in parts], dtype=np.int64)
         if ends[-1] >= 2**31:
             raise ValueError("a batch holds over 2^31 tokens; lower spark.sql.execution.arrow.maxRecordsPerBatch")

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ BANDS, BAND_ROWS = 24, 5
 BLOCK = 512
 PIVOTS = 8
 CHUNK = 1 << 16
+ID_BITS = 24
 
 
 def ring_ranks(places: np.ndarray) -> np.ndarray:
@@ -75,13 +77,38 @@ def _sketches(size: int):
     return run
 
 
-def _sets(size: int):
+def id_bits(ids: np.ndarray) -> np.ndarray:
+    """The bit of an id in a map of ``2^ID_BITS`` bits."""
+    return (mixed(ids.astype(np.uint64)) >> np.uint64(64 - ID_BITS)).astype(np.int64)
+
+
+def _bitmap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of the map that hold a bit of these ids, one value for each bit."""
+    for batch in batches:
+        bits = np.unique(id_bits(batch.column("id").to_numpy()))
+        yield pa.record_batch([pa.array(bits >> 6), pa.array(np.int64(1) << (bits & 63))], names=["word", "bit"])
+
+
+def id_map(ids: DataFrame) -> np.ndarray:
+    """A map of fixed size with the bits of all ids of the column ``id``; others may share a bit."""
+    words = ids.mapInArrow(_bitmap, "word long, bit long").groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    out = np.zeros(1 << ID_BITS - 6, dtype=np.int64)
+    found = words.toArrow()
+    out[found.column("word").to_numpy()] = found.column("bits").to_numpy()
+    return out
+
+
+def _sets(size: int, wanted: Broadcast):
+    """Shingle sets of the documents whose id may be wanted."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = WordNumbers()
         for batch in batches:
-            sets = [shingle_set(numbers.of(t.as_py()), size).tobytes() for t in batch.column("text")]
-            yield pa.record_batch([batch.column("doc_id"), batch.column("cluster"), pa.array(sets, pa.binary())],
-                                  names=["doc_id", "cluster", "shingles"])
+            bits = id_bits(batch.column("doc_id").to_numpy())
+            batch = batch.filter(pa.array((wanted.value[bits >> 6] >> (bits & 63) & 1).astype(bool)))
+            for low in range(0, len(batch), 500):
+                part = batch.slice(low, 500)
+                sets = [shingle_set(numbers.of(t.as_py()), size).tobytes() for t in part.column("text")]
+                yield pa.record_batch([part.column("doc_id"), pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
     return run
 
 
@@ -148,9 +175,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
             .select("doc_id", F.explode("bands").alias("band")))
     buckets = keys.groupBy("band").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1")
     clusters = components(keys.join(buckets, "band").select(F.col("doc_id").alias("a"), "b"))
-    sets = stored(docs.select("doc_id", "text").join(clusters.select(F.col("id").alias("doc_id"),
-                                                                     F.col("component").alias("cluster")), "doc_id")
-                  .mapInArrow(_sets(shingle_words), "doc_id long, cluster long, shingles binary"), "sets")
+    clusters = stored(clusters, "clusters")
+    wanted = docs.sparkSession.sparkContext.broadcast(id_map(clusters))
+    sets = stored(docs.select("doc_id", "text").mapInArrow(_sets(shingle_words, wanted), "doc_id long, shingles binary")
+                  .join(clusters.select(F.col("id").alias("doc_id"), F.col("component").alias("cluster")), "doc_id"), "sets")
 
     sizes = sets.groupBy("cluster").agg(
         F.ceil(F.count("*") / BLOCK).alias("blocks"),
