@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from sys import intern
 from typing import NamedTuple
 
 import numpy as np
@@ -22,11 +23,11 @@ from stockchain.llm.shingles import mixed
 from stockchain.sources.parquet import read_table
 
 #: At most so many labelled documents of each class are learned from.
-TRAINING_DOCUMENTS = 1_500
+TRAINING_DOCUMENTS = 1_000
 LANDMARKS = 96
 SENTENCE_WORDS = 8
 LONGEST_WORD = 24
-TABLE_BITS = 18
+TABLE_BITS = 17
 GAP_DECAY = 0.6
 #: Steps from the first to the second and third character of a subsequence.
 STEPS = [(i, j) for j in range(2, 5) for i in range(1, j)]
@@ -125,12 +126,12 @@ def _word_features(words: list[str], landmarks: np.ndarray) -> np.ndarray:
 def _separate(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Weights of a linear support vector machine with squared hinge loss, classes balanced; the last is the bias."""
     x = np.hstack([x, np.ones((len(x), 1), dtype=x.dtype)])
-    cost = np.where(y > 0, 0.5 / max((y > 0).sum(), 1), 0.5 / max((y < 0).sum(), 1))
+    cost = np.where(y > 0, 0.5 / max((y > 0).sum(), 1), 0.5 / max((y < 0).sum(), 1)).astype(x.dtype)
     w = np.zeros(x.shape[1])
     for _ in range(20):
         active = y * (x @ w) < 1
         weighted = x[active] * cost[active, None]
-        new = np.linalg.solve(weighted.T @ x[active] + 1e-4 * np.eye(len(w)), weighted.T @ y[active])
+        new = np.linalg.solve((weighted.T @ x[active]).astype(float) + 1e-4 * np.eye(len(w)), weighted.T @ y[active])
         if np.allclose(new, w, atol=1e-6):
             break
         w = new
@@ -145,7 +146,7 @@ def fit(texts: list[str | None], toxic: np.ndarray, share: float) -> Model:
     """
     if not len(texts) or toxic.min() == toxic.max():
         return Model(np.zeros(1 << TABLE_BITS), 0.0, 0.0, 4.0 if len(texts) and toxic.min() else -4.0)
-    split = [list(sentences(t)) for t in texts]
+    split = [[[intern(w) for w in words] for words in sentences(t)] for t in texts]
     seen = [Counter(), Counter()]
     for parts, label in zip(split, toxic):
         seen[label].update({w for words in parts for w in words})
