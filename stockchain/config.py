@@ -27,7 +27,7 @@ class ModelConfig:
       Use it for real stock decisions.
 
     ``demand`` is the constant reported in the ``demand`` column.
-    ``max_states`` guards the quadratic state-pair grid.
+    ``max_states`` limits the listing of all state pairs.
     """
 
     as_of: str = "2024-06-30"

@@ -3,9 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Epoch as a zone-less time; differences to it involve no time zone.
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
 
 def calendar_columns(df: DataFrame, ts: str = "ts", days_back: int = 1) -> DataFrame:
     """Add calendar columns derived from the zone-less time column ``ts``.
@@ -24,10 +21,11 @@ def calendar_columns(df: DataFrame, ts: str = "ts", days_back: int = 1) -> DataF
         "event_date": event_date,
         "date_text": F.date_format(t, "yyyy-MM-dd"),
         "date_key": F.date_format(t, "yyyyMMdd").cast("int"),
-        "time_text": F.date_format(t, "yyyy/MM/dd HH:mm:ss"),
-        "epoch_millis": F.floor(
-            F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, CAST(`{ts}` AS TIMESTAMP_NTZ))") / 1000),
-        "day_start": F.date_trunc("day", t).cast("timestamp_ntz"),
+        "time_text": F.translate(F.substring(t.cast("string"), 1, 19), "-", "/"),
+        "epoch_millis": (F.datediff(event_date, F.lit("1970-01-01")).cast("long") * 86_400_000
+                         + F.hour(t) * 3_600_000 + F.minute(t) * 60_000
+                         + F.floor(F.extract(F.lit("SECOND"), t) * 1000)),
+        "day_start": event_date.cast("timestamp_ntz"),
         "hour": F.hour(t),
         "minute": F.minute(t),
         "second": F.second(t),

@@ -22,7 +22,7 @@ from stockchain.plans import report as rpt
 from stockchain.schemas import BACKUP_COLUMNS, ENVELOPES
 from stockchain.sources import parquet as src
 from stockchain.sources.tables import replace_table
-from stockchain.sources.workdir import new_run_dir
+from stockchain.sources.workdir import is_folder, new_run_dir
 from stockchain.streaming import queries
 from stockchain.streaming.sinks import FileTopicSink
 from stockchain.streaming.sources import file_messages
@@ -75,7 +75,7 @@ def monthly_demand(spark: SparkSession, tables_dir: str, **options) -> DataFrame
 def month_spine(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """The last ``fill_months + 1`` months for every item with history."""
     config = _config(options)
-    return series.month_spine(_frames(spark, tables_dir, config).history, config)
+    return series.month_spine(hist.valid_movements(src.movements(spark, tables_dir), config), config)
 
 
 def month_gap_fill(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
@@ -133,9 +133,8 @@ def _state_counts(frames: rpt.ModelFrames) -> DataFrame:
     return markov.state_counts(markov.origin_states(frames.classified), states.state_space(grid), grid)
 
 
-def _transition_counts(frames: rpt.ModelFrames, config: ModelConfig) -> DataFrame:
-    return markov.transition_counts(markov.state_transitions(frames.classified), _grid(frames),
-                                    config.max_states)
+def _transition_counts(frames: rpt.ModelFrames) -> DataFrame:
+    return markov.transition_counts(markov.state_transitions(frames.classified), _grid(frames))
 
 
 def state_counts(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
@@ -145,23 +144,20 @@ def state_counts(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
 
 def transition_counts(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Add-one smoothed counts per pair of state labels, compatible arithmetic."""
-    config = _config(options)
-    return _transition_counts(_frames(spark, tables_dir, config), config)
+    return _transition_counts(_frames(spark, tables_dir, _config(options)))
 
 
 def transition_matrix(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Compatible transition probabilities, rounded to three places."""
-    config = _config(options)
-    frames = _frames(spark, tables_dir, config)
-    return markov.transition_matrix(_transition_counts(frames, config), _state_counts(frames))
+    frames = _frames(spark, tables_dir, _config(options))
+    return markov.transition_matrix(_transition_counts(frames), _state_counts(frames))
 
 
 def transition_matrix_corrected(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     """Add-one smoothed transition probabilities on state indices."""
     config = _config(options, CORRECTED)
     frames = _frames(spark, tables_dir, config)
-    return markov.transition_matrix_corrected(markov.state_transitions(frames.classified), _grid(frames),
-                                              config.max_states)
+    return markov.transition_matrix_corrected(markov.state_transitions(frames.classified), _grid(frames))
 
 
 # --- stock and coverage -----------------------------------------------------
@@ -352,6 +348,9 @@ def model_table_scan(spark: SparkSession, tables_dir: str, **options) -> DataFra
 # --- streams ----------------------------------------------------------------
 
 def _message_stream(spark: SparkSession, tables_dir: str):
+    path = src.table_path(tables_dir, src.ENVELOPES)
+    if is_folder(spark, path):
+        return file_messages(spark, path)
     return file_messages(spark, tables_dir, pattern=f"{src.ENVELOPES}.parquet")
 
 

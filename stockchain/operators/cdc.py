@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockchain.functions.once import evaluate_once
 from stockchain.functions.timeparse import movement_month, month_text
 
 KEY_COLUMNS = ["kafka_partition", "kafka_offset", "kafka_ts"]
@@ -70,22 +71,25 @@ def _with_members(df: DataFrame, variant: str, names: list[str]) -> DataFrame:
     return df.withColumns({f"_m_{n}": _member(F.col(variant), n) for n in names})
 
 
-def _evaluate_once(df: DataFrame, value: Column, name: str) -> DataFrame:
-    """Add the column ``name`` holding ``value``, evaluated once per row.
+def parse_envelopes(envelopes: DataFrame) -> DataFrame:
+    """Add ``envelope``, the parsed message as a variant, null unless the
+    value is one JSON object and nothing else.
 
-    The value is produced by a generator over a one-element array.  The
-    optimizer neither pushes filters below a generator nor copies its output
-    expression into the projections above, so a message is parsed (or
-    routed) exactly once however many members and conditions read it.
+    The parser stops at the end of the first JSON value.  So the message is
+    read as the first of two elements of an array, which text after the
+    object breaks or shifts.
     """
-    return df.select("*", F.explode(F.array(value)).alias(name))
+    is_object = F.col("value").rlike(_OBJECT_START)
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit(', "#end"]')))
 
+    def alone(parsed: Column) -> Column:
+        single = (F.variant_get(parsed, "$[1]", "variant").isNotNull()
+                  & F.variant_get(parsed, "$[2]", "variant").isNull())
+        return F.when(single, F.variant_get(parsed, "$[0]", "variant"))
 
-def parse_envelopes(envelopes: DataFrame) -> DataFrame:
-    """Add ``envelope``, the parsed message as a variant, null unless the
-    value is a JSON object."""
-    is_object = F.col("value").rlike(_OBJECT_START)
-    return _evaluate_once(envelopes, F.when(is_object, F.try_parse_json(F.col("value"))), "envelope")
+    # The lambda's argument is evaluated once, so the message is parsed once.
+    envelope = F.transform(F.array(F.when(is_object, pair)), alone)[0]
+    return evaluate_once(envelopes, envelope, "envelope")
 
 
 def cdc_decode(envelopes: DataFrame) -> DataFrame:
@@ -104,7 +108,7 @@ def cdc_decode(envelopes: DataFrame) -> DataFrame:
                       _as_json(F.col("_m_data")).alias("data"))
     # Filters on these columns (see cdc_insert_filter) then read the
     # evaluated fields instead of extracting the members again.
-    return (_evaluate_once(members.select(*KEY_COLUMNS, fields.alias("_f")), F.col("_f"), "_decoded")
+    return (evaluate_once(members.select(*KEY_COLUMNS, fields.alias("_f")), F.col("_f"), "_decoded")
             .select(*KEY_COLUMNS, "_decoded.parsed", "_decoded.op_type", "_decoded.source_table", "_decoded.data"))
 
 
@@ -167,7 +171,7 @@ def route_messages(envelopes: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFr
     decision = F.struct(F.when(routed, F.concat(F.lit(prefix), table)).alias("topic"),
                         F.when(routed, data).otherwise(F.col("value")).alias("value"),
                         reason.alias("reason"))
-    return (_evaluate_once(fields.select(*KEY_COLUMNS, "msg_key", decision.alias("_d")), F.col("_d"), "_route")
+    return (evaluate_once(fields.select(*KEY_COLUMNS, "msg_key", decision.alias("_d")), F.col("_d"), "_route")
             .select(*KEY_COLUMNS, "msg_key", "_route.topic", "_route.value", "_route.reason")
             .where(F.col("topic").isNotNull() | F.col("reason").isNotNull()))
 
@@ -210,7 +214,7 @@ def decode_movements(routed: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFra
     ``bad_id``, ``bad_item``, ``bad_quantity``, ``bad_datetime``).
     """
     movements = routed.where(F.col("topic") == F.lit(prefix + MOVEMENT_TABLE))
-    parsed = _evaluate_once(movements, F.try_parse_json(F.col("value")), "_payload")
+    parsed = evaluate_once(movements, F.try_parse_json(F.col("value")), "_payload")
     typed = _with_members(parsed, "_payload", _PAYLOAD_MEMBERS).withColumns(_decoded_movement())
     with_month = typed.withColumn("month", movement_month(F.col("insert_datetime")))
     return (with_month.withColumn("reason", _movement_reason())

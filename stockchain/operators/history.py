@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockchain.config import ModelConfig
+from stockchain.functions.once import evaluate_once
 from stockchain.functions.timeparse import movement_month, month_text
 
 BAD_DATETIME = "bad_datetime"
@@ -20,7 +21,7 @@ NULL_QUANTITY = "null_quantity"
 def with_month(movements: DataFrame) -> DataFrame:
     """Add ``month`` (first day of the movement's month, null when the time
     text is invalid) to landed movements."""
-    return movements.withColumn("month", movement_month(F.col("insert_datetime")))
+    return evaluate_once(movements, movement_month(F.col("insert_datetime")), "month")
 
 
 def valid_movements(movements: DataFrame, config: ModelConfig | None = None,
@@ -48,11 +49,12 @@ def history_scan(movements: DataFrame, config: ModelConfig) -> DataFrame:
     from ``T - history_months`` to ``T`` inclusive.  Codes and descriptions
     are kept exactly as stored.
 
-    De-duplication shuffles on ``id`` alone, so a hot item (even one holding a
-    third of all rows) spreads evenly over all tasks.
+    Rows that share an ``id`` are copies, so whole rows are compared: that
+    hashes instead of sorting, and a hot item (even one holding a third of all
+    rows) spreads evenly over all tasks.
     """
     rows = valid_movements(movements, config).select("id", "item_cd", "item_desc", "month", "quantity")
-    return rows.dropDuplicates(["id"])
+    return rows.distinct()
 
 
 def month_normalize(movements: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stockchain.functions.labels import list_label, observation_label
 from stockchain.functions.percent import rounded_ratio_milli
-from stockchain.operators.states import checked_top_state, state_pair_grid
+from stockchain.operators.states import state_pair_grid
 
 
 def state_transitions(classified: DataFrame) -> DataFrame:
@@ -52,17 +52,17 @@ def state_counts(origins: DataFrame, space: DataFrame, grid: DataFrame) -> DataF
             .agg((F.sum("seen") + F.sum("prior")).cast("long").alias("count")))
 
 
-def transition_counts(transitions: DataFrame, grid: DataFrame, max_states: int) -> DataFrame:
+def transition_counts(transitions: DataFrame, grid: DataFrame) -> DataFrame:
     """Add-one smoothed count of each pair of state labels:
     ``item_cd, status_head, status_tail, count``.
 
     All pairs of list labels get one; observed pairs add their count under
     their observation labels.  The pair grid is quadratic in the number of
-    states and guarded by ``max_states``.
+    states.
     """
     observed = transitions.select("item_cd", F.col("from_status").alias("status_head"),
                                   F.col("to_status").alias("status_tail"), F.lit(1).alias("weight"))
-    cells = (state_pair_grid(grid, max_states)
+    cells = (state_pair_grid(grid)
              .select("item_cd", list_label(F.col("from_index")).alias("status_head"),
                      list_label(F.col("to_index")).alias("status_tail"), F.lit(1).alias("weight")))
     return (observed.unionByName(cells).groupBy("item_cd", "status_head", "status_tail")
@@ -89,7 +89,7 @@ def transition_matrix(pair_counts: DataFrame, row_counts: DataFrame) -> DataFram
                     (rounded_ratio_milli(F.col("count"), total) / 1000.0).alias("probability")))
 
 
-def transition_matrix_corrected(transitions: DataFrame, grid: DataFrame, max_states: int) -> DataFrame:
+def transition_matrix_corrected(transitions: DataFrame, grid: DataFrame) -> DataFrame:
     """Add-one smoothed transition probabilities between state indices:
     ``item_cd, from_index, to_index, from_status, to_status, probability``.
 
@@ -109,7 +109,7 @@ def transition_matrix_corrected(transitions: DataFrame, grid: DataFrame, max_sta
                 .groupBy("item_cd")
                 .agg(F.map_from_entries(F.collect_list(F.struct("from_index", "n"))).alias("row_n")))
     per_item = grid.join(pair_maps, "item_cd", "left").join(row_maps, "item_cd", "left")
-    from_states = F.sequence(F.lit(0).cast("long"), checked_top_state(per_item, max_states))
+    from_states = F.sequence(F.lit(0).cast("long"), F.col("top_state"))
     cells = (per_item.select("item_cd", "top_state", "pair_n", "row_n", F.explode(from_states).alias("from_index"))
              .select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("top_state"))).alias("to_index")))
     pair_count = F.coalesce(F.col("pair_n")[F.struct(F.col("from_index"), F.col("to_index"))], F.lit(0))

@@ -9,7 +9,7 @@ from stockchain.config import ModelConfig
 
 # Monthly sums are taken on decimals so that the order in which a cluster
 # adds the rows cannot move a total across a bin edge.
-SUM_TYPE = "decimal(38,6)"
+SUM_TYPE = "decimal(38,15)"
 
 
 def monthly_demand(history: DataFrame, with_description: bool = False) -> DataFrame:
@@ -17,13 +17,17 @@ def monthly_demand(history: DataFrame, with_description: bool = False) -> DataFr
 
     ``history`` holds one row per movement (see ``history_scan``).  The
     description is not part of the key, so a renamed item still gives one row
-    per month.  Partial sums are taken before the shuffle.
+    per month.  Partial sums are taken before the shuffle.  A month with a
+    quantity that is not a number, or infinite, has such a sum.
 
     With ``with_description`` the month's greatest non-null description is
     added as ``month_desc``, so that the reported description can be derived
     from the series without a second pass over the movements.
     """
-    aggregates = [F.sum(F.col("quantity").cast(SUM_TYPE)).cast("double").alias("quantity")]
+    quantity = F.col("quantity")
+    finite = F.abs(quantity) < float("inf")
+    exact = F.sum(F.when(finite, quantity.cast(SUM_TYPE))).cast("double")
+    aggregates = [F.when(F.bool_or(~finite), F.sum(quantity)).otherwise(exact).alias("quantity")]
     if with_description:
         aggregates.append(F.max("item_desc").alias("month_desc"))
     return history.groupBy("item_cd", "month").agg(*aggregates)

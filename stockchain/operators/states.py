@@ -80,14 +80,15 @@ def checked_top_state(grid: DataFrame, max_states: int):
         F.col("top_state"))
 
 
-def state_pair_grid(grid: DataFrame, max_states: int) -> DataFrame:
+def state_pair_grid(grid: DataFrame, max_states: int | None = None) -> DataFrame:
     """Every ordered pair of an item's states: ``item_cd, from_index, to_index``.
 
-    The grid is quadratic in the number of states, so an item with more than
-    ``max_states`` states fails the job with an error naming it.  Both
+    The grid is quadratic in the number of states.  With ``max_states``, an
+    item with more states fails the job with an error naming it.  Both
     explodes run inside the item's row: no shuffle, no cross join.
     """
-    states = F.sequence(F.lit(0).cast("long"), checked_top_state(grid, max_states))
+    top = F.col("top_state") if max_states is None else checked_top_state(grid, max_states)
+    states = F.sequence(F.lit(0).cast("long"), top)
     return (grid.select("item_cd", F.explode(states).alias("from_index"), "top_state")
             .select("item_cd", "from_index",
                     F.explode(F.sequence(F.lit(0).cast("long"), F.col("top_state"))).alias("to_index")))

@@ -59,10 +59,10 @@ def state_counts_from_states(demand_states: DataFrame) -> DataFrame:
     return markov.state_counts(origins, states.state_space(grid), grid)
 
 
-def transition_counts_from_states(demand_states: DataFrame, max_states: int) -> DataFrame:
+def transition_counts_from_states(demand_states: DataFrame) -> DataFrame:
     """Stage 3 from a stored demand-state table."""
     transitions = markov.state_transitions(_with_successors(demand_states))
-    return markov.transition_counts(transitions, _grid(demand_states), max_states)
+    return markov.transition_counts(transitions, _grid(demand_states))
 
 
 def read_demand_states(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +93,7 @@ def write_counts(spark: SparkSession, config: ModelConfig, folder: str) -> None:
     stored = read_demand_states(spark, folder)
     replace_table(state_counts_from_states(stored).select(*STATE_COUNTS.fieldNames()),
                   table_path(folder, STATE_COUNTS_TABLE))
-    replace_table(transition_counts_from_states(stored, config.max_states)
+    replace_table(transition_counts_from_states(stored)
                   .select(*TRANSITION_COUNTS.fieldNames()), table_path(folder, TRANSITION_COUNTS_TABLE))
 
 

@@ -46,6 +46,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder on its file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(hpath) and files.getFileStatus(hpath).isDirectory()
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder that this process created itself (a staging folder
     from ``new_run_dir``); never call it on a caller's path."""
