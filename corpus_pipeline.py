@@ -17,7 +17,7 @@ from stockchain.sources.parquet import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, learned from the labels of these documents, does not reject."""
-    model = toxicity.fit(*toxicity.labelled_sample(docs, read_table(spark, sf_dir, "labels")))
+    model = toxicity.learn(docs, read_table(spark, sf_dir, "labels"))
     rejected = toxicity.toxicity_scores(docs, model).where("score >= 0.5")
     return docs.join(rejected, "doc_id", "left_anti")
 

@@ -191,16 +191,32 @@ def fit(texts: list[str | None], toxic: np.ndarray, share: float) -> Model:
     return model._replace(slope=float(slope), offset=float(offset))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame) -> tuple[list[str | None], np.ndarray, float]:
-    """Texts and labels of at most ``TRAINING_DOCUMENTS`` documents of each class, none of them held out, and the share
-    of toxic ones among all labelled documents that are not."""
+def _fitted(share: float):
+    """The model of all rows that the task reads, as one row."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((doc_id, text or "", toxic) for batch in batches for doc_id, text, toxic in zip(
+            *(batch.column(name).to_pylist() for name in ("doc_id", "text", "toxic"))))
+        model = fit([text for _, text, _ in rows], np.array([toxic for _, _, toxic in rows], dtype=int), share)
+        yield pa.record_batch([pa.array([model.weights.tobytes()], pa.binary()),
+                               *(pa.array([float(v)]) for v in model[1:])], names=Model._fields)
+    return run
+
+
+def learn(docs: DataFrame, labels: DataFrame) -> Model:
+    """The model of at most ``TRAINING_DOCUMENTS`` labelled documents of each class, none of them held out.
+
+    The sample is bounded, so it is learned from in one task.  Labels other than 0 and 1 are passed over.
+    """
     known = labels.where(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id"), 5))
     picked = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
               for k in (0, 1)]
     sample = F.broadcast(picked[0].unionByName(picked[1]).select("doc_id", "toxic"))
-    rows = docs.select("doc_id", "text").join(sample, "doc_id").orderBy("doc_id").toArrow()
     share = known.agg(F.avg("toxic")).first()[0] or 0.0
-    return rows.column("text").to_pylist(), rows.column("toxic").to_numpy().astype(int), share
+    row = (docs.select("doc_id", "text").join(sample, "doc_id").repartition(1)
+           .mapInArrow(_fitted(share), "weights binary, bias double, slope double, offset double").first())
+    if row is None:
+        return fit([], np.zeros(0, dtype=int), share)
+    return Model(np.frombuffer(row["weights"]), row["bias"], row["slope"], row["offset"])
 
 
 def toxicity_scores(docs: DataFrame, model: Model) -> DataFrame:
@@ -223,6 +239,6 @@ def toxicity_scores(docs: DataFrame, model: Model) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of the whole ``documents`` table, learned from the labels of ids that are not held out."""
     docs = documents(spark, tables_dir)
-    model = fit(*labelled_sample(docs, read_table(spark, tables_dir, "labels")))
+    model = learn(docs, read_table(spark, tables_dir, "labels"))
     return toxicity_scores(docs, model).select("doc_id", held_out(F.col("doc_id"), 5).alias("held_out"), "score",
                                                (F.col("score") >= 0.5).cast("int").alias("predicted"))
