@@ -92,7 +92,9 @@ def with_next(docs: DataFrame) -> DataFrame:
     over = Window.orderBy("range_id")
     follows = firsts.select("range_id", F.coalesce(F.lead("first_id").over(over), F.min("first_id").over(
         over.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("first_id"))
-    follows = follows.join(rows.select(F.col("doc_id").alias("first_id"), F.col("text").alias("first_text")), "first_id")
+    # One id for each range, so the side to broadcast is bounded and the texts stay where they are.
+    follows = rows.select(F.col("doc_id").alias("first_id"), F.col("text").alias("first_text")).join(
+        F.broadcast(follows), "first_id")
     led = rows.select("*", F.lead("doc_id").over(order).alias("next_id"), F.lead("text").over(order).alias("next_text"))
     return led.join(follows, "range_id", "left").select(
         "range_id", "doc_id", "text", F.coalesce("next_id", "first_id").alias("next_id"),
