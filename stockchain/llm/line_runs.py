@@ -107,7 +107,8 @@ def without_repeats(docs: DataFrame, least_words: int = 5) -> DataFrame:
         return pa.array(out, pa.string())
 
     lines = F.size(F.split(F.coalesce("text", F.lit("")), "\n")).cast("long")
-    return (docs.drop("n_lines", "n_removed").join(stored(gone, "gone-lines"), "doc_id", "left")
+    # A merge join at every size: the line lists grow with the texts, so they are never broadcast.
+    return (docs.drop("n_lines", "n_removed").join(stored(gone, "gone-lines").hint("merge"), "doc_id", "left")
             .withColumn("n_lines", lines)
             .withColumn("n_removed", F.coalesce(F.size("gone_lines"), F.lit(0)).cast("long"))
             .withColumn("text", kept_text("text", "gone_lines")).drop("gone_lines"))
