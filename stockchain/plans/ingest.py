@@ -21,8 +21,9 @@ from pyspark.sql import types as T
 from stockchain.functions.timeparse import month_text
 from stockchain.operators import cdc
 from stockchain.operators.history import quarantined_movements, valid_movements
-from stockchain.sources.tables import estimated_size, read_stored, replace_table, upsert_partitioned
-from stockchain.sources.workdir import exists, list_partitions
+from stockchain.sources.tables import (RANK, estimated_size, keep_highest_rank, read_stored, replace_table,
+                                       upsert_partitioned)
+from stockchain.sources.workdir import exists
 
 STORED_HISTORY = T.StructType([
     T.StructField("id", T.LongType()),
@@ -76,10 +77,19 @@ def bucket_count(estimated_bytes: int) -> int:
     return buckets
 
 
+def _layout_path(path: str) -> str:
+    return f"{path.rstrip('/')}_layout"
+
+
+def _store_bucket_count(spark: SparkSession, path: str, buckets: int) -> None:
+    """Note the bucket count beside the history.  It is written before the
+    history, so that a history never lacks it."""
+    spark.range(1).select(F.lit(buckets).alias("buckets")).write.mode("overwrite").parquet(_layout_path(path))
+
+
 def stored_bucket_count(spark: SparkSession, path: str) -> int:
-    """The number of id buckets of a stored history, from its folder listing."""
-    found = [int(values[1]) for values in list_partitions(spark, path, HISTORY_PARTITIONS)]
-    return max(found, default=0) + 1
+    """The number of id buckets per month of a stored history."""
+    return spark.read.schema("buckets int").parquet(_layout_path(path)).first()[0]
 
 
 def history_from_movements(movements: DataFrame) -> DataFrame:
@@ -103,16 +113,21 @@ def _with_bucket(rows: DataFrame, buckets: int) -> DataFrame:
     return rows.withColumn("id_bucket", id_bucket(F.col("id"), buckets)).select(*STORED_HISTORY.fieldNames())
 
 
-def upsert_history(spark: SparkSession, path: str, rows: DataFrame) -> None:
+def upsert_history(spark: SparkSession, path: str, rows: DataFrame, buckets: int | None = None) -> None:
     """Upsert history rows by ``id`` into the partitioned history at ``path``.
 
-    New rows go to the bucket layout the stored table already has; an empty
-    history is laid out for the size of ``rows``.
+    An id always has the same bucket, so only the buckets of the new ids are
+    searched for stored rows.  New rows go to the bucket layout the stored
+    table already has; an empty history gets ``buckets`` per month, or as
+    many as fit the size of ``rows``.
     """
-    buckets = (stored_bucket_count(spark, path) if exists(spark, path)
-               else bucket_count(estimated_size(rows)))
+    if exists(spark, path):
+        buckets = stored_bucket_count(spark, path)
+    else:
+        buckets = buckets or bucket_count(estimated_size(rows))
+        _store_bucket_count(spark, path, buckets)
     upsert_partitioned(spark, path, _with_bucket(rows, buckets), ["id"], HISTORY_PARTITIONS,
-                       message_rank(), message_rank())
+                       message_rank(), message_rank(), keyed_by=["id_bucket"])
 
 
 def store_history(spark: SparkSession, path: str, rows: DataFrame, buckets: int | None = None) -> None:
@@ -122,6 +137,7 @@ def store_history(spark: SparkSession, path: str, rows: DataFrame, buckets: int
     history, more as it grows, so a batch of late movements rewrites a
     bounded slice of each month it touches."""
     count = buckets or bucket_count(estimated_size(rows))
+    _store_bucket_count(spark, path, count)
     replace_table(_with_bucket(rows, count), path, HISTORY_PARTITIONS, ["id"])
 
 
@@ -134,9 +150,20 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
 
 
 def store_rejects(spark: SparkSession, path: str, rejects: DataFrame) -> None:
-    """Keep rejected messages with their reason, once per message position."""
-    upsert_partitioned(spark, path, rejects.select(*STORED_REJECTS.fieldNames()),
-                       ["kafka_partition", "kafka_offset"], ["reason"], F.struct(F.lit(1)), F.struct(F.lit(0)))
+    """Keep rejected messages with their reason, once per message position.
+
+    New ones are appended.  To find those of a replayed batch, only stored
+    positions between the lowest and the highest new offset are read.
+    """
+    place = ["kafka_partition", "kafka_offset"]
+    new = keep_highest_rank(rejects.select(*STORED_REJECTS.fieldNames(), F.struct(F.lit(1)).alias(RANK)), place)
+    if exists(spark, path):
+        low, high = rejects.agg(F.min("kafka_offset"), F.max("kafka_offset")).first()
+        offset = F.col("kafka_offset")
+        known = (read_stored(spark, path, STORED_REJECTS).where(offset.isNull() | offset.between(low, high))
+                 .select(*[F.col(c).alias(f"known_{c}") for c in place]))
+        new = new.join(known, [F.col(c).eqNullSafe(F.col(f"known_{c}")) for c in place], "left_anti")
+    new.write.mode("append").partitionBy("reason").parquet(path)
 
 
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:
@@ -145,32 +172,30 @@ def read_rejects(spark: SparkSession, path: str) -> DataFrame:
 
 
 def route_and_decode(envelopes: DataFrame, prefix: str = cdc.DEFAULT_PREFIX) -> tuple[DataFrame, DataFrame]:
-    """Route a message batch and decode its movements in one pass.
-
-    Returns ``(history_rows, rejects)`` where rejects holds routing rejects
-    and movement payloads that fail decoding, each with a reason.
-    """
+    """The messages with their routing decision, and the decoded movements among
+    them; both have a ``reason`` for what they reject."""
     routed = cdc.route_messages(envelopes, prefix)
-    decoded = cdc.decode_movements(routed.where(F.col("reason").isNull()), prefix)
-    movement_rejects = decoded.where(F.col("reason").isNotNull()).select(
-        "kafka_partition", "kafka_offset", "reason", "value")
-    rejects = routed.where(F.col("reason").isNotNull()).select(
-        "kafka_partition", "kafka_offset", "reason", "value").unionByName(movement_rejects)
-    return history_from_messages(decoded), rejects
+    return routed, cdc.decode_movements(routed.where(F.col("reason").isNull()), prefix)
 
 
 def merge_message_batch(spark: SparkSession, envelopes: DataFrame, history_path: str, rejects_path: str,
-                        prefix: str = cdc.DEFAULT_PREFIX) -> None:
+                        prefix: str = cdc.DEFAULT_PREFIX, buckets: int | None = None) -> None:
     """Route, decode and upsert one batch of messages into the history;
-    rejected messages are kept with their reasons at ``rejects_path``."""
-    rows, rejects = route_and_decode(envelopes, prefix)
-    rows, rejects = rows.persist(), rejects.persist()
+    messages that fail either step are kept with their reasons at
+    ``rejects_path``.  Each message is read and parsed once.  ``buckets``
+    is the number of id buckets per month of a history that does not exist yet."""
+    routed, decoded = route_and_decode(envelopes, prefix)
+    # In this order, so that decoding reads the kept routing decisions.
+    routed.persist()
+    decoded.persist()
     try:
-        store_rejects(spark, rejects_path, rejects)
-        upsert_history(spark, history_path, rows)
+        rejects = [step.where(F.col("reason").isNotNull()).select(*STORED_REJECTS.fieldNames())
+                   for step in (routed, decoded)]
+        store_rejects(spark, rejects_path, rejects[0].unionByName(rejects[1]))
+        upsert_history(spark, history_path, history_from_messages(decoded), buckets)
     finally:
-        rows.unpersist()
-        rejects.unpersist()
+        decoded.unpersist()
+        routed.unpersist()
 
 
 QUARANTINE = T.StructType([

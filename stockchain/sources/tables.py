@@ -62,7 +62,8 @@ def keep_highest_rank(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def upsert_partitioned(spark: SparkSession, path: str, new_rows: DataFrame, key: Sequence[str],
-                       partition_by: Sequence[str], new_rank: Column, old_rank: Column) -> None:
+                       partition_by: Sequence[str], new_rank: Column, old_rank: Column,
+                       keyed_by: Sequence[str] = ()) -> None:
     """Insert or replace rows of the partitioned table at ``path`` by ``key``.
 
     Per key the row with the greatest rank wins among the stored row and the
@@ -73,6 +74,9 @@ def upsert_partitioned(spark: SparkSession, path: str, new_rows: DataFrame, key:
     merged result is staged under the shared folder before it replaces
     them, so the table is never read and overwritten at once.  Applying the
     same rows twice leaves the table unchanged.
+
+    ``keyed_by`` names the partition columns that follow from the key alone:
+    stored rows of a key are looked for only where these have its values.
     """
     partition_by = list(partition_by)
     columns = [c for c in new_rows.columns if c != RANK]
@@ -83,7 +87,7 @@ def upsert_partitioned(spark: SparkSession, path: str, new_rows: DataFrame, key:
     # The batch is read three times below; keep it rather than recompute it.
     incoming = incoming.persist()
     try:
-        _merge_into(spark, path, incoming, columns, key, partition_by, old_rank, new_rank)
+        _merge_into(spark, path, incoming, columns, key, partition_by, old_rank, new_rank, keyed_by)
     finally:
         incoming.unpersist()
 
@@ -93,18 +97,31 @@ def _partition_path(spark: SparkSession, path: str, partition_by: Sequence[str],
     return "/".join([path.rstrip("/"), *parts])
 
 
+def in_partitions(stored: DataFrame, partition_by: Sequence[str], partitions: Sequence[tuple],
+                  columns: Sequence[str]) -> DataFrame:
+    """Rows of ``stored`` whose partition ``columns`` have a value found in
+    ``partitions`` (value combinations of ``partition_by``); other folders are not read."""
+    for i, name in enumerate(partition_by):
+        if name in columns:
+            values = {p[i] for p in partitions}
+            found = F.col(name).isin(sorted(values - {None}))
+            stored = stored.where(found | F.col(name).isNull() if None in values else found)
+    return stored
+
+
 def _merge_into(spark: SparkSession, path: str, incoming: DataFrame, columns: list[str], key: Sequence[str],
-                partition_by: list[str], old_rank: Column, new_rank: Column) -> None:
+                partition_by: list[str], old_rank: Column, new_rank: Column, keyed_by: Sequence[str]) -> None:
     schema = incoming.select(*columns).schema
     stored = spark.read.schema(schema).parquet(path).select(*columns)
-    moved_from = stored.join(incoming.select(*key), list(key), "left_semi").select(*partition_by)
     # Partition values are bounded by the table's partitioning (months and
     # id buckets, run dates), not by the data volume, so gathering them on
     # the driver and broadcasting them back is cheap.
-    touched = [tuple(r) for r in moved_from.unionByName(incoming.select(*partition_by)).distinct().collect()]
+    written = [tuple(r) for r in incoming.select(*partition_by).distinct().collect()]
+    moved_from = (in_partitions(stored, partition_by, written, keyed_by)
+                  .join(incoming.select(*key), list(key), "left_semi").select(*partition_by).distinct())
+    touched = sorted({*written, *(tuple(r) for r in moved_from.collect())}, key=str)
     touched_df = spark.createDataFrame(touched, stored.select(*partition_by).schema)
-    first_values = sorted({t[0] for t in touched if t[0] is not None})
-    old_rows = (stored.where(F.col(partition_by[0]).isin(first_values))
+    old_rows = (in_partitions(stored, partition_by, touched, partition_by)
                 .join(F.broadcast(touched_df), partition_by, "left_semi"))
     candidates = (old_rows.withColumn(RANK, old_rank)
                   .unionByName(incoming.withColumn(RANK, new_rank).select(*columns, RANK)))

@@ -53,17 +53,19 @@ def start_cdc_router(messages: DataFrame, sink, rejects_path: str, checkpoint: s
 
 def start_movement_ingest(messages: DataFrame, history_path: str, rejects_path: str, checkpoint: str,
                           prefix: str = cdc.DEFAULT_PREFIX, interval: str = DEFAULT_INTERVAL,
-                          available_now: bool = False) -> StreamingQuery:
+                          available_now: bool = False, buckets: int | None = None) -> StreamingQuery:
     """Upsert each micro-batch of movement messages into the history by id.
 
     The history is stored partitioned by month (see ``ingest``); rejected
-    messages are kept with their reasons at ``rejects_path``.
+    messages are kept with their reasons at ``rejects_path``.  A history that
+    does not exist yet gets ``buckets`` id buckets per month; choose them for
+    the size it will reach, since the first batch says little about it.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            ingest.merge_message_batch(spark, batch, history_path, rejects_path, prefix)
+            ingest.merge_message_batch(spark, batch, history_path, rejects_path, prefix, buckets)
         finally:
             batch.unpersist()
 

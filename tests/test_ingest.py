@@ -5,10 +5,12 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from stockchain import jobs
 from stockchain.plans import ingest
 from stockchain.schemas import ENVELOPES, MOVEMENTS
+from stockchain.sources.tables import in_partitions
 from stockchain.sources.workdir import new_run_dir
 from tests import cdc_brute
 
@@ -170,3 +172,24 @@ def test_merge_into_bucketed_history(spark, data_root):
                                history, f"{run}/rejects")
     assert _as_dict(ingest.read_history(spark, history)) == want
     assert ingest.stored_bucket_count(spark, history) == 4
+
+
+def test_only_buckets_of_new_ids_are_searched(spark):
+    path = f"{new_run_dir(spark, 'pruned-test')}/history"
+    months = [dt.date(2024, m, 1) for m in (1, 2, 3)]
+    rows = spark.createDataFrame([(i, "a", None, "2024/1/1 0:00:00", 1.0, None, None, None, months[i % 3])
+                                  for i in range(40)],
+                                 ingest.STORED_HISTORY[:-1])
+    ingest.upsert_history(spark, path, rows.where("id < 3"), buckets=8)
+    assert ingest.stored_bucket_count(spark, path) == 8
+    ingest.upsert_history(spark, path, rows)
+    ingest.upsert_history(spark, path, rows)
+    stored = spark.read.schema(ingest.STORED_HISTORY).parquet(path)
+    assert sorted(r.id for r in stored.select("id").collect()) == list(range(40))
+
+    found = in_partitions(stored, ingest.HISTORY_PARTITIONS, [(months[0], 2), (months[1], 5)], ["id_bucket"])
+    read = {f.split("id_bucket=")[1].split("/")[0] for f in
+            (r[0] for r in found.select(F.input_file_name()).distinct().collect())}
+    assert read == {"2", "5"}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "id_bucket" in plan.split("PartitionFilters: [")[1].split("]")[0]

@@ -32,7 +32,8 @@ def test_routing_parses_each_message_once(spark, data_root):
     # fields and the routed payload parse.
     assert plan.count("Generate explode") == 3
     assert "Python" not in plan
-    rows, _ = ingest.route_and_decode(src.envelopes(spark, tables))
+    _, decoded = ingest.route_and_decode(src.envelopes(spark, tables))
+    rows = ingest.history_from_messages(decoded)
     plan = rows._jdf.queryExecution().optimizedPlan().toString()
     # In the merge the routing decision is evaluated once as well.
     assert plan.count("Generate explode") == 3
