@@ -22,7 +22,8 @@ from stockchain.llm.shingles import mixed
 
 LENGTH, ANCHOR = 400, 200
 SIDE = LENGTH - ANCHOR
-MANY = 24
+#: Up to so many different surroundings of one anchor are sorted; up to ``CROWD`` are compared in one task.
+MANY, CROWD = 24, 1000
 BASE = 0x9E3779B97F4A7C15
 BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64))
 
@@ -143,22 +144,34 @@ def matches(before: list[bytes], after: list[bytes]) -> list[list[tuple[int, int
     return found
 
 
-def many_matches(before: list[bytes], after: list[bytes]) -> list[list[tuple[int, int]]]:
-    """As ``matches``, by one count of equal strings for each distance to the anchor; for very many surroundings."""
-    found: list[list[tuple[int, int]]] = [[] for _ in before]
+def window_names(anchor: np.ndarray, before: list[bytes], after: list[bytes]) -> np.ndarray:
+    """Hashes of the strings of ``LENGTH`` bytes around each anchor, in one column for each distance that a string begins
+    ahead of its anchor; 0 where it would leave the text."""
+    def sums(sides: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        data = np.frombuffer(b"".join([side.ljust(SIDE, b"\0") for side in sides]), dtype=np.uint8).reshape(-1, SIDE)
+        total = np.zeros((len(sides), SIDE + 1), dtype=np.uint64)
+        np.cumsum(BYTE_VALUES[data] * powers(BASE, SIDE), axis=1, out=total[:, 1:])
+        return total, np.array([len(side) for side in sides])[:, None]
+
+    (left, ahead), (right, behind) = sums(before), sums(after)
+    distance = np.arange(SIDE + 1)
+    names = mixed(mixed(left) + right[:, ::-1] + anchor.view(np.uint64)[:, None])
+    return np.where((ahead >= distance) & (behind >= SIDE - distance), names, np.uint64(0)).view(np.int64)
+
+
+def many_matches(anchor: np.ndarray, before: list[bytes], after: list[bytes]) -> list[list[tuple[int, int]]]:
+    """As ``matches``, for several anchors at once and by equal strings at each distance; for very many surroundings.
+
+    All strings around an anchor hold it, so the repeated ones cover a single stretch.
+    """
+    names = window_names(anchor, before, after)
+    least, most = np.full(len(names), SIDE + 1), np.full(len(names), -1)
     for distance in range(SIDE + 1):
-        seen = defaultdict(list)
-        for k, (left, right) in enumerate(zip(before, after)):
-            if len(left) >= distance and len(right) >= SIDE - distance:
-                seen[hash((left[:distance], right[:SIDE - distance]))].append(k)
-        for equal in seen.values():
-            if len(equal) > 1:
-                for k in equal:
-                    low, high = -distance, LENGTH - distance
-                    if found[k] and found[k][-1][0] == low + 1:
-                        low, high = low, found[k].pop()[1]
-                    found[k].append((low, high))
-    return found
+        _, place, count = np.unique(names[:, distance], return_inverse=True, return_counts=True)
+        again = (count[place] > 1) & (names[:, distance] != 0)
+        least[again & (most < 0)] = distance
+        most[again] = distance
+    return [[(-m, LENGTH - n)] if m >= 0 else [] for n, m in zip(least.tolist(), most.tolist())]
 
 
 def powers(base: int, count: int) -> np.ndarray:
@@ -170,7 +183,7 @@ def powers(base: int, count: int) -> np.ndarray:
 def sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
     """The least or largest of each ``width`` values in a row."""
     rows = -(-len(values) // width)
-    padded = np.resize(values[-1:], rows * width)
+    padded = np.full(rows * width, values[-1])
     padded[:len(values)] = values
     padded = padded.reshape(rows, width)
     ahead, back = best.accumulate(padded, axis=1).ravel(), best.accumulate(padded[:, ::-1], axis=1)[:, ::-1].ravel()
@@ -204,41 +217,69 @@ def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for text, wanted in zip(batch.column("text"), batch.column("wanted").to_pylist()):
-            data = text.as_py().encode()
-            yield pa.record_batch([
-                pa.array([w["anchor"] for w in wanted], pa.int64()), pa.array([w["around"] for w in wanted], pa.int64()),
-                pa.array([data[max(w["at"] - SIDE, 0):w["at"]][::-1] for w in wanted], pa.binary()),
-                pa.array([data[w["at"] + ANCHOR:w["at"] + LENGTH] for w in wanted], pa.binary())],
-                names=["anchor", "around", "before", "after"])
+        for low in range(0, len(batch), 100):
+            rows = [(w["anchor"], w["around"], w["kinds"], data[max(w["at"] - SIDE, 0):w["at"]][::-1],
+                     data[w["at"] + ANCHOR:w["at"] + LENGTH])
+                    for text, wanted in zip(batch.column("text")[low:low + 100], batch.column("wanted")[low:low + 100])
+                    for data in [text.as_py().encode()] for w in wanted.as_py()]
+            yield pa.record_batch([pa.array([r[i] for r in rows], pa.binary() if i > 2 else pa.int64()) for i in range(5)],
+                                  names=["anchor", "around", "kinds", "before", "after"])
 
 
 def _matched(table: pa.Table) -> pa.Table:
     table = table.sort_by([("anchor", "ascending"), ("around", "ascending")])
     anchor, around = table.column("anchor").to_numpy(), table.column("around").to_pylist()
     before, after = table.column("before").to_pylist(), table.column("after").to_pylist()
+    found: list[list[tuple[int, int]]] = [[] for _ in around]
     cuts = np.flatnonzero(np.diff(anchor, prepend=~anchor[:1], append=~anchor[-1:])).tolist()
-    rows = [(int(anchor[a]), around[a + k], low, high) for a, b in zip(cuts, cuts[1:]) if b - a > 1
-            for k, spans in enumerate((matches if b - a <= MANY else many_matches)(before[a:b], after[a:b]))
-            for low, high in spans]
+    for a, b in zip(cuts, cuts[1:]):
+        if 1 < b - a <= MANY:
+            found[a:b] = matches(before[a:b], after[a:b])
+    many = [i for a, b in zip(cuts, cuts[1:]) if b - a > MANY for i in range(a, b)]
+    if many:
+        for i, spans in zip(many, many_matches(anchor[many], [before[i] for i in many], [after[i] for i in many])):
+            found[i] = spans
+    rows = [(int(anchor[i]), around[i], low, high) for i, spans in enumerate(found) for low, high in spans]
     return pa.table({name: pa.array([r[i] for r in rows], pa.int64())
                      for i, name in enumerate(("anchor", "around", "low", "high"))})
 
 
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for every string of ``LENGTH`` bytes around each anchor."""
+    for batch in batches:
+        for low in range(0, len(batch), 500):
+            part = batch.slice(low, 500)
+            names = window_names(part.column("anchor").to_numpy(), part.column("before").to_pylist(),
+                                 part.column("after").to_pylist())
+            row, distance = np.nonzero(names)
+            yield pa.record_batch([part.column("anchor").take(row), part.column("around").take(row),
+                                   pa.array(distance), pa.array(names[row, distance])],
+                                  names=["anchor", "around", "distance", "name"])
+
+
+def _crowded_spans(around: DataFrame) -> DataFrame:
+    """As ``_matched`` for anchors with more surroundings than one task should hold: strings are counted in a shuffle."""
+    windows = stored(around.mapInArrow(_windows, "anchor long, around long, distance long, name long"), "windows")
+    again = windows.groupBy("distance", "name").count().where("count > 1").drop("count")
+    return windows.join(again, ["distance", "name"]).groupBy("anchor", "around").agg(
+        (-F.max("distance")).alias("low"), (LENGTH - F.min("distance")).alias("high"))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id, low, high``: byte stretches of at least ``LENGTH`` bytes that occur again somewhere; they may overlap."""
     found = stored(docs.select("doc_id", "text").mapInArrow(_anchored, "doc_id long, at long, anchor long, around long"),
                    "anchors")
     kinds = stored(found.groupBy("anchor", "around").agg(
         F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.min_by("at", "doc_id").alias("at")), "surroundings")
-    several = stored(kinds.groupBy("anchor").count().where("count > 1").select("anchor"), "shared-anchors")
+    several = stored(kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1"), "shared-anchors")
     wanted = (kinds.join(several, "anchor").groupBy("doc_id")
-              .agg(F.collect_list(F.struct("at", "anchor", "around")).alias("wanted")))
+              .agg(F.collect_list(F.struct("at", "anchor", "around", "kinds")).alias("wanted")))
     around = stored(docs.select("doc_id", "text").join(wanted, "doc_id").mapInArrow(
-        _surroundings, "anchor long, around long, before binary, after binary"), "contexts")
-    bins = F.pmod(F.xxhash64("anchor"), F.lit(around.count() // 1000 + 1))
-    spans = around.withColumn("bin", bins).groupBy("bin").applyInArrow(
+        _surroundings, "anchor long, around long, kinds long, before binary, after binary"), "contexts")
+    bins = F.pmod(F.xxhash64("anchor"), F.lit(around.count() // CROWD + 1))
+    spans = around.where(F.col("kinds") <= CROWD).withColumn("bin", bins).groupBy("bin").applyInArrow(
         _matched, "anchor long, around long, low long, high long")
+    spans = spans.unionByName(_crowded_spans(around.where(F.col("kinds") > CROWD)))
     whole = kinds.where("n > 1").select("anchor", "around", F.lit(-SIDE).cast("long").alias("low"),
                                         F.lit(LENGTH).cast("long").alias("high"))
     spans = stored(spans.unionByName(whole), "spans")

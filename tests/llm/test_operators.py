@@ -139,7 +139,9 @@ def test_suffix_array_matches_sorting():
         assert suffix_groups.suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
-def test_repeated_bytes_match_all_strings(spark, empty):
+@pytest.mark.parametrize("crowd", [1000, 3])
+def test_repeated_bytes_match_all_strings(spark, empty, monkeypatch, crowd):
+    monkeypatch.setattr(suffix_groups, "CROWD", crowd)
     draw = random.Random(6)
     passage = ["".join(draw.choice("abcé ") for _ in range(n)) for n in (390, 420, 900)]
     rows = [(i, "".join(draw.choice("xyz") for _ in range(draw.randint(0, 300))) + draw.choice(passage)
