@@ -15,6 +15,7 @@ from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 LOOSE_BLANK = re.compile(r"\s (?!\S)")
 KEPT_STRETCHES = 500_000
 LONG_PIECE = 64
-TEXTS_AT_ONCE = 3_000
+TEXTS_AT_ONCE = 6_000
 NONE = 1 << 40
 
 
@@ -127,34 +128,57 @@ class BytePairEncoder:
         self.pieces: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text.
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, one behind another, and the number of ids of each text; a null text has none.
 
         A blank always begins a new piece unless white space stands on both its sides (or the text ends after it).
         So a text without such a blank is cut at its blanks first, and the split pattern only sees new words.
         """
-        parts = [[text] if LOOSE_BLANK.search(text) else text.split(" ") for text in texts]
-        new = {word for first, *rest in parts for word in rest if word not in self.words}
+        texts = pc.fill_null(texts, "")
+        whole = {i: text for i, text in enumerate(texts.to_pylist()) if LOOSE_BLANK.search(text)}
+        if whole:
+            texts = pc.if_else(pa.array([i in whole for i in range(len(texts))]), "", texts)
+        cut = pc.split_pattern(texts, " ")
+        stretches, lengths = cut.flatten(), pc.list_value_length(cut).to_numpy()
+        firsts = np.cumsum(lengths) - lengths
+        follows = np.ones(len(stretches), dtype=bool)
+        follows[firsts] = False
+        named = stretches.filter(pa.array(follows)).dictionary_encode()
+        found = named.dictionary.to_pylist()
+        heads = [self.split(whole.get(i, first)) for i, first in enumerate(stretches.take(pa.array(firsts)).to_pylist())]
+
+        new = [word for word in found if word not in self.words]
         if len(self.words) + len(new) > KEPT_STRETCHES:
             self.words.clear()
-            new = {word for first, *rest in parts for word in rest}
-        split = {word: self.split(" " + word) for word in new}
-        heads = [self.split(first) for first, *_ in parts]
-        needed = {piece for pieces in (*split.values(), *heads) for piece in pieces}
+            new = found
+        # A word of plain letters is one piece under the split pattern.
+        split = [(" " + word,) if word.isascii() and word.isalpha() else self.split(" " + word) for word in new]
+        needed = {piece for pieces in (*split, *heads) for piece in pieces}
         if len(self.pieces) + len(needed) > KEPT_STRETCHES:
             self.pieces.clear()
         self.learn([piece for piece in needed if piece not in self.pieces])
         pieces, words = self.pieces, self.words
-        for word, cut in split.items():
-            words[word] = b"".join([pieces[p] for p in cut])
-        return [b"".join([pieces[p] for p in head] + [words[w] for w in rest]) for head, (_, *rest) in zip(heads, parts)]
+        for word, parts in zip(new, split):
+            words[word] = pieces[parts[0]] if len(parts) == 1 else b"".join([pieces[p] for p in parts])
+
+        packed = [words[word] for word in found] + [b"".join([pieces[p] for p in head]) for head in heads]
+        sizes = np.array([len(ids) // 4 for ids in packed], dtype=np.int64)
+        order = np.empty(len(stretches), dtype=np.int64)
+        order[follows], order[firsts] = named.indices.to_numpy(), np.arange(len(found), len(packed))
+        counts = sizes[order]
+        shift = (np.cumsum(sizes) - sizes)[order] - (np.cumsum(counts) - counts)
+        ids = np.frombuffer(b"".join(packed), dtype="<i4")[np.arange(counts.sum()) + np.repeat(shift, counts)]
+        return ids, np.add.reduceat(counts, firsts)
 
     def learn(self, pieces: list[str]) -> None:
         """Merge new pieces: long ones each on its own, the others all in one queue."""
         short = []
         for piece in pieces:
             data = piece.encode()
-            if data in self.ranks or len(data) > LONG_PIECE:
+            whole = self.ranks.get(data)
+            if whole is not None:
+                self.pieces[piece] = whole.to_bytes(4, "little")
+            elif len(data) > LONG_PIECE:
                 self.pieces[piece] = np.array(self.merge(data), dtype="<u4").tobytes()
             else:
                 short.append((piece, data))
@@ -184,9 +208,9 @@ class BytePairEncoder:
             ranks, positions = ranks[real], positions[real]
             order = np.argsort(ranks, kind="stable")
             ranks, positions = ranks[order], positions[order]
-            cuts = np.flatnonzero(np.diff(ranks, prepend=-1)).tolist()
-            for low, high in zip(cuts, [*cuts[1:], len(ranks)]):
-                queue.push_all(int(ranks[low]), positions[low:high])
+            cuts = [0, *(np.flatnonzero(ranks[1:] != ranks[:-1]) + 1).tolist(), len(ranks)]
+            for rank, low, high in zip(ranks[cuts[:-1]].tolist() if len(ranks) else [], cuts, cuts[1:]):
+                queue.push_all(rank, positions[low:high])
 
         waiting = np.append(rank_of(ids[:-1], ids[right[:size]]), NONE)
         push(waiting[:-1], np.arange(size))
@@ -195,7 +219,8 @@ class BytePairEncoder:
             at = at[waiting[at] == rank]
             if len(at) > 1:
                 at = np.sort(at)
-                first = np.diff(owner[at], prepend=-1) != 0
+                owners = owner[at]
+                first = np.append(True, owners[1:] != owners[:-1])
                 if not first.all():
                     queue.push_all(rank, at[~first])
                     at = at[first]
@@ -260,12 +285,12 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: st
     def encoded(texts: pa.Array) -> pa.Array:
         if not made:
             made.append(BytePairEncoder(shared.value))
-        parts = [ids for low in range(0, len(texts), TEXTS_AT_ONCE)
-                 for ids in made[0].encode([t or "" for t in texts[low:low + TEXTS_AT_ONCE].to_pylist()])]
-        ends = np.cumsum([0] + [len(p) // 4 for p in parts], dtype=np.int64)
+        parts = [made[0].encode(texts.slice(low, TEXTS_AT_ONCE)) for low in range(0, len(texts), TEXTS_AT_ONCE)]
+        ends = np.cumsum(np.concatenate([[0], *(counts for _, counts in parts)]), dtype=np.int64)
         if ends[-1] >= 2**31:
             raise ValueError("a batch holds over 2^31 tokens; lower spark.sql.execution.arrow.maxRecordsPerBatch")
-        return pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(np.frombuffer(b"".join(parts), dtype="<i4")))
+        tokens = np.concatenate([np.zeros(0, dtype=np.int32), *(ids for ids, _ in parts)])
+        return pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(tokens, pa.int32()))
 
     return docs.withColumn(ids, encoded(text))
 
