@@ -1,6 +1,7 @@
 """The corpus pipeline: from raw documents to token ids.
 
-Each stage reads what the one before it kept.  All but the last return the columns of the documents table.
+Each stage reads what the one before it kept.  All but the last return the columns of the documents table; source mixing
+adds ``repeats``, how often a document counts in the mix, which the token ids keep.
 """
 
 from __future__ import annotations
@@ -35,15 +36,17 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents sampled to the target weights of sources, languages and topics."""
-    return docs.join(mixing.mixing_weights(docs).where("not kept"), "doc_id", "left_anti")
+    """Documents sampled to the target weights of sources, languages and topics, with ``repeats``."""
+    weights = mixing.mixing_weights(docs).select("doc_id", "kept", "repeats")
+    return (docs.join(weights, "doc_id", "left").where("coalesce(kept, true)")
+            .select(*docs.columns, F.coalesce("repeats", F.lit(1.0)).alias("repeats")))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every text: ``doc_id, lang, source, n_tokens, token_ids``."""
+    """Token ids of every text: ``doc_id, lang, source, repeats, n_tokens, token_ids``."""
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY_FILE))
-    return bpe.encode(docs, ranks).select("doc_id", "lang", "source", F.size("token_ids").cast("long").alias("n_tokens"),
-                                          "token_ids")
+    return bpe.encode(docs, ranks).select("doc_id", "lang", "source", "repeats",
+                                          F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
 
 
 STAGES = [

@@ -1,8 +1,9 @@
 """Mixing a corpus to target weights by iterative proportional fitting.
 
 The tokens of each cell of source, language and topic get a factor; the factors are raked until the weighted tokens have
-the wanted share for every source, every language and every topic at once.  Documents are then sampled with
-probabilities in proportion to their cell's factor.  Everything runs in DataFrame operations.
+the wanted share for every source, every language and every topic at once.  Scaled to the wanted size of the mix, a factor
+says how often a document of its cell is wanted: below one it is the probability to keep the document, and above one the
+document is kept and repeated.  Everything runs in DataFrame operations.
 """
 
 from __future__ import annotations
@@ -61,15 +62,18 @@ def cell_factors(cells: DataFrame, targets: Mapping[str, DataFrame]) -> DataFram
     return fitted
 
 
-def mixing_weights(docs: DataFrame, targets: Mapping[str, DataFrame] | None = None,
-                   damping: float = DAMPING, seed: int = 0) -> DataFrame:
-    """``doc_id, source, lang, topic, n_tokens, probability, kept`` for every document.
+def mixing_weights(docs: DataFrame, targets: Mapping[str, DataFrame] | None = None, damping: float = DAMPING,
+                   seed: int = 0, target_tokens: int | None = None) -> DataFrame:
+    """``doc_id, source, lang, topic, n_tokens, probability, repeats, kept`` for every document.
 
     ``docs`` needs ``doc_id, text, source, lang``; a column ``topic`` is used if it is there and otherwise derived from
-    the text.  Without ``targets``, shares are damped present shares.  The most wanted cell is kept whole and every other
-    in proportion, so that the expected mix is the fitted one.  Whether a document is kept depends on its id, its
-    probability and ``seed`` alone.  Null sources, languages and topics count as empty ones.  Documents without words
-    weigh nothing and follow their cell; a cell without any words is kept.
+    the text.  Without ``targets``, shares are damped present shares.  The mix is to have ``target_tokens`` tokens, by
+    default as many as ``docs``.  A cell that has more than the mix wants of it is sampled with ``probability``; one that
+    has less is kept whole, and each of its documents counts ``repeats`` times (a fraction is a weight, not a copy).  The
+    kept documents, counted so, are expected to have the fitted shares and the wanted size.
+
+    Whether a document is kept depends on its id, its probability and ``seed`` alone.  Null sources, languages and topics
+    count as empty ones.  Documents without words weigh nothing and follow their cell; a cell without any words is kept.
     """
     topic = F.col("topic") if "topic" in docs.columns else text_topic(F.col("text"))
     words = F.when(F.trim("text") == "", 0).otherwise(F.size(F.split("text", " ")))
@@ -80,11 +84,14 @@ def mixing_weights(docs: DataFrame, targets: Mapping[str, DataFrame] | None = No
     cells = stored(rows.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens")), "cells")
     filled = cells.where("tokens > 0")
     factors = cell_factors(filled, targets or {d: damped_targets(filled, d, damping) for d in DIMENSIONS})
-    largest = factors.agg(F.max("factor")).first()[0] or 1.0
-    share = factors.select(*DIMENSIONS, (F.col("factor") / largest).alias("probability"))
+    present, fitted = factors.agg(F.sum("tokens"), F.sum(F.col("tokens") * F.col("factor"))).first()
+    scale = (present if target_tokens is None else target_tokens) / fitted if fitted else 0.0
+    wanted = factors.select(*DIMENSIONS, (F.col("factor") * scale).alias("wanted"))
     drawn = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / float(2**53)
-    return (rows.join(share, list(DIMENSIONS), "left")
-            .select("doc_id", *DIMENSIONS, "n_tokens", F.coalesce("probability", F.lit(1.0)).alias("probability"))
+    times = F.coalesce("wanted", F.lit(1.0))
+    return (rows.join(wanted, list(DIMENSIONS), "left")
+            .select("doc_id", *DIMENSIONS, "n_tokens", F.least(times, F.lit(1.0)).alias("probability"),
+                    F.greatest(times, F.lit(1.0)).alias("repeats"))
             .withColumn("kept", drawn < F.col("probability")))
 
 

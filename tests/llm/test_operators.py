@@ -206,13 +206,26 @@ def test_mixing_reaches_its_targets(spark):
              draw.choice("pq")) for i in range(3000)]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, topic string")
     mixed = mixing.mixing_weights(df, damping=0.5)
-    weight = F.sum(F.col("n_tokens") * F.col("probability"))
+    weight = F.sum(F.col("n_tokens") * F.col("probability") * F.col("repeats"))
     for name in mixing.DIMENSIONS:
         now = {r[0]: (r[1], r[2]) for r in mixed.groupBy(name).agg(F.sum("n_tokens"), weight).collect()}
         wanted = sum(math.sqrt(n) for n, _ in now.values())
         for n, w in now.values():
             assert w / sum(x for _, x in now.values()) == pytest.approx(math.sqrt(n) / wanted, abs=1e-3)
     assert mixing.mixing_weights(df.where("false")).count() == 0
+    size = mixing.mixing_weights(df, damping=0.5, target_tokens=10_000).agg(weight).first()[0]
+    assert size == pytest.approx(10_000, rel=1e-3)
+
+
+def test_a_rare_document_hardly_changes_the_mix(spark):
+    draw = random.Random(9)
+    rows = [(i, "word " * draw.randint(1, 50), draw.choice("aaab"), draw.choice("xxy"), "p") for i in range(3000)]
+    columns = "doc_id long, text string, source string, lang string, topic string"
+    before, after = (by_id(mixing.mixing_weights(spark.createDataFrame(r, columns)))
+                     for r in (rows, rows + [(3000, "three rare words", "new", "x", "p")]))
+    assert after[3000]["kept"]
+    assert sum(r["kept"] for r in before.values()) > 0.9 * len(rows)
+    assert sum(before[i]["kept"] != after[i]["kept"] for i in before) < 0.01 * len(rows)
 
 
 def test_licenses(spark, empty):
