@@ -16,51 +16,39 @@ from pyspark.sql.window import Window
 from stockchain.llm.corpus import documents, stored
 
 SAMPLES = 64
-FEATURE_BITS = 13
 
 
-def gamma_table(spark: SparkSession) -> DataFrame:
-    """The variates of every feature: arrays ``r`` and ``ln_c`` from gamma(2, 1) and ``shift`` from [0, 1).
-
-    Its size is fixed: ``2^FEATURE_BITS`` rows of ``3 * SAMPLES`` doubles.
-    """
-    def uniform(k: int, j: int) -> Column:
-        return (F.shiftrightunsigned(F.xxhash64("feature", F.lit(k), F.lit(j)), 11) + 0.5) / float(2**53)
-
-    def arrays(make) -> Column:
-        return F.array(*(make(k) for k in range(SAMPLES)))
-
-    return (spark.range(1 << FEATURE_BITS).withColumnRenamed("id", "feature")
-            .select("feature", arrays(lambda k: -F.log(uniform(k, 0) * uniform(k, 1))).alias("r"),
-                    arrays(lambda k: F.log(-F.log(uniform(k, 2) * uniform(k, 3)))).alias("ln_c"),
-                    arrays(lambda k: uniform(k, 4)).alias("shift")))
+def uniforms(k: int, part: int) -> tuple[Column, Column]:
+    """Two numbers from (0, 1) that belong to a term and sample ``k``: the halves of one hash."""
+    drawn = F.xxhash64("term", F.lit(k * 3 + part))
+    return ((F.shiftrightunsigned(drawn, 32) + F.lit(0.5)) / float(2**32),
+            (drawn.bitwiseAND(0xFFFFFFFF) + F.lit(0.5)) / float(2**32))
 
 
 def sample(k: int) -> Column:
-    """Sample ``k`` of one weighted feature: its rank in the upper half of a long, the feature and level in the lower.
+    """Sample ``k`` of one weighted term: its rank in the upper half of a long, term and level in the lower.
 
-    The level is ``t = floor(ln w / r + shift)`` and the rank follows ``ln a = ln c - r (t - shift + 1)``; the least rank
-    of a text is its sample.
+    With ``r`` and ``c`` from gamma(2, 1) and ``shift`` from (0, 1), the level is ``t = floor(ln w / r + shift)`` and the
+    rank follows ``ln a = ln c - r (t - shift + 1)``; the least rank of a text is its sample.
     """
-    r, shift = F.col("r")[k], F.col("shift")[k]
+    (a, b), (c, d), (shift, _) = (uniforms(k, part) for part in range(3))
+    r, ln_c = -F.log(a * b), F.log(-F.log(c * d))
     level = F.floor(F.col("ln_weight") / r + shift)
-    rank = F.floor((F.col("ln_c")[k] - r * (level - shift + 1) + 256) * float(1 << 22))
-    return F.shiftleft(rank, 32).bitwiseOR(
-        F.shiftleft("feature", 32 - FEATURE_BITS).bitwiseOR(level.bitwiseAND((1 << 32 - FEATURE_BITS) - 1)))
+    rank = F.floor((ln_c - r * (level - shift + 1) + 256) * float(1 << 22))
+    return F.shiftleft(rank, 32).bitwiseOR(F.col("term").bitwiseXOR(level).bitwiseAND(0xFFFFFFFF))
 
 
 def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
     """``keys`` and ``samples``, an array of ``SAMPLES`` numbers, for every row of ``texts``.
 
-    Words are cut at white space and hashed to ``2^FEATURE_BITS`` features.  A null text is treated as empty, and empty
-    texts share one fingerprint.  Rows that are equal in ``keys`` are read as one text.  If ``texts`` is already
-    partitioned by some of the keys, nothing is shuffled.
+    Words are cut at white space and known by their 64-bit hash, from which their variates are derived.  A null text is
+    treated as empty, and empty texts share one fingerprint.  Rows that are equal in ``keys`` are read as one text.  If
+    ``texts`` is already partitioned by some of the keys, nothing is shuffled.
     """
     words = texts.select(*keys, F.explode(F.split(F.coalesce(text, F.lit("")), r"\s+")).alias("word"))
-    feature = F.shiftrightunsigned(F.xxhash64("word"), 64 - FEATURE_BITS).alias("feature")
-    weights = words.select(*keys, feature).groupBy(*keys, "feature").agg(F.log(F.count("*")).alias("ln_weight"))
-    drawn = weights.join(F.broadcast(gamma_table(texts.sparkSession)), "feature")
-    least = drawn.groupBy(*keys).agg(*(F.min(sample(k)).alias(f"s{k}") for k in range(SAMPLES)))
+    weights = words.select(*keys, F.xxhash64("word").alias("term")).groupBy(*keys, "term").agg(
+        F.log(F.count("*")).alias("ln_weight"))
+    least = weights.groupBy(*keys).agg(*(F.min(sample(k)).alias(f"s{k}") for k in range(SAMPLES)))
     return least.select(*keys, F.array(*(
         (F.col(f"s{k}").bitwiseAND(0xFFFFFFFF) - 2**31).cast("int") for k in range(SAMPLES))).alias("samples"))
 

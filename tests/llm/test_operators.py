@@ -193,6 +193,12 @@ def test_fingerprints_estimate_similarity(docs):
     assert abs(np.mean(errors)) < 0.05 and np.std(errors) < 0.1
 
 
+def test_long_texts_without_common_words_are_unlike(spark):
+    rows = [(0, " ".join(f"a{i}" for i in range(20_000))), (1, " ".join(f"b{i}" for i in range(9_000)))]
+    found = by_id(weighted_sampling.fingerprints(frame(spark, rows), ["doc_id"]))
+    assert not any(x == y for x, y in zip(found[0]["samples"], found[1]["samples"]))
+
+
 def test_next_document_wraps_around(docs):
     rows = {r["doc_id"]: r for r in weighted_sampling.with_next(docs).collect()}
     ids = sorted(rows)
