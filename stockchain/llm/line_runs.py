@@ -18,20 +18,29 @@ from pyspark.sql import functions as F
 
 from stockchain.llm.corpus import documents, stored
 
+LEAST_WORDS = 5
+#: Below short sentences of boilerplate, above nearly all single words.
+LEAST_CHARACTERS = 16
 
-def smallest_runs(words: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """First lines and lengths of the runs with ``least`` words that cannot lose their last or their first line."""
-    total = np.concatenate([[0], np.cumsum(words)])
-    size, line = len(words), np.arange(len(words))
-    end = np.searchsorted(total, total[:-1] + least)
-    begin = np.searchsorted(total, total[1:] - least, side="right") - 1
+
+def smallest_runs(*measures: tuple[np.ndarray, int]) -> tuple[np.ndarray, np.ndarray]:
+    """First lines and lengths of the runs that cannot lose their last or their first line.
+
+    Each measure has an amount for every line and the least sum of a run; a run needs to reach one of them.
+    """
+    size = len(measures[0][0])
+    line, end, begin = np.arange(size), np.full(size, size + 1), np.full(size, -1)
+    for amounts, least in measures:
+        total = np.concatenate([[0], np.cumsum(amounts)])
+        end = np.minimum(end, np.searchsorted(total, total[:-1] + least))
+        begin = np.maximum(begin, np.searchsorted(total, total[1:] - least, side="right") - 1)
     runs = np.concatenate([np.stack([line, end - line], axis=1)[end <= size],
-                           np.stack([begin, line + 1 - begin], axis=1)[total[1:] >= least]])
+                           np.stack([begin, line + 1 - begin], axis=1)[begin >= 0]])
     runs = np.unique(runs, axis=0)
     return runs[:, 0], runs[:, 1]
 
 
-def _lines(least: int):
+def _lines(least_words: int, least_characters: int):
     """A row for every line (``length`` 0) and one for every smallest run."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -40,7 +49,9 @@ def _lines(least: int):
                 for doc_id, text in zip(batch.column("doc_id")[low:low + 500].to_pylist(),
                                         batch.column("text")[low:low + 500].to_pylist()):
                     lines = (text or "").split("\n")
-                    start, length = smallest_runs(np.array([len(line.split()) for line in lines]), least)
+                    words = [line.split() for line in lines]
+                    start, length = smallest_runs((np.array([len(w) for w in words]), least_words),
+                                                  (np.array([sum(map(len, w)) for w in words]), least_characters))
                     names = np.array([xxhash.xxh3_64_intdigest(line.encode()) for line in lines], dtype=np.uint64)
                     found.append((np.full(len(lines) + len(start), doc_id), np.append(np.arange(len(lines)), start),
                                   np.append(np.zeros(len(lines), dtype=np.int64), length),
@@ -58,10 +69,11 @@ def _repeated(named: DataFrame) -> DataFrame:
     return named.join(classes, "name").withColumn("later", F.col("first") != place).drop("first")
 
 
-def repeated_lines(docs: DataFrame, least_words: int = 5) -> DataFrame:
-    """``doc_id, line`` (from 0) of every line in a run of at least ``least_words`` words that has occurred before."""
+def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, least_characters: int = LEAST_CHARACTERS) -> DataFrame:
+    """``doc_id, line`` (from 0) of every line in a run that has occurred before and has at least ``least_words`` words or
+    ``least_characters`` characters."""
     rows = stored(docs.select("doc_id", "text").mapInArrow(
-        _lines(least_words), "doc_id long, line long, length long, name long"), "lines")
+        _lines(least_words, least_characters), "doc_id long, line long, length long, name long"), "lines")
     runs = rows.where("length > 0").select("doc_id", "line", "length")
     longest = runs.agg(F.max("length")).first()[0] or 0
     level, named, found = 1, rows.where("length = 0").select("doc_id", "line", "name"), None
@@ -87,14 +99,15 @@ def repeated_lines(docs: DataFrame, least_words: int = 5) -> DataFrame:
     return found.select("doc_id", F.explode(F.sequence("line", last)).alias("line")).distinct()
 
 
-def without_repeats(docs: DataFrame, least_words: int = 5) -> DataFrame:
+def without_repeats(docs: DataFrame, least_words: int = LEAST_WORDS, least_characters: int = LEAST_CHARACTERS) -> DataFrame:
     """``docs`` without repeated runs of lines, and with ``n_lines`` and ``n_removed`` (existing ones are replaced).
 
-    The first copy in the order of ``doc_id`` and line stays.  Runs of fewer than ``least_words`` words stay everywhere,
-    so that short lines that recur by chance are safe.  Lines are equal if they are equal in every character.  Null and
+    The first copy in the order of ``doc_id`` and line stays.  Runs of fewer than ``least_words`` words and fewer
+    than ``least_characters`` characters (white space aside) stay everywhere, so that single words and other short lines
+    that recur by chance are safe, while short sentences and long lines without blanks are not.  Lines are equal if they are equal in every character.  Null and
     empty texts have one empty line and stay as they are.  Ids must be unique and not null.
     """
-    gone = repeated_lines(docs, least_words).groupBy("doc_id").agg(F.collect_list("line").alias("gone_lines"))
+    gone = repeated_lines(docs, least_words, least_characters).groupBy("doc_id").agg(F.collect_list("line").alias("gone_lines"))
 
     @F.arrow_udf("string")
     def kept_text(texts: pa.Array, gone: pa.Array) -> pa.Array:

@@ -132,6 +132,15 @@ def test_line_runs_match_all_runs(spark, empty):
     assert line_runs.without_repeats(empty).count() == 0
 
 
+def test_short_sentences_and_lines_without_blanks_are_removed(spark):
+    """Made-up boilerplate of four words and a long line without blanks; a single common word stays."""
+    lines = ["Subscribe to our newsletter.", "本サイトの内容の無断転載を固く禁じます。", "Introduction"]
+    rows = [(i, "\n".join(f"{line}\n{i}" for line in lines)) for i in range(3)]
+    found = by_id(line_runs.without_repeats(frame(spark, rows)))
+    assert found[0]["text"] == rows[0][1]
+    assert all(found[i]["text"] == f"{i}\n{i}\nIntroduction\n{i}" for i in (1, 2))
+
+
 def test_suffix_array_matches_sorting():
     draw = random.Random(5)
     for _ in range(500):
