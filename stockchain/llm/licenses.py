@@ -1,7 +1,8 @@
 """License notices in documents, found by conditional compression.
 
-A line that may hold a notice is compressed with each known wording as the dictionary.  The wording that saves most is the
-likely license; it is confirmed when nearly all its words stand in the line in order, and the differences are reported.
+A notice may run over several lines, so texts are read as words.  Around each word that points to a license, every known
+wording is laid on the text; it is confirmed when nearly all its words stand there in order and when the passage compresses
+better with the wording as the dictionary.  Of wordings that claim the same words, the one that saves most holds.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
+from typing import NamedTuple
 
 import pyarrow as pa
 import zstandard
@@ -20,22 +22,46 @@ from stockchain.llm.corpus import documents
 #: Usual wordings of notices, by license.
 TEMPLATES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
-                   "you may not use this file except in compliance with the License."],
+                   "you may not use this file except in compliance with the License.",
+                   "Apache License Version 2.0, January 2004"],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-            "that the following conditions are met:"],
+            "that the following conditions are met:",
+            "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+            "following disclaimer."],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.",
-                  "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
+                  "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+                  "Creative Commons Attribution 4.0 International Public License"],
+    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.",
+                     "Creative Commons Attribution-NonCommercial 4.0 International Public License"],
+    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.",
+                     "Creative Commons Attribution-ShareAlike 4.0 International Public License"],
+    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
+                "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+                "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+                "option) any later version.",
+                "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"],
     "MIT": ["Released under the MIT License.",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+            "The above copyright notice and this permission notice shall be included in all copies or substantial portions "
+            "of the Software."],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+                "Mozilla Public License Version 2.0"],
     "proprietary": ["All rights reserved."],
 }
-CUES = re.compile(r"licen[cs]|rights\s+reserved|permission\s+is|redistribution\s+and|public\s+domain", re.IGNORECASE)
+#: Every wording needs a word that matches.
+CUES = re.compile(r"licen[cs]|reserved|permission|redistribut", re.IGNORECASE)
+COMMENT_MARKS = re.compile(r"^\s*(?:[*#;%]+|//+|/\*+|--+)\s")
 LEAST_SHARE = 0.85
-LONG_LINE = 400
+
+
+class Notice(NamedTuple):
+    """A confirmed wording: its words in the text, the license, the share of the compressed size saved, and changes."""
+
+    first: int
+    last: int
+    license: str
+    saved: float
+    differences: str
 
 
 class Wordings:
@@ -43,48 +69,74 @@ class Wordings:
 
     def __init__(self, templates: dict[str, list[str]]):
         self.plain = zstandard.ZstdCompressor(level=3, write_content_size=False)
-        self.known = [(name, text.split(), zstandard.ZstdCompressor(level=3, write_content_size=False, dict_data=(
-            zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))))
-            for name, texts in templates.items() for text in texts]
+        self.known = []
+        for name, text in ((name, text) for name, texts in templates.items() for text in texts):
+            words = text.split()
+            cues = [i for i, word in enumerate(words) if CUES.search(word)]
+            if not cues:
+                raise ValueError(f"no word of this wording points to a license: {text}")
+            self.known.append((name, words, [w.lower() for w in words], cues, zstandard.ZstdCompressor(
+                level=3, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
+                    text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))))
         self.match = lru_cache(maxsize=50_000)(self._match)
 
-    def _match(self, block: str) -> tuple[str, float, str] | None:
-        """License, share of the block's compressed size saved, and wording differences; None without a license."""
-        data = block.encode()
+    def _match(self, number: int, words: tuple[str, ...]) -> Notice | None:
+        """Wording ``number`` in ``words``, if it is there."""
+        name, wording, low, _, compressor = self.known[number]
+        found = [w.lower() for w in words]
+        steps = SequenceMatcher(None, low, found, False).get_opcodes()
+        if sum(b - a for kind, a, b, _, _ in steps if kind == "equal") < LEAST_SHARE * len(wording):
+            return None
+        if steps[0][0] == "insert":
+            steps = steps[1:]
+        if steps[-1][0] == "insert":
+            steps = steps[:-1]
+        # Words around the notice are no part of a change at its ends.
+        kind, a, b, c, d = steps[0]
+        if kind == "replace":
+            steps[0] = kind, a, b, max(c, d - (b - a)), d
+        kind, a, b, c, d = steps[-1]
+        if kind == "replace":
+            steps[-1] = kind, a, b, c, min(d, c + (b - a))
+        first, last = steps[0][3], steps[-1][4]
+        data = " ".join(words[first:last]).encode()
         size = len(self.plain.compress(data))
-        ranked = sorted(((size - len(c.compress(data))) / size, -i) for i, (_, _, c) in enumerate(self.known))
-        for saved, i in reversed(ranked[-3:]):
-            name, wording, _ = self.known[-i]
-            words = block.split()
-            steps = SequenceMatcher(None, [w.lower() for w in wording], [w.lower() for w in words], False).get_opcodes()
-            same = sum(b - a for kind, a, b, _, _ in steps if kind == "equal")
-            if saved > 0 and same >= LEAST_SHARE * len(wording):
-                inner = [s for n, s in enumerate(steps) if s[0] != "equal" and not (s[0] == "insert" and
-                                                                                  n in (0, len(steps) - 1))]
-                return name, saved, "; ".join(f"{' '.join(wording[a:b])} -> {' '.join(words[c:d])}"
-                                              for _, a, b, c, d in inner)
-        return None
-
-
-def blocks(text: str | None) -> Iterator[tuple[int, str]]:
-    """Lines with a cue, with their numbers; of a long line, each sentence with a cue together with the next one."""
-    if not text or not CUES.search(text):
-        return
-    for number, line in enumerate(text.split("\n")):
-        if len(line) <= LONG_LINE:
-            if CUES.search(line):
-                yield number, line
-            continue
-        parts = re.split(r"(?<=[.:;])\s+", line)
-        for i, part in enumerate(parts):
-            if CUES.search(part):
-                yield number, " ".join(parts[i:i + 2])
+        saved = (size - len(compressor.compress(data))) / size
+        if saved <= 0:
+            return None
+        return Notice(first, last, name, saved, "; ".join(
+            f"{' '.join(wording[a:b])} -> {' '.join(words[c:d])}" for kind, a, b, c, d in steps if kind != "equal"))
+
+    def notices(self, text: str | None) -> list[tuple[int, str, float, str]]:
+        """Line, license, share saved and differences of every notice in ``text``, in order."""
+        if not text or not CUES.search(text):
+            return []
+        words, lines = [], []
+        for number, line in enumerate(text.split("\n")):
+            part = COMMENT_MARKS.sub("", line).split()
+            words += part
+            lines += [number] * len(part)
+        found = set()
+        for place in (i for i, word in enumerate(words) if CUES.search(word)):
+            for number, (_, wording, low, cues, _) in enumerate(self.known):
+                slack = len(wording) // 6 + 1
+                for cue in cues:
+                    begin = max(place - cue - slack, 0)
+                    near = tuple(words[begin:max(place - cue + len(wording) + slack, 0)])
+                    if len({w.lower() for w in near}.intersection(low)) >= LEAST_SHARE * len(set(low)) - slack:
+                        if match := self.match(number, near):
+                            found.add(match._replace(first=begin + match.first, last=begin + match.last))
+        chosen: list[Notice] = []
+        for notice in sorted(found, key=lambda n: (-n.saved * (n.last - n.first), n)):
+            if all(notice.last <= n.first or n.last <= notice.first for n in chosen):
+                chosen.append(notice)
+        return [(lines[n.first], *n[2:]) for n in sorted(chosen)]
 
 
 def find_licenses(docs: DataFrame, templates: dict[str, list[str]] | None = None) -> DataFrame:
     """``doc_id, line, license, saved, differences``, a row for every notice found in the texts of ``docs``.
 
-    ``line`` counts from 0, ``saved`` is the share of the compressed size that the wording saves, and ``differences``
+    ``line`` is where the notice begins and counts from 0, ``saved`` is the share of the compressed size that the wording saves, and ``differences``
     lists changed words (empty for the exact wording).  Null and empty texts give no row.
     """
     known = templates or TEMPLATES
@@ -92,9 +144,9 @@ def find_licenses(docs: DataFrame, templates: dict[str, list[str]] | None = None
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wordings = Wordings(known)
         for batch in batches:
-            found = [(doc_id, line, *match) for doc_id, text in zip(batch.column("doc_id").to_pylist(),
+            found = [(doc_id, *match) for doc_id, text in zip(batch.column("doc_id").to_pylist(),
                                                                     batch.column("text").to_pylist())
-                     for line, block in blocks(text) if (match := wordings.match(block))]
+                     for match in wordings.notices(text)]
             yield pa.record_batch([pa.array([f[i] for f in found], kind) for i, kind in enumerate(
                 (pa.int64(), pa.int64(), pa.string(), pa.float64(), pa.string()))],
                 names=["doc_id", "line", "license", "saved", "differences"])

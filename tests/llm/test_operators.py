@@ -251,6 +251,22 @@ def test_licenses(spark, empty):
     assert licenses.find_licenses(empty).count() == 0
 
 
+def test_wrapped_and_neighbouring_licenses():
+    known = licenses.Wordings(licenses.TEMPLATES)
+
+    def found(text):
+        return [(line, name) for line, name, *_ in known.notices(text)]
+
+    assert found("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and") == [(0, "MIT")]
+    assert found("x\n# Redistribution and use in source and binary forms, with or without\n# modification, are permitted "
+                 "provided that the following conditions are met:") == [(1, "BSD")]
+    assert found("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy") == [(0, "MPL-2.0")]
+    assert found("This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General "
+                 "Public License as published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your "
+                 "option) any later version.") == [(0, "GPL-3.0")]
+    assert found("Released under the MIT License. Licensed under the Apache License, Version 2.0.") == [(0, "MIT"), (0, "Apache-2.0")]
+
+
 def test_digest_columns(spark, data_root):
     rows = bpe.token_digests(spark, os.path.join(data_root, "sf0.001")).collect()
     text = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(
