@@ -1,9 +1,9 @@
 """Removal of repeated runs of lines.
 
 Every document is a sequence of line ids.  Prefix doubling names the run of 1, 2, 4, ... lines that begins at each line by
-the names of its two halves; positions whose run occurs once drop out, so that what is left at each length are the
-longest-common-prefix intervals of the suffix array over all documents.  A run that occurred before, in an earlier
-document or further up in the same one, is deleted.
+the names of its two halves; positions whose run occurs once drop out.  A run that occurred before, in an earlier document
+or further up in the same one, is deleted.  Every longer repeat is covered by repeats of the smallest runs that count, so
+the doubling ends at the longest of these.
 """
 
 from __future__ import annotations
