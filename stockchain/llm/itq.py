@@ -33,22 +33,22 @@ def table_plan(vectors: int, bits: int, cosine: float, recall: float) -> tuple[i
     return size, math.ceil(math.log(1 - recall) / math.log(1 - agree))
 
 
-def learn_rotations(sample: np.ndarray, number: int) -> tuple[np.ndarray, np.ndarray]:
-    """Centre and ``number`` projections (side by side) from unit vectors.
+def learn_rotations(sample: np.ndarray, number: int) -> np.ndarray:
+    """``number`` projections (side by side) from unit vectors.
 
-    Each projection is the principal axes turned so that the signs lose as little as possible; the searches start from
+    The vectors are not centred: around a common mean, near vectors lie at wider angles than their cosine says, and the
+    planned tables would miss them.  Each projection is the principal axes turned so that the signs lose as little as possible; the searches start from
     different random turns, so that their bits err on different pairs.
     """
-    centre = sample.mean(axis=0)
-    axes = np.linalg.svd(sample - centre, full_matrices=False)[2][:BITS].T
-    reduced, found = (sample - centre) @ axes, []
+    axes = np.linalg.svd(sample, full_matrices=False)[2][:BITS].T
+    reduced, found = sample @ axes, []
     for start in range(number):
         turn = np.linalg.qr(np.random.default_rng(start).normal(size=(axes.shape[1],) * 2))[0]
         for _ in range(30):
             left, _, right = np.linalg.svd(np.where(reduced @ turn >= 0, 1.0, -1.0).T @ reduced)
             turn = (left @ right).T
         found.append(axes @ turn)
-    return centre, np.hstack(found)
+    return np.hstack(found)
 
 
 def unit_vectors(column: pa.Array, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
@@ -66,15 +66,16 @@ def unit_vectors(column: pa.Array, dimensions: int) -> tuple[np.ndarray, np.ndar
     return out, good
 
 
-def _coded(centre: np.ndarray, projections: np.ndarray, size: int, tables: int):
-    used = min(BITS, len(centre)) // size * size
+def _coded(projections: np.ndarray, size: int, tables: int):
+    dimensions = len(projections)
+    used = min(BITS, dimensions) // size * size
     weights = 1 << np.arange(size, dtype=np.int64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors, good = unit_vectors(batch.column("embedding"), len(centre))
+            vectors, good = unit_vectors(batch.column("embedding"), dimensions)
             batch, vectors = batch.filter(pa.array(good)), vectors[good]
-            bits = ((vectors - centre) @ projections >= 0).reshape(len(vectors), -1, min(BITS, len(centre)))
+            bits = (vectors @ projections >= 0).reshape(len(vectors), -1, min(BITS, dimensions))
             keys = bits[:, :, :used].reshape(len(vectors), -1, size) @ weights
             names = [hashlib.blake2b((v + 0.0).tobytes(), digest_size=16).digest() for v in vectors]
             yield pa.record_batch([batch.column("vec_id"), batch.column("embedding"), pa.array(names, pa.binary()),
@@ -134,11 +135,11 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, recall: float = 0.95)
     sample, good = unit_vectors(sample, dimensions)
     size, tables = table_plan(number, min(BITS, dimensions), cosine, recall)
     turns = math.ceil(tables / (min(BITS, dimensions) // size))
-    centre, projections = learn_rotations(sample[good] if good.any() else np.eye(dimensions), turns)
+    projections = learn_rotations(sample[good] if good.any() else np.eye(dimensions), turns)
 
     kind = dict(rows.dtypes)["embedding"]
     coded = stored(rows.where(F.size("embedding") == dimensions).mapInArrow(
-        _coded(centre, projections, size, tables),
+        _coded(projections, size, tables),
         f"vec_id long, embedding {kind}, name binary, keys array<long>"), "codes")
     classes = stored(coded.groupBy("name").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")), "classes")
     firsts = coded.drop("name").join(classes.select(F.col("first_id").alias("vec_id"), "copies"), "vec_id")

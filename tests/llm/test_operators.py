@@ -115,6 +115,19 @@ def test_embeddings_match_all_pairs(spark):
     assert itq.near_vectors(df.where("false")).count() == 0
 
 
+def test_embeddings_around_a_common_mean_are_found(spark):
+    """Pairs just above the threshold that owe most of their cosine to a direction that all vectors share."""
+    draw, pairs = np.random.default_rng(10), 1000
+    one, other = draw.normal(size=(2, pairs, 63))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    other = 0.69 * one + math.sqrt(1 - 0.69 ** 2) * other / np.linalg.norm(other, axis=1, keepdims=True)
+    rows = np.hstack([np.full((2 * pairs, 1), math.sqrt(0.7)), math.sqrt(0.3) * np.vstack([one, other])])
+    links = (rows @ rows.T >= 0.9).sum() - len(rows)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    assert itq.near_vectors(df).agg(F.sum("n_links")).first()[0] >= 0.95 * links > 0
+
+
 def test_line_runs_match_all_runs(spark, empty):
     draw, lines = random.Random(4), ["a b c d e f", "g h", "x", "", "k l m", "p q r s t u", "z y"]
     rows = [(i, "\n".join(draw.choice(lines) for _ in range(draw.randint(1, 7)))) for i in range(60)] + [(60, None), (61, "")]
