@@ -8,15 +8,21 @@ messages that cannot be routed are quarantined with a reason.
 Payloads are parsed once into Spark's ``VARIANT`` type, which keeps decimal
 numbers digit for digit (``12345678901234567.89`` stays exact), unlike
 ``from_json`` or ``get_json_object``, which pass numbers through a double.
-Re-serialised payloads therefore equal the original as JSON values: member
-order and ``\\uXXXX`` escapes may differ, numbers and text do not.
+Numbers with an exponent or over 38 digits are kept as text.  Re-serialised
+payloads therefore equal the original as JSON values: member order and
+``\\uXXXX`` escapes may differ, numbers and text do not.  Of a member name
+that an object repeats, the last value counts.
 
 Every operator is row-local: no shuffle, no state across messages.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+from collections.abc import Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockchain.functions.once import evaluate_once
@@ -37,6 +43,14 @@ BAD_DATETIME = "bad_datetime"
 
 # A JSON object starts with '{' after optional JSON white space.
 _OBJECT_START = r"^[ \t\n\r]*\{"
+# Number texts that a parsed value does not keep digit for digit: with an
+# exponent, or longer than a decimal.
+_INEXACT = r"[:,\[ \t\n\r]-?(?:[0-9][0-9.]*+[eE]|[0-9.]{38})"
+# What stands before the next number of a JSON text ($1: everything but
+# numbers, strings whole), and that number ($2).
+_NEXT_NUMBER = (r'\G((?:[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+                r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=[\s,\]}])")
+_REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _NUMBER_PATTERN = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -71,45 +85,70 @@ def _with_members(df: DataFrame, variant: str, names: list[str]) -> DataFrame:
     return df.withColumns({f"_m_{n}": _member(F.col(variant), n) for n in names})
 
 
-def parse_envelopes(envelopes: DataFrame) -> DataFrame:
-    """Add ``envelope``, the parsed message as a variant, null unless the
-    value is one JSON object and nothing else.
-
-    The parser stops at the end of the first JSON value.  So the message is
-    read as the first of two elements of an array, which text after the
-    object breaks or shifts.
-    """
-    is_object = F.col("value").rlike(_OBJECT_START)
-    pair = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit(', "#end"]')))
+@contextmanager
+def _repeated_names_allowed(spark: SparkSession):
+    """Expressions analysed inside parse objects that repeat a member name (the last one counts)."""
+    before = spark.conf.get(_REPEATED_NAMES, None)
+    spark.conf.set(_REPEATED_NAMES, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_REPEATED_NAMES)
+        else:
+            spark.conf.set(_REPEATED_NAMES, before)
 
-    def alone(parsed: Column) -> Column:
-        single = (F.variant_get(parsed, "$[1]", "variant").isNotNull()
-                  & F.variant_get(parsed, "$[2]", "variant").isNull())
-        return F.when(single, F.variant_get(parsed, "$[0]", "variant"))
 
-    # The lambda's argument is evaluated once, so the message is parsed once.
-    envelope = F.transform(F.array(F.when(is_object, pair)), alone)[0]
-    return evaluate_once(envelopes, envelope, "envelope")
+def parse_envelopes(envelopes: DataFrame, members: Sequence[str] = ("data",)) -> DataFrame:
+    """Add ``message``, the message's fields, computed once per row: ``parsed``
+    (the value is one JSON object and nothing else), ``op_type`` and
+    ``source_table`` (the string members ``type`` and ``table``) and the JSON
+    text of each of ``members`` (null when absent or JSON null).
 
+    The parser stops at the end of the first JSON value.  So the message is
+    read as the first of two elements of an array, and only counts when the
+    second one is the mark set behind it, which no message can know.
 
-def cdc_decode(envelopes: DataFrame) -> DataFrame:
+    Numbers that a parsed value would round are read as strings that begin
+    with the mark, and written back as the digits they were.
+    """
+    mark = uuid.uuid4().hex
+    value = F.col("value")
+    rounds = F.coalesce(value.rlike(_INEXACT), F.lit(False))
+    text = F.when(rounds, F.regexp_replace(value, _NEXT_NUMBER, f'$1"{mark}$2"')).otherwise(value)
+    pair = F.when(value.rlike(_OBJECT_START), F.concat(F.lit("["), text, F.lit(f', "{mark}"]')))
+    with _repeated_names_allowed(envelopes.sparkSession):
+        read = evaluate_once(envelopes, F.struct(F.try_parse_json(pair).alias("pair"), rounds.alias("rounds")), "_read")
+    alone = F.coalesce(F.try_variant_get("_read.pair", "$[1]", "string") == mark, F.lit(False))
+    taken = {name: F.when(alone, F.variant_get("_read.pair", f"$[0].{name}", "variant"))
+             for name in ("type", "table", *members)}
+    read = read.withColumns({f"_m_{name}": member for name, member in taken.items()})
+
+    def text_member(name: str) -> Column:
+        found = _as_string(F.col(f"_m_{name}"))
+        return F.when(~found.startswith(mark), found)
+
+    def json_member(name: str) -> Column:
+        found = _as_json(F.col(f"_m_{name}"))
+        return F.when(F.col("_read.rounds"), F.regexp_replace(found, f'"{mark}([^"]*)"', "$1")).otherwise(found)
+
+    message = F.struct(alone.alias("parsed"), text_member("type").alias("op_type"),
+                       text_member("table").alias("source_table"), *[json_member(name).alias(name) for name in members])
+    # Filters on these fields then read them instead of taking them from the message again.
+    return (evaluate_once(read.select(*envelopes.columns, message.alias("_message")), F.col("_message"), "message")
+            .drop("_message"))
+
+
+def cdc_decode(envelopes: DataFrame, members: Sequence[str] = ("data",)) -> DataFrame:
     """Split each message into operation type, source table and payload.
 
     Columns: ``kafka_partition, kafka_offset, kafka_ts, parsed, op_type,
     source_table, data``.  ``op_type`` and ``source_table`` are the string
     members ``type`` and ``table`` (null when absent or not strings);
     ``data`` is the ``data`` member as JSON text (null when absent or JSON
-    null).
+    null), its numbers digit for digit.  Other ``members`` may be asked for.
     """
-    members = _with_members(parse_envelopes(envelopes), "envelope", ["type", "table", "data"])
-    fields = F.struct(F.col("envelope").isNotNull().alias("parsed"),
-                      _as_string(F.col("_m_type")).alias("op_type"),
-                      _as_string(F.col("_m_table")).alias("source_table"),
-                      _as_json(F.col("_m_data")).alias("data"))
-    # Filters on these columns (see cdc_insert_filter) then read the
-    # evaluated fields instead of extracting the members again.
-    return (evaluate_once(members.select(*KEY_COLUMNS, fields.alias("_f")), F.col("_f"), "_decoded")
-            .select(*KEY_COLUMNS, "_decoded.parsed", "_decoded.op_type", "_decoded.source_table", "_decoded.data"))
+    return parse_envelopes(envelopes, members).select(*KEY_COLUMNS, "message.*")
 
 
 def _non_empty_object(json_text: Column) -> Column:
@@ -159,14 +198,10 @@ def route_messages(envelopes: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFr
     Routed messages have a topic and a null reason; rejected ones have a
     reason, a null topic and their raw value; dropped ones do not appear.
     """
-    fields = (_with_members(parse_envelopes(envelopes), "envelope", ["type", "table", "data"])
-              .select(*KEY_COLUMNS, "msg_key", "value", F.col("envelope").isNotNull().alias("_parsed"),
-                      _as_string(F.col("_m_type")).alias("_op_type"),
-                      _as_string(F.col("_m_table")).alias("_table"),
-                      _as_json(F.col("_m_data")).alias("_data")))
-    table, data = F.col("_table"), F.col("_data")
-    insert = (F.col("_op_type") == INSERT) & F.coalesce(_non_empty_object(data), F.lit(False))
-    reason = F.when(~F.col("_parsed"), F.lit(BAD_JSON)).when(insert & table.isNull(), F.lit(NO_TABLE))
+    fields = parse_envelopes(envelopes)
+    table, data = F.col("message.source_table"), F.col("message.data")
+    insert = (F.col("message.op_type") == INSERT) & F.coalesce(_non_empty_object(data), F.lit(False))
+    reason = F.when(~F.col("message.parsed"), F.lit(BAD_JSON)).when(insert & table.isNull(), F.lit(NO_TABLE))
     routed = insert & table.isNotNull()
     decision = F.struct(F.when(routed, F.concat(F.lit(prefix), table)).alias("topic"),
                         F.when(routed, data).otherwise(F.col("value")).alias("value"),

@@ -113,3 +113,26 @@ def test_rejects_match_sql(spark, data_root, folder):
     tables = os.path.join(data_root, folder)
     with open(REJECTS_SQL, encoding="utf-8") as f:
         assert_same(jobs.cdc_rejects(spark, tables), f.read(), tables)
+
+
+def test_payload_numbers_and_odd_objects(spark):
+    # Messages made up for this test.
+    import datetime as dt
+    exact = ['{"n":0.1234567890123456789e0,"m":[-7E-2,1.50,{"k":2e+3}],"s":"a: 1e5, \\"2e5"}',
+             '{"n":%s,"t":"x"}' % ("1234567890" * 4)]
+    values = ['{"type":"insert","table":"t","data":%s}' % data for data in exact] + [
+        '{"type":"insert","table":"t","data":{"a":1}}, "x"]',
+        '{"type":"insert","table":"t","data":{"a":1}} trailing',
+        '{"type":"insert","table":"t","data":{"a":1,"a":2}}',
+        '{"type":1e3,"table":2,"data":{"a":1}}',
+        '{"type":"insert","table":"t","data":{"a":01e2}}',
+        ' {"type":"insert","table":"t","data":{"a":1}} \n',
+    ]
+    env = spark.createDataFrame([(0, i, dt.datetime(2024, 6, 20), None, v) for i, v in enumerate(values)], ENVELOPES)
+    got = {r.kafka_offset: r for r in cdc.cdc_decode(env).collect()}
+    assert [got[i].parsed for i in range(8)] == [True, True, False, False, True, True, False, True]
+    for i, data in enumerate(exact):
+        assert json.loads(got[i].data, parse_float=str, parse_int=str) == json.loads(data, parse_float=str, parse_int=str)
+    assert json.loads(got[4].data) == {"a": 2}
+    assert got[5].op_type is None and got[5].source_table is None
+    assert {r.kafka_offset: r.reason for r in cdc.cdc_rejects(env).collect()} == {i: "bad_json" for i in (2, 3, 6)}

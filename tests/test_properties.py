@@ -53,7 +53,7 @@ def test_series_and_chain_properties(spark, generated):
     assert all(moves.get(item, 0) == n - 1 for item, n in months.items())
     # Corrected rows sum to one.
     grid = series.peak_demand(frames.series)
-    matrix = markov.transition_matrix_corrected(markov.state_transitions(frames.classified), state_grid(grid), 10_000)
+    matrix = markov.transition_matrix_corrected(markov.state_transitions(frames.classified), state_grid(grid))
     sums = matrix.groupBy("item_cd", "from_index").agg(F.sum("probability").alias("s")).collect()
     assert all(abs(r.s - 1.0) < 1e-9 for r in sums)
 
