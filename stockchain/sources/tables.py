@@ -1,10 +1,10 @@
 """Stored Parquet tables: replace, read with a fixed schema, keyed upsert.
 
 Plain Parquet has no ``MERGE``.  ``upsert_partitioned`` composes one from a
-join, an aggregate and a dynamic partition overwrite, rewriting only the
-partitions that the new rows touch.  It is meant for a single writer and is
-not atomic across partitions; a table format with ``MERGE INTO`` is the
-production answer for concurrent writers.
+join, an aggregate and a new version of the partitions that the new rows
+touch (see ``versions``): readers see all of a merge or nothing of it.  It is
+meant for one writer at a time; a table format with ``MERGE INTO`` is the
+answer for concurrent writers.
 """
 
 from __future__ import annotations
@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockchain.sources.workdir import escape_partition_value, exists, list_partitions, new_run_dir, remove_own
+from stockchain.sources.versions import (is_versioned, live_folders, partition_name, partition_of, read_folders,
+                                         write_version)
+from stockchain.sources.workdir import exists
 
 RANK = "_rank"
 
@@ -27,14 +29,13 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     A partitioned table is first range-partitioned on the partition columns
     and then ``cluster_by``: each task writes one or two table partitions
     instead of a file for every partition it happens to hold, and a large
-    table partition is still split over several tasks by ``cluster_by``.
+    table partition is still split over several tasks by ``cluster_by``.  Its
+    new content is put in force at once.
     """
     if partition_by:
-        df = df.repartitionByRange(*partition_by, *cluster_by)
-        writer = df.write.mode("overwrite").partitionBy(*partition_by)
+        write_version(df, path, partition_by, cluster_by)
     else:
-        writer = df.write.mode("overwrite")
-    writer.parquet(path)
+        df.write.mode("overwrite").parquet(path)
 
 
 def estimated_size(df: DataFrame) -> int:
@@ -48,6 +49,8 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     """Read a stored table with a fixed schema; fails when it does not exist."""
     if not exists(spark, path):
         raise FileNotFoundError(f"no stored table at {path}")
+    if is_versioned(spark, path):
+        return read_folders(spark, path, schema, live_folders(spark, path))
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
@@ -70,10 +73,9 @@ def upsert_partitioned(spark: SparkSession, path: str, new_rows: DataFrame, key:
     new rows (``new_rank`` and ``old_rank`` are struct expressions evaluated
     on the new and the stored rows).  A key may move to another partition:
     its old partition is rewritten without it.  Only touched partitions (one
-    folder per value combination of ``partition_by``) are rewritten; the
-    merged result is staged under the shared folder before it replaces
-    them, so the table is never read and overwritten at once.  Applying the
-    same rows twice leaves the table unchanged.
+    folder per value combination of ``partition_by``) are read and written
+    again, as a new version that takes their place at once.  Applying the same
+    rows twice leaves the table unchanged.
 
     ``keyed_by`` names the partition columns that follow from the key alone:
     stored rows of a key are looked for only where these have its values.
@@ -81,7 +83,7 @@ def upsert_partitioned(spark: SparkSession, path: str, new_rows: DataFrame, key:
     partition_by = list(partition_by)
     columns = [c for c in new_rows.columns if c != RANK]
     incoming = keep_highest_rank(new_rows.withColumn(RANK, new_rank), key)
-    if not exists(spark, path):
+    if not is_versioned(spark, path):
         replace_table(incoming.select(*columns), path, partition_by, key)
         return
     # The batch is read three times below; keep it rather than recompute it.
@@ -92,11 +94,6 @@ def upsert_partitioned(spark: SparkSession, path: str, new_rows: DataFrame, key:
         incoming.unpersist()
 
 
-def _partition_path(spark: SparkSession, path: str, partition_by: Sequence[str], values: Sequence[str]) -> str:
-    parts = [f"{c}={escape_partition_value(spark, v)}" for c, v in zip(partition_by, values)]
-    return "/".join([path.rstrip("/"), *parts])
-
-
 def in_partitions(stored: DataFrame, partition_by: Sequence[str], partitions: Sequence[tuple],
                   columns: Sequence[str]) -> DataFrame:
     """Rows of ``stored`` whose partition ``columns`` have a value found in
@@ -112,31 +109,17 @@ def in_partitions(stored: DataFrame, partition_by: Sequence[str], partitions: Se
 def _merge_into(spark: SparkSession, path: str, incoming: DataFrame, columns: list[str], key: Sequence[str],
                 partition_by: list[str], old_rank: Column, new_rank: Column, keyed_by: Sequence[str]) -> None:
     schema = incoming.select(*columns).schema
-    stored = spark.read.schema(schema).parquet(path).select(*columns)
+    live = live_folders(spark, path)
+    stored = read_folders(spark, path, schema, live)
     # Partition values are bounded by the table's partitioning (months and
     # id buckets, run dates), not by the data volume, so gathering them on
-    # the driver and broadcasting them back is cheap.
+    # the driver is cheap.
     written = [tuple(r) for r in incoming.select(*partition_by).distinct().collect()]
     moved_from = (in_partitions(stored, partition_by, written, keyed_by)
                   .join(incoming.select(*key), list(key), "left_semi").select(*partition_by).distinct())
-    touched = sorted({*written, *(tuple(r) for r in moved_from.collect())}, key=str)
-    touched_df = spark.createDataFrame(touched, stored.select(*partition_by).schema)
-    old_rows = (in_partitions(stored, partition_by, touched, partition_by)
-                .join(F.broadcast(touched_df), partition_by, "left_semi"))
+    touched = {partition_name(spark, partition_by, values)
+               for values in {*written, *(tuple(r) for r in moved_from.collect())}}
+    old_rows = read_folders(spark, path, schema, [f for f in live if partition_of(f) in touched])
     candidates = (old_rows.withColumn(RANK, old_rank)
                   .unionByName(incoming.withColumn(RANK, new_rank).select(*columns, RANK)))
-    merged = keep_highest_rank(candidates, key).select(*columns)
-    staging = new_run_dir(spark, "staging")
-    try:
-        replace_table(merged, staging, partition_by, key)
-        staged = spark.read.schema(schema).parquet(staging).select(*columns)
-        kept = set(list_partitions(spark, staging, partition_by))
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by).parquet(path))
-        empty = staged.where(F.lit(False)).drop(*partition_by)
-        for values in touched:
-            text = tuple(str(v) for v in values)
-            if text not in kept:
-                empty.write.mode("overwrite").parquet(_partition_path(spark, path, partition_by, text))
-    finally:
-        remove_own(spark, staging)
+    write_version(keep_highest_rank(candidates, key).select(*columns), path, partition_by, key, touched)

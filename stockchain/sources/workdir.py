@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -70,21 +71,14 @@ def escape_partition_value(spark: SparkSession, value: str) -> str:
     return _catalog_utils(spark).escapePathName(value)
 
 
-def list_partitions(spark: SparkSession, path: str, columns: list[str]) -> list[tuple[str, ...]]:
-    """Value combinations of the partition folders ``c1=v1/c2=v2/...`` under
-    ``path``, as written (text), read from the file listing alone."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    unescape = _catalog_utils(spark).unescapePathName
-    found = [(root, ())]
+def list_partition_folders(spark: SparkSession, path: str, columns: Sequence[str]) -> list[str]:
+    """Partition folders ``c1=v1/c2=v2/...`` under ``path``, relative to it,
+    read from the file listing alone."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [(root, "")]
     for column in columns:
-        prefix = f"{column}="
-        level = []
-        for folder, values in found:
-            for status in fs.listStatus(folder):
-                name = status.getPath().getName()
-                if status.isDirectory() and name.startswith(prefix):
-                    level.append((status.getPath(), values + (unescape(name[len(prefix):]),)))
-        found = level
-    return [values for _, values in found]
+        found = [(status.getPath(), f"{name}/{status.getPath().getName()}".lstrip("/"))
+                 for folder, name in found for status in files.listStatus(folder)
+                 if status.isDirectory() and status.getPath().getName().startswith(f"{column}=")]
+    return [name for _, name in found]

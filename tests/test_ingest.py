@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from stockchain import jobs
 from stockchain.plans import ingest
 from stockchain.schemas import ENVELOPES, MOVEMENTS
-from stockchain.sources.tables import in_partitions
+from stockchain.sources.tables import in_partitions, read_stored
+from stockchain.sources.versions import live_folders
 from stockchain.sources.workdir import new_run_dir
 from tests import cdc_brute
 
@@ -113,9 +114,8 @@ def test_resent_id_moves_month(spark):
         }
         months = {r.insert_month for r in ingest.read_history(spark, history).collect()}
         assert "2023/12" not in months
-        # The old month's bucket of id 3 is rewritten empty, not left behind.
-        old = f"{history}/month=2023-12-01"
-        assert spark.read.parquet(old).count() == 0
+        # The old month of id 3 has no folder in force any more.
+        assert not [f for f in live_folders(spark, history) if "month=2023-12-01" in f]
         assert {(r.kafka_offset, r.reason) for r in ingest.read_rejects(spark, rejects).collect()} == {
             (3, "bad_quantity"), (5, "bad_json")}
 
@@ -184,7 +184,7 @@ def test_only_buckets_of_new_ids_are_searched(spark):
     assert ingest.stored_bucket_count(spark, path) == 8
     ingest.upsert_history(spark, path, rows)
     ingest.upsert_history(spark, path, rows)
-    stored = spark.read.schema(ingest.STORED_HISTORY).parquet(path)
+    stored = read_stored(spark, path, ingest.STORED_HISTORY)
     assert sorted(r.id for r in stored.select("id").collect()) == list(range(40))
 
     found = in_partitions(stored, ingest.HISTORY_PARTITIONS, [(months[0], 2), (months[1], 5)], ["id_bucket"])

@@ -3,13 +3,15 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from stockchain import jobs
 from stockchain.config import ModelConfig
 from stockchain.plans import model_tables, publish
 from stockchain.schemas import BACKUP_COLUMNS
 from stockchain.sources import parquet as src
-from stockchain.sources.tables import replace_table
+from stockchain.sources import versions
+from stockchain.sources.tables import read_stored, replace_table, upsert_partitioned
 from stockchain.sources.workdir import new_run_dir
 
 
@@ -67,3 +69,34 @@ def test_publish_twice_changes_nothing(spark, data_root):
     assert _rows(served) == _rows(report)
     assert _rows(publish.read_backup(spark, backup)) == first_backup
     assert _rows(jobs.report_publish(spark, tables, preview_rows=0)) == _rows(report)
+
+
+def test_readers_see_all_of_an_upsert_or_nothing(spark, monkeypatch):
+    path = new_run_dir(spark, "whole-test")
+    rows = spark.createDataFrame([(1, "a", 1), (2, "b", 2), (3, None, 3)], "id long, part string, v int")
+    schema = rows.schema
+
+    def upsert(new):
+        upsert_partitioned(spark, path, spark.createDataFrame(new, schema), ["id"], ["part"],
+                           F.struct(F.lit(1)), F.struct(F.lit(0)))
+
+    replace_table(rows, path, ["part"])
+    before = read_stored(spark, path, schema)
+    upsert([(1, "b", 10), (4, "c/d", 4)])
+    # A query from before the merge still reads its own version: id 1 is in one part, never in two or none.
+    assert _rows(before) == _rows(rows)
+    after = [(1, "b", 10), (2, "b", 2), (3, None, 3), (4, "c/d", 4)]
+    assert _rows(read_stored(spark, path, schema)) == sorted(after, key=repr)
+    assert len(versions.outdated_folders(spark, path)) == 2
+
+    def stop(*_):
+        raise InterruptedError
+    with monkeypatch.context() as patch:
+        patch.setattr(versions, "_put_in_force", stop)
+        with pytest.raises(InterruptedError):
+            upsert([(2, "a", 20), (3, "a", 30)])
+    assert _rows(read_stored(spark, path, schema)) == sorted(after, key=repr)
+    upsert([(3, "a", 30)])
+    assert _rows(read_stored(spark, path, schema)) == sorted([*after[:2], (3, "a", 30), after[3]], key=repr)
+    upsert([])
+    assert read_stored(spark, path, schema).count() == 4
