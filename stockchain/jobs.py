@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from stockchain.config import COMPAT, CORRECTED, ModelConfig
 from stockchain.functions import calendar as calendar_functions
-from stockchain.operators import cdc
+from stockchain.operators import backtest, cdc, planning, published
 from stockchain.operators import coverage as cov
 from stockchain.operators import history as hist
 from stockchain.operators import markov, series, states
-from stockchain.plans import ingest, model_tables, publish
+from stockchain.plans import ingest, model_tables, publish, stock_mirror
 from stockchain.plans import report as rpt
 from stockchain.schemas import BACKUP_COLUMNS, ENVELOPES
 from stockchain.sources import parquet as src
@@ -25,7 +25,7 @@ from stockchain.sources.tables import replace_table
 from stockchain.sources.workdir import is_folder, new_run_dir
 from stockchain.streaming import queries
 from stockchain.streaming.sinks import FileTopicSink
-from stockchain.streaming.sources import file_messages
+from stockchain.streaming.sources import EARLIEST, file_messages
 
 
 def _config(overrides: dict, mode: str = COMPAT) -> ModelConfig:
@@ -65,6 +65,13 @@ def movement_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return valid.unionByName(rejected)
 
 
+def movement_quarantine_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of rejected movements per reason, counted from the stored quarantine table."""
+    path = f"{new_run_dir(spark, 'quarantine')}/quarantine"
+    ingest.store_quarantine(src.movements(spark, tables_dir), path)
+    return ingest.read_quarantine(spark, path).groupBy("reason").agg(F.count("*").alias("movements"))
+
+
 # --- monthly series ---------------------------------------------------------
 
 def monthly_demand(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
@@ -219,6 +226,16 @@ def lowest_coverage_items(spark: SparkSession, tables_dir: str, k: int = 100, **
     return cov.lowest_coverage_items(safety_stock_report_corrected(spark, tables_dir, **options), k)
 
 
+def replenishment_plan(spark: SparkSession, tables_dir: str, target: float = 0.95, **options) -> DataFrame:
+    """Each item's stock that covers next month's demand with chance ``target``, and what is missing."""
+    return planning.replenishment_plan(_position(spark, tables_dir, _config(options, CORRECTED)), target)
+
+
+def lead_time_coverage(spark: SparkSession, tables_dir: str, lead_months: int = 3, **options) -> DataFrame:
+    """How likely each item's stock lasts for the total demand of its lead time."""
+    return planning.lead_time_coverage(_position(spark, tables_dir, _config(options, CORRECTED)), lead_months)
+
+
 def dormant_stock(spark: SparkSession, tables_dir: str, lookback_months: int = 66, **options) -> DataFrame:
     """Items with stock on hand but no outbound movement in the look-back."""
     config = _config(options)
@@ -226,6 +243,37 @@ def dormant_stock(spark: SparkSession, tables_dir: str, lookback_months: int = 6
                              src.movements(spark, tables_dir), config, lookback_months)
 
 
+# --- forecasts and reports against what followed -----------------------------
+
+def _past_models(spark: SparkSession, tables_dir: str, test_months: int, options: dict) -> DataFrame:
+    return backtest.past_models(src.movements(spark, tables_dir), _config(options, CORRECTED), test_months)
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str, test_months: int = 12, **options) -> DataFrame:
+    """The probability that past chains gave to the demand that really followed."""
+    return backtest.forecast_backtest(_past_models(spark, tables_dir, test_months, options))
+
+
+def forecast_skill(spark: SparkSession, tables_dir: str, test_months: int = 12, **options) -> DataFrame:
+    """Each item's forecast error with its chain and with plain demand frequencies."""
+    return backtest.forecast_skill(_past_models(spark, tables_dir, test_months, options))
+
+
+def demand_change_points(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    """The month in which each item's demand level shifted most."""
+    return backtest.demand_change_points(month_gap_fill(spark, tables_dir, **options))
+
+
+def report_calibration(spark: SparkSession, tables_dir: str, as_of: str = ModelConfig.as_of) -> DataFrame:
+    """Of the reports that gave a certain coverage, how many items had enough stock."""
+    return published.report_calibration(src.backup(spark, tables_dir), src.movements(spark, tables_dir), as_of)
+
+
+def coverage_changes(spark: SparkSession, tables_dir: str, run_date: str = ModelConfig.as_of) -> DataFrame:
+    """The published report of ``run_date`` against the run before it."""
+    return published.coverage_changes(src.backup(spark, tables_dir), run_date)
+
+
 def calendar_columns(spark: SparkSession, tables_dir: str, days_back: int = 1) -> DataFrame:
     """Calendar columns of the event table's times, added in one pass."""
     events = src.read_table(spark, tables_dir, "events").select("event_id", F.col("ts").cast("timestamp_ntz"))
@@ -347,11 +395,11 @@ def model_table_scan(spark: SparkSession, tables_dir: str, **options) -> DataFra
 
 # --- streams ----------------------------------------------------------------
 
-def _message_stream(spark: SparkSession, tables_dir: str):
+def _message_stream(spark: SparkSession, tables_dir: str, **start):
     path = src.table_path(tables_dir, src.ENVELOPES)
     if is_folder(spark, path):
-        return file_messages(spark, path)
-    return file_messages(spark, tables_dir, pattern=f"{src.ENVELOPES}.parquet")
+        return file_messages(spark, path, **start)
+    return file_messages(spark, tables_dir, pattern=f"{src.ENVELOPES}.parquet", **start)
 
 
 def _routed_stream_run(spark: SparkSession, tables_dir: str, prefix: str) -> str:
@@ -385,16 +433,32 @@ def stream_movement_ingest(spark: SparkSession, tables_dir: str, prefix: str = c
     return ingest.read_history(spark, f"{run}/history").select(*ingest.HISTORY_COLUMNS)
 
 
-def stream_source_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_source_resume(spark: SparkSession, tables_dir: str, starting: str = EARLIEST) -> DataFrame:
     """Copy the message topic as a stream, stop after the first completed
-    batch, restart from the checkpoint and finish; returns the copy."""
+    batch, restart from the checkpoint and finish; returns the copy.
+
+    With ``starting="latest"`` only messages that land after the start are
+    copied.
+    """
     run = new_run_dir(spark, "source-resume")
-    first = queries.start_message_copy(_message_stream(spark, tables_dir), f"{run}/copy", f"{run}/checkpoint")
+
+    def start(available_now: bool):
+        messages = _message_stream(spark, tables_dir, starting=starting, checkpoint=f"{run}/checkpoint")
+        return queries.start_message_copy(messages, f"{run}/copy", f"{run}/checkpoint", available_now=available_now)
+
+    first = start(False)
     try:
         queries.wait_for_batches(first, 1)
     finally:
         first.stop()
-    second = queries.start_message_copy(_message_stream(spark, tables_dir), f"{run}/copy", f"{run}/checkpoint",
-                                        available_now=True)
-    second.awaitTermination()
+    start(True).awaitTermination()
     return spark.read.schema(ENVELOPES).parquet(f"{run}/copy").select(*ENVELOPES.fieldNames())
+
+
+def stream_stock_mirror(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Follow the stock table's change messages from the first one on; returns
+    the stored copy: one row per item that exists now."""
+    run = new_run_dir(spark, "stock-mirror")
+    queries.start_stock_mirror(_message_stream(spark, tables_dir), f"{run}/stock", f"{run}/checkpoint",
+                               available_now=True).awaitTermination()
+    return stock_mirror.read_mirror(spark, f"{run}/stock")

@@ -32,6 +32,7 @@ KEY_COLUMNS = ["kafka_partition", "kafka_offset", "kafka_ts"]
 
 INSERT = "insert"
 MOVEMENT_TABLE = "material_quantity"
+STOCK_TABLE = "material_stock"
 DEFAULT_PREFIX = "out_"
 
 BAD_JSON = "bad_json"
@@ -70,6 +71,13 @@ def _as_string(member: Column) -> Column:
     return F.when(_kind(member) == "STRING", F.variant_get(member, "$", "string"))
 
 
+def _as_number(member: Column) -> Column:
+    """A member variant that is a number, or a string holding a decimal number, as a double; else null."""
+    kind, text = _kind(member), F.variant_get(member, "$", "string")
+    return (F.when(kind.rlike(_NUMBER_PATTERN), F.try_variant_get(member, "$", "double"))
+            .when((kind == "STRING") & text.rlike(_DECIMAL_TEXT), text.cast("double")))
+
+
 def _as_json(member: Column) -> Column:
     """A member variant as JSON text; null when absent or JSON null."""
     return F.when(member.isNotNull() & ~F.is_variant_null(member), F.to_json(member))
@@ -221,11 +229,7 @@ def _decoded_movement() -> dict[str, Column]:
     id_exact = F.try_variant_get(id_member, "$", "decimal(38,9)")
     id_ok = (F.coalesce(_kind(id_member).rlike(_NUMBER_PATTERN), F.lit(False))
              & id_long.isNotNull() & (id_long.cast("decimal(38,9)") == id_exact))
-    qty_member = F.col("_m_quantity")
-    qty_kind = _kind(qty_member)
-    qty_text = F.variant_get(qty_member, "$", "string")
-    quantity = (F.when(qty_kind.rlike(_NUMBER_PATTERN), F.try_variant_get(qty_member, "$", "double"))
-                .when((qty_kind == "STRING") & qty_text.rlike(_DECIMAL_TEXT), qty_text.cast("double")))
+    quantity = _as_number(F.col("_m_quantity"))
     desc_member = F.col("_m_item_desc")
     item_desc = F.coalesce(_as_string(desc_member), _as_json(desc_member))
     return {"_id_ok": F.coalesce(id_ok, F.lit(False)), "id": id_long,
@@ -273,3 +277,27 @@ def movement_decode(routed: DataFrame, prefix: str = DEFAULT_PREFIX) -> tuple[Da
     rejects = decoded.where(F.col("reason").isNotNull()).select(
         "kafka_partition", "kafka_offset", "reason", "value")
     return valid, rejects
+
+
+def stock_changes(envelopes: DataFrame, kinds: Sequence[str] = ("insert", "update", "delete", "bootstrap-insert")
+                  ) -> DataFrame:
+    """What the messages of the stock table change, with their position:
+    ``kafka_partition, kafka_offset, kafka_ts, item_cd, current_stock, deleted``.
+
+    Counted are messages of ``kinds`` with a non-empty string ``item_cd``.
+    ``current_stock`` is null unless it is a number or a string that holds a
+    decimal number.  An update that renames an item also deletes the old code.
+    """
+    decoded = cdc_decode(envelopes, ["data", "old"]).where(
+        (F.col("source_table") == STOCK_TABLE) & F.col("op_type").isin(*kinds))
+    parsed = evaluate_once(decoded, F.struct(F.try_parse_json("data").alias("data"), F.try_parse_json("old").alias("old")),
+                           "_row")
+    item, before = (_as_string(_member(F.col(f"_row.{side}"), "item_cd")) for side in ("data", "old"))
+    stock = _as_number(_member(F.col("_row.data"), "current_stock"))
+    deleted = F.col("op_type") == "delete"
+    changes = F.array(
+        F.struct(item.alias("item_cd"), F.when(~deleted, stock).alias("current_stock"), deleted.alias("deleted")),
+        F.struct(F.when((F.col("op_type") == "update") & (before != item), before).alias("item_cd"),
+                 F.lit(None).cast("double").alias("current_stock"), F.lit(True).alias("deleted")))
+    return (parsed.where(F.length(item) > 0).select(*KEY_COLUMNS, F.inline(changes))
+            .where(F.length("item_cd") > 0))

@@ -40,8 +40,9 @@ def item_summary(classified: DataFrame) -> DataFrame:
     Columns: ``item_cd, peak, width, top_state``; the latest month's
     ``month, quantity, state_index, status, upper``; and ``from_latest``, the
     state index of the month after each earlier month whose state equals the
-    latest state.  ``from_latest`` holds at most one entry per series month,
-    so it stays small whatever the item's movement volume.
+    latest state; and ``transitions``, the ``(from_index, to_index)`` pairs of
+    all months with a later one.  Both hold at most one entry per series month,
+    so they stay small whatever the item's movement volume.
 
     When the series carries ``month_desc`` (see ``monthly_demand``), the
     reported ``item_desc`` is added as well: the description of the latest
@@ -53,15 +54,17 @@ def item_summary(classified: DataFrame) -> DataFrame:
     latest = F.max_by(F.struct("month", "quantity", "state_index", "status", "upper"), F.col("month"))
     departures = F.collect_list(F.when(F.col("next_month").isNotNull()
                                        & (F.col("state_index") == F.col("latest_index")), F.col("next_index")))
+    moved = F.struct(F.col("state_index").alias("from_index"), F.col("next_index").alias("to_index"))
     aggregates = [F.first("peak").alias("peak"), F.first("width").alias("width"),
                   F.first("top_state").alias("top_state"), latest.alias("latest"),
-                  departures.alias("from_latest")]
+                  departures.alias("from_latest"),
+                  F.collect_list(F.when(F.col("next_month").isNotNull(), moved)).alias("transitions")]
     described = "month_desc" in classified.columns
     if described:
         aggregates.append(F.max(F.when(F.col("month_desc").isNotNull(), F.struct("month", "month_desc")))
                           .getField("month_desc").alias("item_desc"))
     return (classified.groupBy("item_cd").agg(*aggregates)
-            .select("item_cd", "peak", "width", "top_state", "latest.*", "from_latest",
+            .select("item_cd", "peak", "width", "top_state", "latest.*", "from_latest", "transitions",
                     *(["item_desc"] if described else [])))
 
 

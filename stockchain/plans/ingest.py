@@ -81,7 +81,7 @@ def _layout_path(path: str) -> str:
     return f"{path.rstrip('/')}_layout"
 
 
-def _store_bucket_count(spark: SparkSession, path: str, buckets: int) -> None:
+def store_bucket_count(spark: SparkSession, path: str, buckets: int) -> None:
     """Note the bucket count beside the history.  It is written before the
     history, so that a history never lacks it."""
     spark.range(1).select(F.lit(buckets).alias("buckets")).write.mode("overwrite").parquet(_layout_path(path))
@@ -125,7 +125,7 @@ def upsert_history(spark: SparkSession, path: str, rows: DataFrame, buckets: int
         buckets = stored_bucket_count(spark, path)
     else:
         buckets = buckets or bucket_count(estimated_size(rows))
-        _store_bucket_count(spark, path, buckets)
+        store_bucket_count(spark, path, buckets)
     upsert_partitioned(spark, path, _with_bucket(rows, buckets), ["id"], HISTORY_PARTITIONS,
                        message_rank(), message_rank(), keyed_by=["id_bucket"])
 
@@ -137,7 +137,7 @@ def store_history(spark: SparkSession, path: str, rows: DataFrame, buckets: int
     history, more as it grows, so a batch of late movements rewrites a
     bounded slice of each month it touches."""
     count = buckets or bucket_count(estimated_size(rows))
-    _store_bucket_count(spark, path, count)
+    store_bucket_count(spark, path, count)
     replace_table(_with_bucket(rows, count), path, HISTORY_PARTITIONS, ["id"])
 
 
@@ -219,9 +219,14 @@ def load_landed_movements(spark: SparkSession, movements: DataFrame, history_pat
     shuffled once in total.
     """
     store_history(spark, history_path, history_from_movements(movements))
-    replace_table(quarantined_movements(movements).select(*QUARANTINE.fieldNames()), quarantine_path)
+    store_quarantine(movements, quarantine_path)
     return read_quarantine(spark, quarantine_path).groupBy("reason").count()
 
 
+def store_quarantine(movements: DataFrame, path: str) -> None:
+    """Replace the quarantine table with the rejected rows of ``movements``, one per id, with their reason."""
+    replace_table(quarantined_movements(movements).select(*QUARANTINE.fieldNames()), path)
+
+
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     return read_stored(spark, path, QUARANTINE)

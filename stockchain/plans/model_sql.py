@@ -316,3 +316,135 @@ REPORT_PUBLISH = SAFETY_STOCK_REPORT
 # The stored model tables equal the one-plan matrix and counts.
 MARKOV_MODEL_BUILD = TRANSITION_MATRIX
 MODEL_TABLE_SCAN = TRANSITION_COUNTS
+
+MOVEMENT_QUARANTINE_COUNTS = f"""
+SELECT reason, count(*) AS movements FROM ({MOVEMENT_VALIDATION}) WHERE NOT valid GROUP BY reason"""
+
+# Looks at every state of every item, where the job picks the state directly.
+REPLENISHMENT_PLAN = _CHAIN + """covers AS (
+  SELECT p.item_cd, s.state_index AS s,
+         count(t.to_index) FILTER (t.to_index <= s.state_index) + s.state_index + 1 AS covered,
+         count(t.to_index) + p.top_state + 1 AS total
+  FROM position2 p JOIN space s USING (item_cd)
+  LEFT JOIN trans t ON t.item_cd = p.item_cd AND t.from_index = p.state_index
+  GROUP BY p.item_cd, s.state_index, p.top_state),
+needed AS (SELECT item_cd, min(s) AS needed_index FROM covers WHERE covered * 20 >= total * 19 GROUP BY item_cd)
+SELECT item_cd, item_desc, CAST(inventory AS DOUBLE) AS inventory, needed_index,
+       (needed_index + 1) * width AS needed_stock,
+       greatest((needed_index + 1) * width - CAST(inventory AS DOUBLE), 0) AS shortfall
+FROM position2 JOIN needed USING (item_cd)"""
+
+# Adds up the cells of the whole matrix over all paths of three months.
+LEAD_TIME_COVERAGE = _CHAIN + f"""matrix_c AS ({TRANSITION_MATRIX_CORRECTED.removeprefix(_CHAIN).replace(
+    "pair_n AS", "WITH pair_n AS", 1)}),
+upto AS (
+  SELECT item_cd, from_index, to_index,
+         sum(probability) OVER (PARTITION BY item_cd, from_index ORDER BY to_index) AS share
+  FROM matrix_c),
+budgets AS (
+  SELECT *, CAST(greatest(floor(inventory / width), 0) AS BIGINT) AS s FROM position2),
+chance AS (
+  SELECT b.item_cd, sum(m1.probability * m2.probability * u.share) AS coverage
+  FROM budgets b
+  JOIN matrix_c m1 ON m1.item_cd = b.item_cd AND m1.from_index = b.state_index AND m1.to_index <= b.s
+  JOIN matrix_c m2 ON m2.item_cd = b.item_cd AND m2.from_index = m1.to_index AND m1.to_index + m2.to_index <= b.s
+  JOIN upto u ON u.item_cd = b.item_cd AND u.from_index = m2.to_index
+             AND u.to_index = least(b.s - m1.to_index - m2.to_index, b.top_state)
+  GROUP BY b.item_cd)
+SELECT item_cd, CAST(inventory AS DOUBLE) AS inventory, stock_missing,
+       CASE WHEN stock_missing THEN 0.0 ELSE coalesce(coverage, 0) END AS coverage
+FROM budgets LEFT JOIN chance USING (item_cd)"""
+
+
+def _past(back: int) -> str:
+    """The chain as it stood ``back`` months before June 2024, with what followed."""
+    last = _dt.date.fromisoformat(_month_start(_dt.date(2024, 6, 30), back - 1)) - _dt.timedelta(days=1)
+    return f"""({chain(as_of=last.isoformat())}
+  later AS (
+    SELECT item_cd, CAST(sum(CAST(quantity AS DECIMAL(38,6))) AS DOUBLE) AS quantity
+    FROM (SELECT DISTINCT id, item_cd, quantity FROM valid WHERE month = DATE '{last}' + 1) GROUP BY item_cd),
+  judged AS (
+    SELECT l.item_cd, DATE '{last.replace(day=1)}' AS origin_month, l.state_index, l.width, l.top_state,
+           coalesce(a.quantity, 0) AS actual_quantity,
+           CAST(least(greatest(floor(coalesce(a.quantity, 0) / l.width), 0), l.top_state) AS BIGINT) AS actual_index
+    FROM latest l LEFT JOIN later a USING (item_cd))
+  SELECT j.*, s.state_index AS s,
+         (SELECT count(*) FROM trans t WHERE t.item_cd = j.item_cd AND t.from_index = j.state_index
+                                         AND t.to_index = s.state_index) AS next_n,
+         (SELECT count(*) FROM states m WHERE m.item_cd = j.item_cd AND m.state_index = s.state_index) AS month_n
+  FROM judged j JOIN space s USING (item_cd))"""
+
+
+# Twelve separate runs of the model, each with the forecast of every state.
+_FORECASTS = "WITH past AS (" + "\nUNION ALL\n".join(f"SELECT * FROM {_past(back)}" for back in range(1, 13)) + """),
+shares AS (
+  SELECT *, (next_n + 1) / (sum(next_n) OVER item + top_state + 1) AS chain_share,
+         (month_n + 1) / (sum(month_n) OVER item + top_state + 1) AS frequency_share
+  FROM past WINDOW item AS (PARTITION BY item_cd, origin_month))
+"""
+
+FORECAST_BACKTEST = _FORECASTS + """
+SELECT item_cd, origin_month, state_index, actual_quantity, actual_index,
+       actual_quantity >= (top_state + 1) * width AS beyond_grid, chain_share AS probability
+FROM shares WHERE s = actual_index"""
+
+FORECAST_SKILL = _FORECASTS + """, sums AS (
+  SELECT *, sum(chain_share) OVER upto AS chain_sum, sum(frequency_share) OVER upto AS frequency_sum,
+         CASE WHEN actual_index <= s THEN 1 ELSE 0 END AS held
+  FROM shares WINDOW upto AS (PARTITION BY item_cd, origin_month ORDER BY s)),
+errors AS (
+  SELECT item_cd, origin_month, max(width) * sum((chain_sum - held) ** 2) AS chain,
+         max(width) * sum((frequency_sum - held) ** 2) AS frequency
+  FROM sums GROUP BY item_cd, origin_month)
+SELECT item_cd, count(*) AS months, avg(chain) AS chain_error, avg(frequency) AS frequency_error
+FROM errors GROUP BY item_cd"""
+
+# Compares every pair of months across every cut.
+DEMAND_CHANGE_POINTS = _CHAIN + """numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY item_cd ORDER BY month) AS i, count(*) OVER (PARTITION BY item_cd) AS m
+  FROM series),
+cuts AS (
+  SELECT c.item_cd, c.i AS k, c.m, CAST(sum(sign(b.quantity - a.quantity)) AS BIGINT) AS u
+  FROM numbered c JOIN numbered a ON a.item_cd = c.item_cd AND a.i <= c.i
+                  JOIN numbered b ON b.item_cd = c.item_cd AND b.i > c.i
+  GROUP BY c.item_cd, c.i, c.m),
+best AS (
+  SELECT item_cd, max(m) AS m, arg_max(k, abs(u) * 1000 - k) AS k, arg_max(u, abs(u) * 1000 - k) AS u
+  FROM cuts GROUP BY item_cd)
+SELECT b.item_cd, CASE WHEN u <> 0 THEN max(n.month) FILTER (n.i = b.k + 1) END AS change_month, u AS statistic,
+       least(2 * exp(-6.0 * u * u / (b.m ** 3 + b.m ** 2)), 1) AS p_value,
+       CASE WHEN u <> 0 THEN avg(n.quantity) FILTER (n.i <= b.k) END AS mean_before,
+       CASE WHEN u <> 0 THEN avg(n.quantity) FILTER (n.i > b.k) END AS mean_after
+FROM best b JOIN numbered n USING (item_cd) GROUP BY b.item_cd, b.u, b.k, b.m"""
+
+_RUN_DAY = "CASE WHEN regexp_full_match(insert_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(insert_date AS DATE) END"
+_COVERAGE = ("CASE WHEN probability <> '9999%' AND regexp_full_match(probability, '[0-9]+(\\.[0-9]+)?%') "
+             "THEN CAST(replace(probability, '%', '') AS {kind}) END")
+
+REPORT_CALIBRATION = _CHAIN + f"""judged AS (
+  SELECT item_cd, inventory, {_COVERAGE.format(kind='DECIMAL(38,6)')} AS percent,
+         CAST(date_trunc('month', {_RUN_DAY}) + INTERVAL 1 MONTH AS DATE) AS month
+  FROM safety_stock_backup),
+totals AS (
+  SELECT item_cd, month, CAST(sum(CAST(quantity AS DECIMAL(38,6))) AS DOUBLE) AS quantity
+  FROM (SELECT DISTINCT id, item_cd, month, quantity FROM valid) GROUP BY item_cd, month),
+banded AS (
+  SELECT CAST(CASE WHEN percent IS NULL THEN -1 ELSE least(floor(percent / 10) * 10, 100) END AS INTEGER) AS band,
+         coalesce(j.inventory, 0) >= coalesce(t.quantity, 0) AS held
+  FROM judged j LEFT JOIN totals t USING (item_cd, month)
+  WHERE last_day(j.month) <= DATE '2024-06-30')
+SELECT band, count(*) AS reports, count(*) FILTER (held) AS held, count(*) FILTER (held) / count(*) AS held_share
+FROM banded GROUP BY band"""
+
+COVERAGE_CHANGES = f"""
+WITH runs AS (
+  SELECT *, {_COVERAGE.format(kind='DOUBLE')} AS coverage, {_RUN_DAY} AS day FROM safety_stock_backup),
+now AS (SELECT * FROM runs WHERE insert_date = '2024-06-30'),
+before AS (SELECT * FROM runs WHERE day = (SELECT max(day) FROM runs WHERE day < DATE '2024-06-30'))
+SELECT item_cd,
+       CASE WHEN b.insert_date IS NULL THEN 'new' WHEN n.insert_date IS NULL THEN 'gone'
+            WHEN b.coverage IS NULL OR n.coverage IS NULL THEN 'unknown'
+            WHEN n.coverage < b.coverage THEN 'lower' WHEN n.coverage > b.coverage THEN 'higher' ELSE 'same' END AS change,
+       b.coverage AS coverage_before, n.coverage AS coverage_now, b.inventory AS inventory_before,
+       n.inventory AS inventory_now, b.currentQuantity AS currentQuantity_before, n.currentQuantity AS currentQuantity_now
+FROM now n FULL JOIN before b USING (item_cd)"""

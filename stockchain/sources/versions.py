@@ -72,7 +72,8 @@ def _put_in_force(spark: SparkSession, path: str, folders: Iterable[str]) -> Non
 
 def partition_name(spark: SparkSession, partition_by: Sequence[str], values: Sequence) -> str:
     """Folder of a combination of partition values below a version."""
-    texts = [NULL_PARTITION if v is None or v == "" else escape_partition_value(spark, str(v)) for v in values]
+    texts = [NULL_PARTITION if v is None or v == "" else
+             escape_partition_value(spark, str(v).lower() if isinstance(v, bool) else str(v)) for v in values]
     return "/".join(f"{c}={t}" for c, t in zip(partition_by, texts))
 
 

@@ -54,14 +54,6 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.exists(hpath) and files.getFileStatus(hpath).isDirectory()
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder that this process created itself (a staging folder
-    from ``new_run_dir``); never call it on a caller's path."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-
-
 def _catalog_utils(spark: SparkSession):
     return spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stockchain.operators import cdc
-from stockchain.plans import ingest
+from stockchain.plans import ingest, stock_mirror
 from stockchain.streaming.sinks import write_rejects
 
 DEFAULT_INTERVAL = "4 seconds"
@@ -73,6 +73,17 @@ def start_movement_ingest(messages: DataFrame, history_path: str, rejects_path:
     return _trigger(writer, interval, available_now).start()
 
 
+def start_stock_mirror(messages: DataFrame, mirror_path: str, checkpoint: str, interval: str = DEFAULT_INTERVAL,
+                       available_now: bool = False, buckets: int = stock_mirror.DEFAULT_BUCKETS) -> StreamingQuery:
+    """Keep a copy of the source database's stock table up to date at
+    ``mirror_path`` (see ``plans.stock_mirror``)."""
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        stock_mirror.merge_changes(batch.sparkSession, mirror_path, cdc.stock_changes(batch), buckets)
+
+    writer = messages.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return _trigger(writer, interval, available_now).start()
+
+
 def start_message_copy(messages: DataFrame, path: str, checkpoint: str, interval: str = DEFAULT_INTERVAL,
                        available_now: bool = False) -> StreamingQuery:
     """Copy the messages unchanged into Parquet at ``path``; the file sink

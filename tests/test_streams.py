@@ -112,11 +112,6 @@ def test_registered_stream_jobs_equal_batch(spark, data_root):
     assert _as_dict(jobs.stream_movement_ingest(spark, tables)) == want
 
 
-def test_file_source_starts_at_earliest(spark, scratch):
-    with pytest.raises(ValueError):
-        file_messages(spark, scratch, starting="latest")
-
-
 def test_replayed_batch_replaces_its_own_output(spark, scratch):
     # Routed messages made up for this test.
     rows = spark.createDataFrame([(0, 1, "k1", "out_t1", '{"a":1}'), (0, 2, None, "out_t2", '{"b":2}')],
