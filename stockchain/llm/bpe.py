@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from collections.abc import Iterator
 from heapq import heappop, heappush
 
 import numpy as np
@@ -26,9 +27,11 @@ from stockchain.llm.corpus import documents
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 LOOSE_BLANK = re.compile(r"\s (?!\S)")
-KEPT_STRETCHES = 500_000
+#: Ids of so many stretches are kept for when they come again; none of them is longer than ``LONG_PIECE`` characters.
+KEPT_STRETCHES = 200_000
 LONG_PIECE = 64
-TEXTS_AT_ONCE = 3_000
+#: Texts are encoded in parts of about so many bytes; a longer text is one of its own.
+PART_BYTES = 4_000_000
 NONE = 1 << 40
 
 
@@ -115,8 +118,8 @@ class PairRanks:
 class BytePairEncoder:
     """Token ids of whole texts, as little-endian 32-bit integers.
 
-    Ids of short stretches are kept for when they come again; both stores are emptied when they hold
-    ``KEPT_STRETCHES`` entries, which bounds a worker's memory.
+    Ids of short stretches are kept for when they come again.  Beyond ``KEPT_STRETCHES`` only those stay that did come
+    again, which bounds a worker's memory.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
@@ -148,20 +151,22 @@ class BytePairEncoder:
         heads = [self.split(whole.get(i, first)) for i, first in enumerate(stretches.take(pa.array(firsts)).to_pylist())]
 
         new = [word for word in found if word not in self.words]
-        if len(self.words) + len(new) > KEPT_STRETCHES:
-            self.words.clear()
-            new = found
         # A word of plain letters is one piece under the split pattern.
         split = [(" " + word,) if word.isascii() and word.isalpha() else self.split(" " + word) for word in new]
-        needed = {piece for pieces in (*split, *heads) for piece in pieces}
-        if len(self.pieces) + len(needed) > KEPT_STRETCHES:
-            self.pieces.clear()
-        self.learn([piece for piece in needed if piece not in self.pieces])
+        self.learn(list({piece for pieces in (*split, *heads) for piece in pieces}))
         pieces, words = self.pieces, self.words
         for word, parts in zip(new, split):
             words[word] = pieces[parts[0]] if len(parts) == 1 else b"".join([pieces[p] for p in parts])
 
         packed = [words[word] for word in found] + [b"".join([pieces[p] for p in head]) for head in heads]
+        pieces.clear()
+        if len(words) > KEPT_STRETCHES:
+            fresh = set(new)
+            self.words = {word: words[word] for word in found if word not in fresh}
+        else:
+            for word in new:
+                if len(word) > LONG_PIECE:
+                    del words[word]
         sizes = np.array([len(ids) // 4 for ids in packed], dtype=np.int64)
         order = np.empty(len(stretches), dtype=np.int64)
         order[follows], order[firsts] = named.indices.to_numpy(), np.arange(len(found), len(packed))
@@ -272,6 +277,17 @@ class BytePairEncoder:
         return ids
 
 
+def parts_of(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts in parts of about ``PART_BYTES``, each of at least one text."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    low = 0
+    while low < len(texts):
+        before = ends[low - 1] if low else 0
+        high = max(low + 1, int(np.searchsorted(ends, before + PART_BYTES, side="right")))
+        yield texts.slice(low, high - low)
+        low = high
+
+
 def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "token_ids") -> DataFrame:
     """``docs`` with the column ``ids``: the token ids of each whole ``text``, without special tokens.
 
@@ -285,7 +301,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: st
     def encoded(texts: pa.Array) -> pa.Array:
         if not made:
             made.append(BytePairEncoder(shared.value))
-        parts = [made[0].encode(texts.slice(low, TEXTS_AT_ONCE)) for low in range(0, len(texts), TEXTS_AT_ONCE)]
+        parts = [made[0].encode(part) for part in parts_of(texts)]
         ends = np.cumsum(np.concatenate([[0], *(counts for _, counts in parts)]), dtype=np.int64)
         if ends[-1] >= 2**31:
             raise ValueError("a batch holds over 2^31 tokens; lower spark.sql.execution.arrow.maxRecordsPerBatch")

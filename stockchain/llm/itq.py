@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -116,29 +117,37 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, recall: float = 0.95)
     """Links between vectors of at least ``cosine``: ``vec_id, n_links, component_id, kept`` for every row.
 
     ``n_links`` counts the other vectors linked directly, ``component_id`` is the smallest id reachable and ``kept``
-    marks that vector.  A vector that is null, zero, or holds a null or non-finite component links with nothing; so does
-    one with another number of dimensions than the most frequent one.  Ids must be unique and not null.
+    marks that vector.  A vector that is null, zero, or holds a null or non-finite component links with nothing.  Vectors
+    link with those of as many dimensions: each number of dimensions is searched on its own.  Ids must be unique and not null.
 
     The rotations are learned from ``TRAINING_VECTORS`` vectors at most; every vector is indexed.  ``recall`` is the
     planned share of found pairs among those exactly at the threshold.  Equal vectors are compared once.  A bucket of
     over ``BLOCK`` vectors is cut into blocks and each two blocks are compared in a task of their own.
     """
     rows = vectors.select("vec_id", "embedding")
-    usual = rows.where("size(embedding) > 0").groupBy(F.size("embedding").alias("d")).count().orderBy(
-        F.desc("count"), "d").first()
-    if usual is None:
+    lengths = rows.where("size(embedding) > 0").groupBy(F.size("embedding").alias("d")).count().where("count > 1").collect()
+    known = [_linked_vectors(rows.where(F.size("embedding") == r["d"]), r["d"], r["count"], cosine, recall)
+             for r in lengths]
+    if not known:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                            F.lit(True).alias("kept"))
-    dimensions, number = usual["d"], usual["count"]
-    sample = (rows.where(F.size("embedding") == dimensions).orderBy(F.xxhash64("vec_id"), "vec_id")
-              .limit(TRAINING_VECTORS).select("embedding").toArrow().column(0))
+    return (rows.select("vec_id").join(reduce(DataFrame.unionByName, known), "vec_id", "left")
+            .select("vec_id", F.coalesce("links", F.lit(0)).alias("n_links"),
+                    F.coalesce("component", "vec_id").alias("component_id"))
+            .withColumn("kept", F.col("vec_id") == F.col("component_id")))
+
+
+def _linked_vectors(rows: DataFrame, dimensions: int, number: int, cosine: float, recall: float) -> DataFrame:
+    """``vec_id, links, component`` of the ``number`` vectors of one length that can link at all."""
+    sample = (rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(TRAINING_VECTORS)
+              .select("embedding").toArrow().column(0))
     sample, good = unit_vectors(sample, dimensions)
     size, tables = table_plan(number, min(BITS, dimensions), cosine, recall)
     turns = math.ceil(tables / (min(BITS, dimensions) // size))
     projections = learn_rotations(sample[good] if good.any() else np.eye(dimensions), turns)
 
     kind = dict(rows.dtypes)["embedding"]
-    coded = stored(rows.where(F.size("embedding") == dimensions).mapInArrow(
+    coded = stored(rows.mapInArrow(
         _coded(projections, size, tables),
         f"vec_id long, embedding {kind}, name binary, keys array<long>"), "codes")
     classes = stored(coded.groupBy("name").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")), "classes")
@@ -161,11 +170,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, recall: float = 0.95)
                .join(reached.withColumnRenamed("id", "first_id"), "first_id", "left")
                .select("name", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"),
                        F.coalesce("component", "first_id").alias("component")))
-    known = coded.select("vec_id", "name").join(classes, "name").drop("name")
-    return (rows.select("vec_id").join(known, "vec_id", "left")
-            .select("vec_id", F.coalesce("links", F.lit(0)).alias("n_links"),
-                    F.coalesce("component", "vec_id").alias("component_id"))
-            .withColumn("kept", F.col("vec_id") == F.col("component_id")))
+    return coded.select("vec_id", "name").join(classes, "name").drop("name")
 
 
 def embedding_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,9 @@ import xxhash
 
 WORD_SEEDS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                        0xA0761D6478BD642F], dtype=np.uint64)
-KEPT_WORDS = 1_000_000
+#: Memory for the numbers of known words, and what a word takes besides its own bytes.
+KEPT_BYTES = 40_000_000
+WORD_BYTES = 170
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -18,11 +20,15 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 class WordNumbers(dict):
-    """A 64-bit number for every word (bytes); emptied at ``KEPT_WORDS`` words, which bounds a worker's memory."""
+    """A 64-bit number for every word (bytes); emptied when it takes ``KEPT_BYTES``, which bounds a worker's memory."""
+
+    used = 0
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= KEPT_WORDS:
+        self.used += len(word) + WORD_BYTES
+        if self.used > KEPT_BYTES:
             self.clear()
+            self.used = len(word) + WORD_BYTES
         number = self[word] = xxhash.xxh64_intdigest(word)
         return number
 

@@ -31,7 +31,8 @@ TABLE_BITS = 17
 GAP_DECAY = 0.6
 #: Steps from the first to the second and third character of a subsequence.
 STEPS = [(i, j) for j in range(2, 5) for i in range(1, j)]
-KEPT_WORDS = 1_000_000
+#: A worker keeps the values of so many words.
+KEPT_WORDS = 250_000
 
 
 class Model(NamedTuple):
@@ -44,9 +45,16 @@ class Model(NamedTuple):
 
 
 def sentences(text: str | None) -> Iterator[list[str]]:
-    """Distinct lower-case words of each sentence; a long one comes in parts of ``SENTENCE_WORDS`` words."""
+    """Distinct lower-case words of each sentence; a long one comes in parts of ``SENTENCE_WORDS`` words.
+
+    A word longer than ``LONGEST_WORD`` may be a whole text without blanks: each of its parts is a sentence of its own.
+    """
     for sentence in (text or "").lower().replace("\n", ". ").split(". "):
         words = sentence.split()
+        long = [part for word in words if len(word) > LONGEST_WORD for part in word_parts(word)]
+        if long:
+            words = [word for word in words if len(word) <= LONGEST_WORD]
+            yield from ([part] for part in dict.fromkeys(long))
         for low in range(0, len(words), SENTENCE_WORDS):
             yield list(dict.fromkeys(words[low:low + SENTENCE_WORDS]))
 
@@ -54,8 +62,7 @@ def sentences(text: str | None) -> Iterator[list[str]]:
 def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashed subsequences of three characters of each word and their weights, as two matrices with a row per word.
 
-    A word longer than ``LONGEST_WORD`` is treated in pieces that overlap, see ``word_parts``.  Rows have length one
-    where no subsequence repeats.
+    Rows have length one where no subsequence repeats.
     """
     width = max(map(len, words)) + 7
     text = "".join(("^" + w + "$").ljust(width, "\0") for w in words)
@@ -70,9 +77,7 @@ def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_parts(word: str) -> list[str]:
-    """A word as it is, or a long one as overlapping parts that miss none of its subsequences."""
-    if len(word) <= LONGEST_WORD:
-        return [word]
+    """Overlapping parts of a long word that miss none of its subsequences."""
     return [word[i:i + LONGEST_WORD] for i in range(0, len(word) - 4, LONGEST_WORD - 4)]
 
 
@@ -89,15 +94,11 @@ class WordValues(dict):
         if len(self) + len(new) > KEPT_WORDS:
             self.clear()
             new = list(words)
-        short = sorted((w for w in new if len(w) <= LONGEST_WORD), key=len)
+        short = sorted(new, key=len)
         for low in range(0, len(short), 4096):
             part = short[low:low + 4096]
             keys, values = subsequences(part)
             self.update(zip(part, (self.weights[keys] * values).sum(axis=1).tolist()))
-        for word in new:
-            if len(word) > LONGEST_WORD:
-                keys, values = subsequences(word_parts(word))
-                self[word] = float((self.weights[keys] * values).sum(axis=1).max())
 
 
 def margins(texts: list[str | None], model: Model, values: WordValues) -> np.ndarray:
@@ -118,7 +119,7 @@ def _word_features(words: list[str], landmarks: np.ndarray) -> np.ndarray:
     order = sorted(range(len(words)), key=lambda i: len(words[i]))
     for low in range(0, len(words), 256):
         part = order[low:low + 256]
-        keys, values = subsequences([words[i][:LONGEST_WORD] for i in part])
+        keys, values = subsequences([words[i] for i in part])
         out[part] = (values.astype(np.float32)[:, None, :] @ landmarks[keys])[:, 0]
     return out
 
@@ -156,7 +157,7 @@ def fit(texts: list[str | None], toxic: np.ndarray, share: float) -> Model:
     usual = [w for w, _ in seen[0].most_common(LANDMARKS)]
     chosen = list(dict.fromkeys(telling + usual))[:LANDMARKS]
     table = np.zeros((1 << TABLE_BITS, len(chosen)), dtype=np.float32)
-    keys, values = subsequences([w[:LONGEST_WORD] for w in chosen])
+    keys, values = subsequences(chosen)
     for i in range(len(chosen)):
         np.add.at(table[:, i], keys[i], values[i])
 

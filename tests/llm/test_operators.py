@@ -103,10 +103,11 @@ def test_embeddings_match_all_pairs(spark):
     draw = np.random.default_rng(3)
     base = draw.normal(size=(60, 16))
     rows = [v.tolist() for v in np.vstack([base, base[:20] + draw.normal(size=(20, 16)) * 0.1, base[:5]])]
-    rows += [None, [0.0] * 16, [float("nan")] * 16, [None] * 16, [1.0, 2.0], []]
+    rows += [None, [0.0] * 16, [float("nan")] * 16, [None] * 16, [1.0, 2.0], [], [2.0, 4.1], [-1.0, 2.0], [5.0]]
     df = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
     unit = np.array(rows[:85]) / np.linalg.norm(rows[:85], axis=1, keepdims=True)
     linked = [(a, b) for a in range(85) for b in range(a) if unit[a] @ unit[b] >= 0.9]
+    linked.append((91, 89))  # two vectors of two dimensions
     links = Counter(i for pair in linked for i in pair)
     low = smallest_reachable(range(len(rows)), linked)
     found = {r["vec_id"]: r for r in itq.near_vectors(df, recall=0.9999).collect()}
@@ -204,6 +205,16 @@ def test_toxicity_learns_gapped_insults():
     assert score[0] > 0 > max(score[1:])
 
 
+def test_toxicity_learns_from_texts_without_blanks():
+    draw = random.Random(8)
+    plain = ["".join(draw.choice("abcdefghij") for _ in range(120)) for _ in range(200)]
+    rude = [t[:60] + "xyzzyxwvvw" + t[60:] for t in plain[:60]]
+    model = toxicity.fit(rude + plain[60:], np.repeat([1, 0], [60, 140]), 0.3)
+    new = ["".join(draw.choice("abcdefghij") for _ in range(90)) for _ in range(20)]
+    found = toxicity.margins([t[:70] + "xyzzyxwvvw" + t[70:] for t in new] + new, model, toxicity.WordValues(model.weights))
+    assert np.median(found[:20]) > max(found[20:])
+
+
 def test_fingerprints_estimate_similarity(docs):
     found = {r["doc_id"]: r["samples"] for r in weighted_sampling.fingerprints(docs, ["doc_id"]).collect()}
     bags = {r["doc_id"]: Counter((r["text"] or "").split() or [""]) for r in docs.collect()}
@@ -260,7 +271,7 @@ def test_licenses(spark, empty):
     rows = [(1, "Some words.\nReleased under the MIT License."), (2, "All rights reserved."), (3, None), (4, ""),
             (5, "This work is licensed under the GNU General Public License, version 2."), (6, "Buy a driving licence.")]
     found = {r["doc_id"]: (r["line"], r["license"], r["differences"]) for r in licenses.find_licenses(frame(spark, rows)).collect()}
-    assert found == {1: (1, "MIT", ""), 2: (0, "proprietary", ""), 5: (0, "GPL-3.0", "3. -> 2.")}
+    assert found == {1: (1, "MIT", ""), 2: (0, "proprietary", ""), 5: (0, "GPL-2.0", "")}
     assert licenses.find_licenses(empty).count() == 0
 
 
@@ -280,6 +291,23 @@ def test_wrapped_and_neighbouring_licenses():
     assert found("Released under the MIT License. Licensed under the Apache License, Version 2.0.") == [(0, "MIT"), (0, "Apache-2.0")]
 
 
+@pytest.mark.parametrize("text,name", [
+    ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+     "License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later "
+     "version.", "GPL-2.0"),
+    ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+     "Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) "
+     "any later version.", "LGPL-2.1"),
+    ("Licensed under the Apache License, Version 1.1.", "Apache-1.1"),
+    ("Licensed under the Apache License, Version 2.0 (the \"License\");", "Apache-2.0"),
+    ("Released under the ISC License.", "ISC"), ("Licensed under the BSD 3-Clause License.", "BSD-3-Clause"),
+    ("Licensed under CC BY 3.0.", "CC-BY-3.0"), ("Licensed under CC BY-SA 4.0.", "CC-BY-SA-4.0"),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "CC-BY-NC-4.0"),
+])
+def test_versions_and_variants_are_told_apart(text, name):
+    assert [found for _, found, *_ in licenses.Wordings(licenses.TEMPLATES).notices(text)] == [name]
+
+
 def test_digest_columns(spark, data_root):
     rows = bpe.token_digests(spark, os.path.join(data_root, "sf0.001")).collect()
     text = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(
