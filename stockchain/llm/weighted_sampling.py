@@ -38,6 +38,16 @@ def sample(k: int) -> Column:
     return F.shiftleft(rank, 32).bitwiseOR(F.col("term").bitwiseXOR(level).bitwiseAND(0xFFFFFFFF))
 
 
+def sampled(name: str) -> Column:
+    """The ``SAMPLES`` least ranks in columns ``<name>0, <name>1, ...`` as an array of the numbers that they carry."""
+    return F.array(*((F.col(f"{name}{k}").bitwiseAND(0xFFFFFFFF) - 2**31).cast("int") for k in range(SAMPLES)))
+
+
+def terms(text: Column) -> Column:
+    """The words of a text, cut at white space; a null text is treated as empty."""
+    return F.split(F.coalesce(text, F.lit("")), r"\s+")
+
+
 def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
     """``keys`` and ``samples``, an array of ``SAMPLES`` numbers, for every row of ``texts``.
 
@@ -45,12 +55,34 @@ def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataF
     treated as empty, and empty texts share one fingerprint.  Rows that are equal in ``keys`` are read as one text.  If
     ``texts`` is already partitioned by some of the keys, nothing is shuffled.
     """
-    words = texts.select(*keys, F.explode(F.split(F.coalesce(text, F.lit("")), r"\s+")).alias("word"))
+    words = texts.select(*keys, F.explode(terms(F.col(text))).alias("word"))
     weights = words.select(*keys, F.xxhash64("word").alias("term")).groupBy(*keys, "term").agg(
         F.log(F.count("*")).alias("ln_weight"))
     least = weights.groupBy(*keys).agg(*(F.min(sample(k)).alias(f"s{k}") for k in range(SAMPLES)))
-    return least.select(*keys, F.array(*(
-        (F.col(f"s{k}").bitwiseAND(0xFFFFFFFF) - 2**31).cast("int") for k in range(SAMPLES))).alias("samples"))
+    return least.select(*keys, sampled("s").alias("samples"))
+
+
+def version_fingerprints(texts: DataFrame, keys: list[str], text: str, other: str) -> DataFrame:
+    """``keys``, ``samples`` and ``other_samples``: the ``fingerprints`` of two versions of each text.
+
+    A word that occurs equally often in both versions is sampled once for both, so versions that differ little cost little
+    more than one text.
+    """
+    versions = texts.select(*keys, F.explode(F.array(*(
+        F.struct(F.lit(i).alias("version"), F.col(name).alias("text")) for i, name in ((1, text), (2, other))))).alias("v"))
+    words = versions.select(*keys, "v.version", F.explode(terms(F.col("v.text"))).alias("word"))
+    counts = words.select(*keys, "version", F.xxhash64("word").alias("term")).groupBy(*keys, "term").agg(
+        F.count_if(F.col("version") == 1).alias("n"), F.count_if(F.col("version") == 2).alias("m"))
+    # ``held_by``: 1 or 2 for the weight of a word in one version, 3 for a weight that both share.
+    weights = counts.select(*keys, "term", F.explode(F.array(
+        F.struct(F.col("n").alias("weight"), F.when(F.col("n") == F.col("m"), 3).otherwise(1).alias("held_by")),
+        F.struct(F.when(F.col("n") == F.col("m"), 0).otherwise(F.col("m")).alias("weight"), F.lit(2).alias("held_by")),
+    )).alias("w")).where("w.weight > 0").select(*keys, "term", "w.held_by", F.log("w.weight").alias("ln_weight"))
+    least = weights.groupBy(*keys, "held_by").agg(*(F.min(sample(k)).alias(f"s{k}") for k in range(SAMPLES)))
+    both = least.groupBy(*keys).agg(*(
+        F.min(F.when(F.col("held_by") != absent, F.col(f"s{k}"))).alias(f"{name}{k}")
+        for name, absent in (("a", 2), ("b", 1)) for k in range(SAMPLES)))
+    return both.select(*keys, sampled("a").alias("samples"), sampled("b").alias("other_samples"))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -97,17 +129,16 @@ def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     cut = F.floor(F.length("text") / 4).cast("int")
     pairs = with_next(documents(spark, tables_dir)).withColumn(
         "edited", F.concat(F.substring("text", F.lit(1), F.length("text") - cut), F.substring("next_text", F.lit(1), cut)))
-    both = pairs.select("range_id", "doc_id", F.explode(F.array(
-        F.struct(F.lit(False).alias("is_edited"), "text"),
-        F.struct(F.lit(True).alias("is_edited"), F.col("edited").alias("text")))).alias("v"))
-    marks = stored(fingerprints(both.select("range_id", "doc_id", "v.*"), ["range_id", "doc_id", "is_edited"]), "marks")
-    own = marks.where("not is_edited").select("doc_id", "samples")
+    marks = version_fingerprints(pairs, ["range_id", "doc_id"], "text", "edited").drop("range_id")
     facts = pairs.select("doc_id", "next_id", F.length("text").cast("long").alias("n_chars"),
                          F.sha2("edited", 256).alias("edited_sha256"))
-    return (facts.join(own, "doc_id")
-            .join(marks.where("is_edited").select("doc_id", F.col("samples").alias("edited_samples")), "doc_id")
-            .join(own.select(F.col("doc_id").alias("next_id"), F.col("samples").alias("next_samples")), "next_id")
+    # Written together, so that both read the texts from one shuffle.
+    found = stored(marks.unionByName(facts, allowMissingColumns=True), "marks")
+    marks = found.where("samples is not null").select("doc_id", "samples", "other_samples")
+    facts = found.where("samples is null").select("doc_id", "next_id", "n_chars", "edited_sha256")
+    return (facts.join(marks, "doc_id")
+            .join(marks.select(F.col("doc_id").alias("next_id"), F.col("samples").alias("next_samples")), "next_id")
             .select("doc_id", "n_chars", "edited_sha256", readable(F.col("samples")).alias("fingerprint"),
-                    readable(F.col("edited_samples")).alias("edited_fingerprint"),
-                    likeness(F.col("samples"), F.col("edited_samples")).alias("near_edited"),
+                    readable(F.col("other_samples")).alias("edited_fingerprint"),
+                    likeness(F.col("samples"), F.col("other_samples")).alias("near_edited"),
                     likeness(F.col("samples"), F.col("next_samples")).alias("near_next")))

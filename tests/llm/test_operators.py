@@ -232,6 +232,32 @@ def test_long_texts_without_common_words_are_unlike(spark):
     assert not any(x == y for x, y in zip(found[0]["samples"], found[1]["samples"]))
 
 
+def test_edited_texts_and_their_likeness(spark, scratch):
+    draw = random.Random(12)
+    words = [f"w{i}" for i in range(40)] + ["é", "中文", "\n"]
+    rows = [(i * 3, " ".join(draw.choices(words, k=draw.choice([1, 5, 60])))) for i in range(40)]
+    rows += [(500, None), (501, ""), (502, "abc"), (503, rows[0][1]), (504, "long " * 30_000 + "tail")]
+    frame(spark, rows).write.parquet(f"{scratch}/documents.parquet")
+    found = by_id(weighted_sampling.edited_fingerprints(spark, scratch))
+
+    texts = [text or "" for _, text in rows]
+    edited = [text[:len(text) - len(text) // 4] + after[:len(text) // 4] for text, after in zip(texts, texts[1:] + texts[:1])]
+    alone = by_id(weighted_sampling.fingerprints(frame(spark, list(enumerate(texts + edited))), ["doc_id"]).select(
+        "doc_id", weighted_sampling.readable(F.col("samples")).alias("mark")))
+
+    def near(a, b):
+        return sum(a[i:i + 8] == b[i:i + 8] for i in range(0, len(a), 8)) / weighted_sampling.SAMPLES
+
+    assert len(found) == len(rows)
+    for i, (doc_id, _) in enumerate(rows):
+        own, changed, after = (alone[k]["mark"] for k in (i, len(rows) + i, (i + 1) % len(rows)))
+        assert found[doc_id].asDict() == {
+            "doc_id": doc_id, "n_chars": len(texts[i]), "edited_sha256": hashlib.sha256(edited[i].encode()).hexdigest(),
+            "fingerprint": own, "edited_fingerprint": changed, "near_edited": near(own, changed), "near_next": near(own, after)}
+    frame(spark, []).write.parquet(f"{scratch}/none/documents.parquet")
+    assert weighted_sampling.edited_fingerprints(spark, f"{scratch}/none").count() == 0
+
+
 def test_next_document_wraps_around(docs):
     rows = {r["doc_id"]: r for r in weighted_sampling.with_next(docs).collect()}
     ids = sorted(rows)
