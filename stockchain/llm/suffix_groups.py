@@ -24,6 +24,8 @@ LENGTH, ANCHOR = 400, 200
 SIDE = LENGTH - ANCHOR
 #: Up to so many different surroundings of one anchor are sorted; up to ``CROWD`` are compared in one task.
 MANY, CROWD = 24, 1000
+#: Beyond that, strings are first compared by so many neighbouring starts at once.
+STEP = 21
 BASE = 0x9E3779B97F4A7C15
 BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64))
 
@@ -144,19 +146,25 @@ def matches(before: list[bytes], after: list[bytes]) -> list[list[tuple[int, int
     return found
 
 
-def window_names(anchor: np.ndarray, before: list[bytes], after: list[bytes]) -> np.ndarray:
-    """Hashes of the strings of ``LENGTH`` bytes around each anchor, in one column for each distance that a string begins
-    ahead of its anchor; 0 where it would leave the text."""
+def string_names(anchor: np.ndarray, before: list[bytes], after: list[bytes], ahead: np.ndarray,
+                 behind: np.ndarray) -> np.ndarray:
+    """Hashes of the strings from ``ahead`` bytes in front of each anchor to ``behind`` bytes after it, in one column for
+    each pair of these; 0 where a string would leave the text."""
     def sums(sides: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         data = np.frombuffer(b"".join([side.ljust(SIDE, b"\0") for side in sides]), dtype=np.uint8).reshape(-1, SIDE)
         total = np.zeros((len(sides), SIDE + 1), dtype=np.uint64)
         np.cumsum(BYTE_VALUES[data] * powers(BASE, SIDE), axis=1, out=total[:, 1:])
         return total, np.array([len(side) for side in sides])[:, None]
 
-    (left, ahead), (right, behind) = sums(before), sums(after)
+    (left, most_ahead), (right, most_behind) = sums(before), sums(after)
+    names = mixed(mixed(left[:, ahead]) + right[:, behind] + anchor.view(np.uint64)[:, None])
+    return np.where((most_ahead >= ahead) & (most_behind >= behind), names, np.uint64(0)).view(np.int64)
+
+
+def window_names(anchor: np.ndarray, before: list[bytes], after: list[bytes]) -> np.ndarray:
+    """``string_names`` of the strings of ``LENGTH`` bytes, by how far each begins ahead of its anchor."""
     distance = np.arange(SIDE + 1)
-    names = mixed(mixed(left) + right[:, ::-1] + anchor.view(np.uint64)[:, None])
-    return np.where((ahead >= distance) & (behind >= SIDE - distance), names, np.uint64(0)).view(np.int64)
+    return string_names(anchor, before, after, distance, SIDE - distance)
 
 
 def many_matches(anchor: np.ndarray, before: list[bytes], after: list[bytes]) -> list[list[tuple[int, int]]]:
@@ -244,25 +252,61 @@ def _matched(table: pa.Table) -> pa.Table:
                      for i, name in enumerate(("anchor", "around", "low", "high"))})
 
 
+def _ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each ``STEP`` distances that strings of ``LENGTH`` bytes begin ahead of an anchor: ``inner`` names what all
+    these strings share, ``outer`` the stretch that they cover together."""
+    first = np.arange(0, SIDE + 1, STEP)
+    last = np.minimum(first + STEP - 1, SIDE)
+    for batch in batches:
+        for low in range(0, len(batch), 5000):
+            part = batch.slice(low, 5000)
+            sides = (part.column("anchor").to_numpy(), part.column("before").to_pylist(), part.column("after").to_pylist())
+            inner, outer = string_names(*sides, first, SIDE - last), string_names(*sides, last, SIDE - first)
+            around = part.column("around").to_numpy()
+            alone = mixed(around.view(np.uint64)[:, None] + first.astype(np.uint64)).view(np.int64)
+            row, column = np.nonzero(inner)
+            yield pa.record_batch([pa.array(around[row]), pa.array(first[column]), pa.array(inner[row, column]),
+                                   pa.array(np.where(outer, outer, alone)[row, column])],
+                                  names=["around", "first", "inner", "outer"])
+
+
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for every string of ``LENGTH`` bytes around each anchor."""
+    """A row for every string of ``LENGTH`` bytes around each anchor that begins in one of the ranges ``firsts``."""
     for batch in batches:
         for low in range(0, len(batch), 500):
             part = batch.slice(low, 500)
             names = window_names(part.column("anchor").to_numpy(), part.column("before").to_pylist(),
                                  part.column("after").to_pylist())
-            row, distance = np.nonzero(names)
-            yield pa.record_batch([part.column("anchor").take(row), part.column("around").take(row),
-                                   pa.array(distance), pa.array(names[row, distance])],
-                                  names=["anchor", "around", "distance", "name"])
+            asked = np.zeros(names.shape, dtype=bool)
+            for i, firsts in enumerate(part.column("firsts").to_pylist()):
+                for first in firsts:
+                    asked[i, first:first + STEP] = True
+            row, distance = np.nonzero(asked & (names != 0))
+            yield pa.record_batch([part.column("around").take(pa.array(row)), pa.array(distance),
+                                   pa.array(names[row, distance])], names=["around", "distance", "name"])
 
 
 def _crowded_spans(around: DataFrame) -> DataFrame:
-    """As ``_matched`` for anchors with more surroundings than one task should hold: strings are counted in a shuffle."""
-    windows = stored(around.mapInArrow(_windows, "anchor long, around long, distance long, name long"), "windows")
-    again = windows.groupBy("distance", "name").count().where("count > 1").drop("count")
-    return windows.join(again, ["distance", "name"]).groupBy("anchor", "around").agg(
-        (-F.max("distance")).alias("low"), (LENGTH - F.min("distance")).alias("high"))
+    """As ``_matched`` for anchors with more surroundings than one task should hold: strings are counted in shuffles.
+
+    Where the whole stretch of a range occurs again, so do all its strings.  Only where no more than its inside does are
+    the single strings looked at, once for each different stretch.
+    """
+    ranges = stored(around.mapInArrow(_ranges, "around long, first long, inner long, outer long"), "ranges")
+    stretches = stored(ranges.groupBy("outer").agg(
+        F.count("*").alias("n"), *(F.min(name).alias(name) for name in ("inner", "first", "around"))), "stretches")
+    whole = ranges.select("around", "first", "outer").join(stretches.where("n > 1").select("outer"), "outer").select(
+        "around", "first", F.least(F.col("first") + STEP - 1, F.lit(SIDE)).alias("last"))
+    open_ranges = stretches.groupBy("inner").count().where("count > 1").select("inner")
+    asked = (stretches.join(open_ranges, "inner").groupBy("around")
+             .agg(F.collect_list("first").alias("firsts")))
+    windows = stored(around.join(asked, "around").select("anchor", "around", "before", "after", "firsts").mapInArrow(
+        _windows, "around long, distance long, name long"), "windows")
+    again = windows.groupBy("name").count().where("count > 1").select("name")
+    single = windows.join(again, "name").select("around", F.col("distance").alias("first"), F.col("distance").alias("last"))
+    spans = whole.unionByName(single).groupBy("around").agg(
+        (-F.max("last")).alias("low"), (LENGTH - F.min("first")).alias("high"))
+    return around.select("anchor", "around").join(spans, "around").select("anchor", "around", "low", "high")
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
