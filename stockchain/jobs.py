@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stockchain.config import COMPAT, CORRECTED, ModelConfig
 from stockchain.functions import calendar as calendar_functions
-from stockchain.operators import backtest, cdc, planning, published
+from stockchain.operators import audit, backtest, cdc, planning, published
 from stockchain.operators import coverage as cov
 from stockchain.operators import history as hist
 from stockchain.operators import markov, series, states
@@ -338,6 +338,14 @@ def movement_history_merge(spark: SparkSession, tables_dir: str, prefix: str = c
     return ingest.read_history(spark, f"{run}/history").select(*ingest.HISTORY_COLUMNS)
 
 
+def history_audit(spark: SparkSession, tables_dir: str, prefix: str = cdc.DEFAULT_PREFIX) -> DataFrame:
+    """Movements on which the merged history disagrees with the source database,
+    since it takes in inserts only: missing, surplus or changed."""
+    run = _merged_history_dir(spark, tables_dir, prefix)
+    source = audit.source_movements(src.movements(spark, tables_dir), cdc.movement_changes(src.envelopes(spark, tables_dir)))
+    return audit.history_audit(ingest.read_history(spark, f"{run}/history"), source)
+
+
 def cdc_to_report(spark: SparkSession, tables_dir: str, prefix: str = cdc.DEFAULT_PREFIX, **options) -> DataFrame:
     """The compatible coverage report computed from the merged history."""
     config = _config(options)

@@ -78,6 +78,12 @@ def _as_number(member: Column) -> Column:
             .when((kind == "STRING") & text.rlike(_DECIMAL_TEXT), text.cast("double")))
 
 
+def _integral_id(member: Column) -> Column:
+    """A member variant that is an integral number as a long; else null."""
+    number, exact = F.try_variant_get(member, "$", "bigint"), F.try_variant_get(member, "$", "decimal(38,9)")
+    return F.when(_kind(member).rlike(_NUMBER_PATTERN) & (number.cast("decimal(38,9)") == exact), number)
+
+
 def _as_json(member: Column) -> Column:
     """A member variant as JSON text; null when absent or JSON null."""
     return F.when(member.isNotNull() & ~F.is_variant_null(member), F.to_json(member))
@@ -224,21 +230,15 @@ _PAYLOAD_MEMBERS = ["id", "item_cd", "item_desc", "insert_datetime", "quantity"]
 
 def _decoded_movement() -> dict[str, Column]:
     """Typed movement fields from the ``_m_*`` member columns of a payload."""
-    id_member = F.col("_m_id")
-    id_long = F.try_variant_get(id_member, "$", "bigint")
-    id_exact = F.try_variant_get(id_member, "$", "decimal(38,9)")
-    id_ok = (F.coalesce(_kind(id_member).rlike(_NUMBER_PATTERN), F.lit(False))
-             & id_long.isNotNull() & (id_long.cast("decimal(38,9)") == id_exact))
     quantity = _as_number(F.col("_m_quantity"))
     desc_member = F.col("_m_item_desc")
     item_desc = F.coalesce(_as_string(desc_member), _as_json(desc_member))
-    return {"_id_ok": F.coalesce(id_ok, F.lit(False)), "id": id_long,
-            "item_cd": _as_string(F.col("_m_item_cd")), "item_desc": item_desc,
+    return {"id": _integral_id(F.col("_m_id")), "item_cd": _as_string(F.col("_m_item_cd")), "item_desc": item_desc,
             "insert_datetime": _as_string(F.col("_m_insert_datetime")), "quantity": quantity}
 
 
 def _movement_reason() -> Column:
-    return (F.when(~F.col("_id_ok"), F.lit(BAD_ID))
+    return (F.when(F.col("id").isNull(), F.lit(BAD_ID))
             .when(F.coalesce(F.length("item_cd"), F.lit(0)) == 0, F.lit(BAD_ITEM))
             .when(F.col("quantity").isNull(), F.lit(BAD_QUANTITY))
             .when(F.col("month").isNull(), F.lit(BAD_DATETIME)))
@@ -258,7 +258,7 @@ def decode_movements(routed: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFra
     with_month = typed.withColumn("month", movement_month(F.col("insert_datetime")))
     return (with_month.withColumn("reason", _movement_reason())
             .withColumn("insert_month", month_text(F.col("month")))
-            .drop("_payload", "_id_ok", *[f"_m_{n}" for n in _PAYLOAD_MEMBERS]))
+            .drop("_payload", *[f"_m_{n}" for n in _PAYLOAD_MEMBERS]))
 
 
 MOVEMENT_COLUMNS = ["kafka_partition", "kafka_offset", "kafka_ts", "id", "item_cd", "item_desc",
@@ -279,6 +279,28 @@ def movement_decode(routed: DataFrame, prefix: str = DEFAULT_PREFIX) -> tuple[Da
     return valid, rejects
 
 
+def movement_changes(envelopes: DataFrame) -> DataFrame:
+    """What the messages of the movement table change, with their position:
+    ``kafka_partition, kafka_offset, kafka_ts, id, item_cd, month, quantity, deleted``.
+
+    Unlike the history, this counts updates, deletes and bootstrap loads too.
+    A delete needs an integral ``id``, the others a valid movement.  An update
+    that gives a movement another id also deletes the old one.
+    """
+    rows = cdc_decode(envelopes, ["data", "old"]).where(
+        (F.col("source_table") == MOVEMENT_TABLE) & F.col("op_type").isin(INSERT, "update", "delete", "bootstrap-insert"))
+    decoded = evaluate_once(decode_movements(rows.withColumns({"topic": F.lit(MOVEMENT_TABLE), "value": F.col("data")}), ""),
+                            F.try_parse_json("old"), "_old")
+    before, deleted = _integral_id(_member(F.col("_old"), "id")), F.col("op_type") == "delete"
+    values = {"item_cd": "string", "month": "date", "quantity": "double"}
+    changes = F.array(
+        F.struct("id", *[F.when(~deleted, F.col(name)).alias(name) for name in values], deleted.alias("deleted")),
+        F.struct(F.when((F.col("op_type") == "update") & (before != F.col("id")), before).alias("id"),
+                 *[F.lit(None).cast(kind).alias(name) for name, kind in values.items()], F.lit(True).alias("deleted")))
+    return (decoded.where(F.col("id").isNotNull() & (deleted | F.col("reason").isNull()))
+            .select(*KEY_COLUMNS, F.inline(changes)).where(F.col("id").isNotNull()))
+
+
 def stock_changes(envelopes: DataFrame, kinds: Sequence[str] = ("insert", "update", "delete", "bootstrap-insert")
                   ) -> DataFrame:
     """What the messages of the stock table change, with their position:
