@@ -78,12 +78,15 @@ def transition_matrix(pair_counts: DataFrame, row_counts: DataFrame) -> DataFram
 
     An item's row counts (one per label) are gathered into a small map and
     joined to the cells on the item alone, so the quadratic cell table keeps
-    its partitioning by item and is not shuffled again.
+    its partitioning by item and is not shuffled again.  The maps are always
+    the side held in memory, a part of the items at a time: stored cells
+    repeat their labels and take so few bytes that they would pass for a
+    table small enough to broadcast.
     """
     totals = (row_counts.groupBy("item_cd")
               .agg(F.map_from_entries(F.collect_list(F.struct("status", "count"))).alias("totals")))
     total = F.col("totals")[F.col("status_head")]
-    return (pair_counts.join(totals, "item_cd")
+    return (pair_counts.join(totals.hint("shuffle_hash"), "item_cd")
             .where(total.isNotNull())
             .select("item_cd", F.col("status_head").alias("xAxis"), F.col("status_tail").alias("yAxis"),
                     (rounded_ratio_milli(F.col("count"), total) / 1000.0).alias("probability")))
