@@ -45,7 +45,7 @@ def state_counts(origins: DataFrame, space: DataFrame, grid: DataFrame) -> DataF
     schemes; one text present in both forms one row.
     """
     observed = origins.select("item_cd", "status", F.lit(1).alias("seen"), F.lit(0).cast("long").alias("prior"))
-    priors = (space.join(grid.select("item_cd", "top_state"), "item_cd")
+    priors = (space.join(grid.select("item_cd", "top_state").hint("shuffle_hash"), "item_cd")
               .select("item_cd", F.col("list_label").alias("status"), F.lit(0).alias("seen"),
                       F.col("top_state").alias("prior")))
     return (observed.unionByName(priors).groupBy("item_cd", "status")

@@ -54,9 +54,10 @@ def demand_states(classified: DataFrame, descriptions: DataFrame) -> DataFrame:
     ``item_cd, item_desc, insert_month, quantity, state_index, status, upper``.
 
     ``descriptions`` gives the item's reported description (the
-    ``item_desc`` of ``item_summary``), the same on all its rows.
+    ``item_desc`` of ``item_summary``), the same on all its rows.  Both sides
+    lie partitioned by item, so neither is gathered for a broadcast.
     """
-    return (classified.join(descriptions, "item_cd", "left")
+    return (classified.join(descriptions.hint("shuffle_hash"), "item_cd", "left")
             .select("item_cd", "item_desc", month_text(F.col("month")).alias("insert_month"),
                     "quantity", "state_index", "status", "upper"))
 

@@ -40,3 +40,10 @@ def test_stored_cells_are_not_broadcast(spark, folder):
                                       model_tables.read_state_counts(spark, folder))
     assert "Broadcast" not in _plan(matrix)
     assert matrix.count() == model_tables.read_transition_counts(spark, folder).count() > 1000
+
+
+def test_tables_of_one_row_per_item_are_not_broadcast(spark, folder, movements):
+    frames = model_frames(movements, ModelConfig())
+    assert "Broadcast" not in _plan(states.demand_states(frames.classified, frames.descriptions))
+    stored = model_tables.read_demand_states(spark, folder)
+    assert "Broadcast" not in _plan(model_tables.state_counts_from_states(stored))
