@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockchain.functions.labels import list_label, observation_label
+from stockchain.functions.labels import labels_agree, list_label, observation_label
 from stockchain.functions.percent import rounded_ratio_milli
-from stockchain.operators.states import state_pair_grid
 
 
 def state_transitions(classified: DataFrame) -> DataFrame:
@@ -59,14 +58,33 @@ def transition_counts(transitions: DataFrame, grid: DataFrame) -> DataFrame:
     All pairs of list labels get one; observed pairs add their count under
     their observation labels.  The pair grid is quadratic in the number of
     states.
+
+    An item has at most one transition per series month, so its observed
+    pairs fit in a small map beside its number of states.  The cells are
+    exploded from that row and look up their count: the quadratic grid is
+    never aggregated, sorted or shuffled.  An observed pair whose labels are
+    not both list labels is no cell; it follows the cells of its first state.
     """
-    observed = transitions.select("item_cd", F.col("from_status").alias("status_head"),
-                                  F.col("to_status").alias("status_tail"), F.lit(1).alias("weight"))
-    cells = (state_pair_grid(grid)
-             .select("item_cd", list_label(F.col("from_index")).alias("status_head"),
-                     list_label(F.col("to_index")).alias("status_tail"), F.lit(1).alias("weight")))
-    return (observed.unionByName(cells).groupBy("item_cd", "status_head", "status_tail")
-            .agg(F.sum("weight").cast("long").alias("count")))
+    by_head = (transitions.groupBy("item_cd", "from_index", "to_index").agg(F.count("*").alias("n"))
+               .groupBy("item_cd", "from_index")
+               .agg(F.map_from_entries(F.collect_list(F.struct("to_index", "n"))).alias("seen"))
+               .select("item_cd", F.struct("from_index", "seen").alias("head")))
+    per_item = (grid.select("item_cd", "top_state").unionByName(by_head, allowMissingColumns=True)
+                .groupBy("item_cd").agg(F.max("top_state").alias("top_state"),
+                                        F.map_from_entries(F.collect_list("head")).alias("heads")))
+    all_states = F.sequence(F.lit(0).cast("long"), F.col("top_state"))
+    heads = (per_item.select("item_cd", "top_state", "heads", F.explode(all_states).alias("from_index"))
+             .select("item_cd", "top_state", "from_index", F.col("heads")[F.col("from_index")].alias("seen")))
+    apart = F.filter(F.map_keys("seen"), lambda to_index: ~(labels_agree(F.col("from_index")) & labels_agree(to_index)))
+    tails = F.concat(all_states, F.coalesce(apart, F.array().cast("array<bigint>")))
+    pairs = heads.select("item_cd", "top_state", "from_index", "seen", F.posexplode(tails).alias("place", "to_index"))
+    head, tail = F.col("from_index"), F.col("to_index")
+    cell = F.col("place") <= F.col("top_state")
+    seen = F.when(~cell | (labels_agree(head) & labels_agree(tail)), F.col("seen")[tail])
+    return pairs.select("item_cd",
+                        F.when(cell, list_label(head)).otherwise(observation_label(head)).alias("status_head"),
+                        F.when(cell, list_label(tail)).otherwise(observation_label(tail)).alias("status_tail"),
+                        (F.coalesce(seen, F.lit(0)) + cell.cast("long")).alias("count"))
 
 
 def transition_matrix(pair_counts: DataFrame, row_counts: DataFrame) -> DataFrame:

@@ -47,3 +47,21 @@ def test_tables_of_one_row_per_item_are_not_broadcast(spark, folder, movements):
     assert "Broadcast" not in _plan(states.demand_states(frames.classified, frames.descriptions))
     stored = model_tables.read_demand_states(spark, folder)
     assert "Broadcast" not in _plan(model_tables.state_counts_from_states(stored))
+
+
+def test_cells_are_counted_without_holding_them(spark, folder):
+    counts = model_tables.transition_counts_from_states(model_tables.read_demand_states(spark, folder))
+    steps = _above_cells(counts)
+    assert not any(step in steps for step in ("Aggregate", "Sort", "Exchange"))
+
+
+def test_counts_by_label_text(spark):
+    # Made up: states 0..27, where state 26 is observed as ZA and listed as AA.
+    transitions = spark.createDataFrame([("a", 0, 1), ("a", 0, 1), ("a", 1, 26), ("a", 26, 25)],
+                                        "item_cd string, from_index long, to_index long")
+    grid = spark.createDataFrame([("a", 27)], "item_cd string, top_state long")
+    rows = markov.transition_counts(transitions, grid).collect()
+    counts = {(r.status_head, r.status_tail): r["count"] for r in rows}
+    assert len(rows) == len(counts) == 28 * 28 + 2
+    assert {pair: n for pair, n in counts.items() if n != 1} == {("A", "B"): 3}
+    assert counts["B", "ZA"] == counts["ZA", "Z"] == counts["B", "AA"] == 1
