@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockchain.functions.labels import labels_agree, list_label, observation_label
+from stockchain.functions.once import evaluate_once
 from stockchain.functions.percent import rounded_ratio_milli
 
 
@@ -103,11 +104,11 @@ def transition_matrix(pair_counts: DataFrame, row_counts: DataFrame) -> DataFram
     """
     totals = (row_counts.groupBy("item_cd")
               .agg(F.map_from_entries(F.collect_list(F.struct("status", "count"))).alias("totals")))
-    total = F.col("totals")[F.col("status_head")]
-    return (pair_counts.join(totals.hint("shuffle_hash"), "item_cd")
-            .where(total.isNotNull())
+    joined = pair_counts.join(totals.hint("shuffle_hash"), "item_cd")
+    return (evaluate_once(joined, F.col("totals")[F.col("status_head")], "total")
+            .where(F.col("total").isNotNull())
             .select("item_cd", F.col("status_head").alias("xAxis"), F.col("status_tail").alias("yAxis"),
-                    (rounded_ratio_milli(F.col("count"), total) / 1000.0).alias("probability")))
+                    (rounded_ratio_milli(F.col("count"), F.col("total")) / 1000.0).alias("probability")))
 
 
 def transition_matrix_corrected(transitions: DataFrame, grid: DataFrame) -> DataFrame:

@@ -65,3 +65,14 @@ def test_counts_by_label_text(spark):
     assert len(rows) == len(counts) == 28 * 28 + 2
     assert {pair: n for pair, n in counts.items() if n != 1} == {("A", "B"): 3}
     assert counts["B", "ZA"] == counts["ZA", "Z"] == counts["B", "AA"] == 1
+
+
+def test_matrix_streams_over_its_cells(movements):
+    frames = model_frames(movements, ModelConfig())
+    grid = states.state_grid(frames.series.groupBy("item_cd").agg({"quantity": "max"})
+                             .withColumnRenamed("max(quantity)", "peak"))
+    pairs = markov.transition_counts(markov.state_transitions(frames.classified), grid)
+    rows = markov.state_counts(markov.origin_states(frames.classified), states.state_space(grid), grid)
+    steps = _above_cells(markov.transition_matrix(pairs, rows))
+    assert "ShuffledHashJoin" in steps
+    assert not any(step in steps for step in ("Aggregate", "Sort", "Exchange"))
