@@ -33,7 +33,7 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     new content is put in force at once.
     """
     if partition_by:
-        write_version(df, path, partition_by, cluster_by)
+        write_version(df.repartitionByRange(*partition_by, *cluster_by), path, partition_by)
     else:
         df.write.mode("overwrite").parquet(path)
 
@@ -70,8 +70,9 @@ def upsert_partitioned(spark: SparkSession, path: str, new_rows: DataFrame, key:
     """Insert or replace rows of the partitioned table at ``path`` by ``key``.
 
     Per key the row with the greatest rank wins among the stored row and the
-    new rows (``new_rank`` and ``old_rank`` are struct expressions evaluated
-    on the new and the stored rows).  A key may move to another partition:
+    new rows, a new one over a stored one of the same rank (``new_rank`` and
+    ``old_rank`` are struct expressions evaluated on the new and the stored
+    rows).  A key may move to another partition:
     its old partition is rewritten without it.  Only touched partitions (one
     folder per value combination of ``partition_by``) are read and written
     again, as a new version that takes their place at once.  Applying the same
@@ -106,6 +107,26 @@ def in_partitions(stored: DataFrame, partition_by: Sequence[str], partitions: Se
     return stored
 
 
+def _settled(old_rows: DataFrame, incoming: DataFrame, held: DataFrame, key: Sequence[str],
+             place: Sequence[str]) -> DataFrame:
+    """The rows that win their key, range-partitioned by ``place`` (partition
+    columns, then key).
+
+    ``held`` has the place of each stored row whose key came in again, and
+    whether that row ``stays``.  A replaced row is taken out by a mark sent to
+    its place, so whole rows are shuffled once: to where they are written.
+    """
+    def ranked(rows: DataFrame, rank: int, gone: bool = False) -> DataFrame:
+        return rows.select("*", F.lit(rank).alias(RANK), F.lit(gone).alias("_gone"))
+
+    marks = ranked(held.where(~F.col("stays")).select(*place), 1, gone=True)
+    winners = incoming.join(held.where("stays").select(*key), list(key), "left_anti")
+    candidates = (ranked(old_rows, 0).unionByName(marks, allowMissingColumns=True)
+                  .unionByName(ranked(winners.select(*incoming.columns), 2)))
+    return (keep_highest_rank(candidates.repartitionByRange(*place), place)
+            .where(~F.col("_gone")).select(*incoming.columns))
+
+
 def _merge_into(spark: SparkSession, path: str, incoming: DataFrame, columns: list[str], key: Sequence[str],
                 partition_by: list[str], old_rank: Column, new_rank: Column, keyed_by: Sequence[str]) -> None:
     schema = incoming.select(*columns).schema
@@ -115,11 +136,16 @@ def _merge_into(spark: SparkSession, path: str, incoming: DataFrame, columns: li
     # id buckets, run dates), not by the data volume, so gathering them on
     # the driver is cheap.
     written = [tuple(r) for r in incoming.select(*partition_by).distinct().collect()]
-    moved_from = (in_partitions(stored, partition_by, written, keyed_by)
-                  .join(incoming.select(*key), list(key), "left_semi").select(*partition_by).distinct())
-    touched = {partition_name(spark, partition_by, values)
-               for values in {*written, *(tuple(r) for r in moved_from.collect())}}
-    old_rows = read_folders(spark, path, schema, [f for f in live if partition_of(f) in touched])
-    candidates = (old_rows.withColumn(RANK, old_rank)
-                  .unionByName(incoming.withColumn(RANK, new_rank).select(*columns, RANK)))
-    write_version(keep_highest_rank(candidates, key).select(*columns), path, partition_by, key, touched)
+    place = list(dict.fromkeys([*partition_by, *key]))
+    held = (in_partitions(stored.withColumn("_held", old_rank), partition_by, written, keyed_by)
+            .select(*place, "_held")
+            .join(incoming.withColumn("_came", new_rank).select(*key, "_came"), list(key))
+            .select(*place, (F.col("_held") > F.col("_came")).alias("stays"))).persist()
+    try:
+        touched = {partition_name(spark, partition_by, values)
+                   for values in {*written, *(tuple(r) for r in held.select(*partition_by).distinct().collect())}}
+        old_rows = read_folders(spark, path, schema, [f for f in live if partition_of(f) in touched])
+        merged = _settled(old_rows, incoming.select(*columns), held, key, place)
+        write_version(merged, path, partition_by, touched)
+    finally:
+        held.unpersist()

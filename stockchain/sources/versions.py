@@ -82,10 +82,13 @@ def partition_of(folder: str) -> str:
     return folder.partition("/")[2]
 
 
-def write_version(rows: DataFrame, path: str, partition_by: Sequence[str], cluster_by: Sequence[str],
+def write_version(rows: DataFrame, path: str, partition_by: Sequence[str],
                   replaced: Iterable[str] | None = None) -> None:
     """Write ``rows`` as a new version and put it in force.
 
+    Each task writes a file for every table partition it holds rows of, so
+    ``rows`` should come range-partitioned on ``partition_by``.
+
     ``replaced`` names the partitions that the rows stand for: all others stay
     as they are, and one without rows goes.  By default the whole table is
     replaced.
@@ -96,8 +99,7 @@ def write_version(rows: DataFrame, path: str, partition_by: Sequence[str], clust
         gone = set(replaced)
         kept = [f for f in live_folders(spark, path) if partition_of(f) not in gone]
     version = f"version={uuid.uuid4().hex}"
-    (rows.repartitionByRange(*partition_by, *cluster_by)
-     .write.partitionBy(*partition_by).parquet(f"{path}/{version}"))
+    rows.write.partitionBy(*partition_by).parquet(f"{path}/{version}")
     written = list_partition_folders(spark, f"{path}/{version}", partition_by)
     _put_in_force(spark, path, kept + [f"{version}/{f}" for f in written])
 

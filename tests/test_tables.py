@@ -11,7 +11,7 @@ from stockchain.plans import model_tables, publish
 from stockchain.schemas import BACKUP_COLUMNS
 from stockchain.sources import parquet as src
 from stockchain.sources import versions
-from stockchain.sources.tables import read_stored, replace_table, upsert_partitioned
+from stockchain.sources.tables import _settled, read_stored, replace_table, upsert_partitioned
 from stockchain.sources.workdir import new_run_dir
 
 
@@ -100,3 +100,26 @@ def test_readers_see_all_of_an_upsert_or_nothing(spark, monkeypatch):
     assert _rows(read_stored(spark, path, schema)) == sorted([*after[:2], (3, "a", 30), after[3]], key=repr)
     upsert([])
     assert read_stored(spark, path, schema).count() == 4
+
+
+def test_merge_shuffles_stored_rows_once(spark):
+    # Made-up rows: key 1 comes in again from part a to b, key 2 is older than the stored row.
+    old = spark.createDataFrame([(1, "a", "old"), (2, "a", "old"), (3, "a", "old")], "id long, part string, text string")
+    new = spark.createDataFrame([(1, "b", "new"), (2, "b", "new"), (4, "b", "new")], old.schema)
+    held = spark.createDataFrame([("a", 1, False), ("a", 2, True)], "part string, id long, stays boolean")
+    merged = _settled(old, new, held, ["id"], ["part", "id"])
+    assert _rows(merged) == [(1, "b", "new"), (2, "a", "old"), (3, "a", "old"), (4, "b", "new")]
+    lines = merged._jdf.queryExecution().executedPlan().toString().split("\n")
+    above_union = lines[:next(i for i, line in enumerate(lines) if "Union" in line)]
+    assert [("rangepartitioning" in line) for line in above_union if "Exchange" in line] == [True]
+
+
+def test_upsert_by_rank_over_partitions(spark):
+    # Made-up rows: (id, part, v).
+    path, schema = f"{new_run_dir(spark, 'upsert-rank')}/table", "id long, part string, v long"
+    rank = F.struct("v")
+    for batch in ([(1, "a", 5), (2, "a", 5), (3, "c", 5)], [(1, "b", 6), (2, "b", 4), (4, "b", 1)]):
+        for _ in range(2):
+            upsert_partitioned(spark, path, spark.createDataFrame(batch, schema), ["id"], ["part"], rank, rank)
+    stored = read_stored(spark, path, spark.createDataFrame([], schema).schema)
+    assert _rows(stored) == [(1, "b", 6), (2, "a", 5), (3, "c", 5), (4, "b", 1)]
