@@ -185,6 +185,9 @@ def merge_message_batch(spark: SparkSession, envelopes: DataFrame, history_path:
     ``rejects_path``.  Each message is read and parsed once.  ``buckets``
     is the number of id buckets per month of a history that does not exist yet."""
     routed, decoded = route_and_decode(envelopes, prefix)
+    # Only rejected messages are kept with their text.
+    decoded = (decoded.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+               .drop("msg_key", "topic", "insert_month"))
     # In this order, so that decoding reads the kept routing decisions.
     routed.persist()
     decoded.persist()
