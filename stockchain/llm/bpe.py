@@ -11,8 +11,9 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from heapq import heappop, heappush
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +29,12 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 LOOSE_BLANK = re.compile(r"\s (?!\S)")
 #: Ids of so many stretches are kept for when they come again; none of them is longer than ``LONG_PIECE`` characters.
-KEPT_STRETCHES = 200_000
+KEPT_STRETCHES = 400_000
 LONG_PIECE = 64
 #: Texts are encoded in parts of about so many bytes; a longer text is one of its own.
 PART_BYTES = 4_000_000
+#: Pieces that merge together share buckets of ``2^RANGE_BITS`` ranks.
+RANGE_BITS = 11
 NONE = 1 << 40
 
 
@@ -115,8 +118,27 @@ class PairRanks:
         return np.where((self.keys[at] == keys) & (left >= 0) & (right >= 0), self.values[at], NONE)
 
 
+class Runs(NamedTuple):
+    """Runs of token ids, one behind another, and the length of each."""
+
+    ids: np.ndarray
+    counts: np.ndarray
+
+    def take(self, order: np.ndarray) -> Runs:
+        """The runs with these numbers, in this order."""
+        counts = self.counts[order]
+        shift = (np.cumsum(self.counts) - self.counts)[order] - (np.cumsum(counts) - counts)
+        return Runs(self.ids[np.arange(counts.sum()) + np.repeat(shift, counts)], counts)
+
+    def joined(self, *others: Runs) -> Runs:
+        return Runs(*(np.concatenate(columns) for columns in zip(self, *others)))
+
+
+NO_RUNS = Runs(np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.int64))
+
+
 class BytePairEncoder:
-    """Token ids of whole texts, as little-endian 32-bit integers.
+    """Token ids of whole texts.
 
     Ids of short stretches are kept for when they come again.  Beyond ``KEPT_STRETCHES`` only those stay that did come
     again, which bounds a worker's memory.
@@ -124,15 +146,19 @@ class BytePairEncoder:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
+        self.tokens, self.numbers = pa.array(ranks, pa.binary()), np.array(list(ranks.values()), dtype=np.int32)
         self.queue = RankQueue(max(ranks.values()) + 1)
+        self.ranges = RankQueue((max(ranks.values()) >> RANGE_BITS) + 1)
         self.pairs = PairRanks(ranks)
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.pieces: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        self.words, self.runs, self.again = pa.array([], pa.string()), NO_RUNS, np.zeros(0, dtype=bool)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts, one behind another, and the number of ids of each text; a null text has none.
+    def encode(self, texts: pa.Array) -> Runs:
+        """Ids of all texts; a null text has none.
 
         A blank always begins a new piece unless white space stands on both its sides (or the text ends after it).
         So a text without such a blank is cut at its blanks first, and the split pattern only sees new words.
@@ -146,60 +172,66 @@ class BytePairEncoder:
         firsts = np.cumsum(lengths) - lengths
         follows = np.ones(len(stretches), dtype=bool)
         follows[firsts] = False
-        named = stretches.filter(pa.array(follows)).dictionary_encode()
-        found = named.dictionary.to_pylist()
         heads = [self.split(whole.get(i, first)) for i, first in enumerate(stretches.take(pa.array(firsts)).to_pylist())]
+        named = stretches.filter(pa.array(follows)).dictionary_encode()
 
-        new = [word for word in found if word not in self.words]
+        place = pc.fill_null(pc.index_in(named.dictionary, value_set=self.words), -1).to_numpy().astype(np.int64)
+        self.again[place[place >= 0]] = True
+        new = named.dictionary.filter(pa.array(place < 0))
+        place[place < 0] = np.arange(len(self.words), len(self.words) + len(new))
         # A word of plain letters is one piece under the split pattern.
-        split = [(" " + word,) if word.isascii() and word.isalpha() else self.split(" " + word) for word in new]
-        self.learn(list({piece for pieces in (*split, *heads) for piece in pieces}))
-        pieces, words = self.pieces, self.words
-        for word, parts in zip(new, split):
-            words[word] = pieces[parts[0]] if len(parts) == 1 else b"".join([pieces[p] for p in parts])
-
-        packed = [words[word] for word in found] + [b"".join([pieces[p] for p in head]) for head in heads]
-        pieces.clear()
-        if len(words) > KEPT_STRETCHES:
-            fresh = set(new)
-            self.words = {word: words[word] for word in found if word not in fresh}
-        else:
-            for word in new:
-                if len(word) > LONG_PIECE:
-                    del words[word]
-        sizes = np.array([len(ids) // 4 for ids in packed], dtype=np.int64)
+        split = [(" " + word,) if word.isalpha() else self.split(" " + word) for word in new.to_pylist()]
+        learned = self.learn(split + heads)
+        runs = self.runs.joined(learned)
         order = np.empty(len(stretches), dtype=np.int64)
-        order[follows], order[firsts] = named.indices.to_numpy(), np.arange(len(found), len(packed))
-        counts = sizes[order]
-        shift = (np.cumsum(sizes) - sizes)[order] - (np.cumsum(counts) - counts)
-        ids = np.frombuffer(b"".join(packed), dtype="<i4")[np.arange(counts.sum()) + np.repeat(shift, counts)]
-        return ids, np.add.reduceat(counts, firsts)
-
-    def learn(self, pieces: list[str]) -> None:
-        """Merge new pieces: long ones each on its own, the others all in one queue."""
-        short = []
-        for piece in pieces:
-            data = piece.encode()
-            whole = self.ranks.get(data)
-            if whole is not None:
-                self.pieces[piece] = whole.to_bytes(4, "little")
-            elif len(data) > LONG_PIECE:
-                self.pieces[piece] = np.array(self.merge(data), dtype="<u4").tobytes()
-            else:
-                short.append((piece, data))
-        if short:
-            for (piece, _), ids in zip(short, self.merge_together([data for _, data in short])):
-                self.pieces[piece] = ids
-
-    def merge_together(self, pieces: list[bytes]) -> list[bytes]:
-        """Packed token ids of many pieces.
-
-        The pieces lie one behind another and share the queue.  A bucket then holds positions of many pieces, of which
-        the leftmost of each merges; the others wait, since the merge may have made a lower rank beside them.
+        order[follows] = place[named.indices.to_numpy()]
+        order[firsts] = np.arange(len(runs.counts) - len(heads), len(runs.counts))
+        found = runs.take(order)
+        self.keep(new, learned)
+        return Runs(found.ids, np.add.reduceat(found.counts, firsts))
+
+    def keep(self, new: pa.Array, learned: Runs) -> None:
+        """Remember the new words, of which ``learned`` begins with the ids."""
+        short = pc.less_equal(pc.binary_length(new), LONG_PIECE)
+        learned = learned.take(np.flatnonzero(short.to_numpy(zero_copy_only=False)))
+        self.words, self.runs = pa.concat_arrays([self.words, new.filter(short)]), self.runs.joined(learned)
+        self.again = np.append(self.again, np.zeros(len(learned.counts), dtype=bool))
+        if len(self.words) > KEPT_STRETCHES:
+            self.words, self.runs = self.words.filter(pa.array(self.again)), self.runs.take(np.flatnonzero(self.again))
+            self.again = np.zeros(len(self.words), dtype=bool)
+            if len(self.words) > KEPT_STRETCHES // 2:
+                self.forget()
+
+    def learn(self, stretches: list[Sequence[str]]) -> Runs:
+        """Ids of stretches that are cut into pieces: long pieces merge each on its own, the others all in one queue."""
+        named = pa.array([piece for pieces in stretches for piece in pieces], pa.string()).dictionary_encode()
+        pieces = named.dictionary.cast(pa.binary())
+        token = pc.fill_null(pc.index_in(pieces, value_set=self.tokens), -1).to_numpy()
+        lengths = pc.binary_length(pieces).to_numpy()
+        kinds = [np.flatnonzero(kind) for kind in (token >= 0, (token < 0) & (lengths > LONG_PIECE),
+                                                   (token < 0) & (lengths <= LONG_PIECE))]
+        whole = Runs(self.numbers[token[kinds[0]]], np.ones(len(kinds[0]), dtype=np.int64))
+        long = [np.array(self.merge(piece), dtype=np.int32) for piece in pieces.take(pa.array(kinds[1])).to_pylist()]
+        runs = whole.joined(*(Runs(ids, np.array([len(ids)])) for ids in long),
+                            self.merge_together(pieces.take(pa.array(kinds[2]))))
+        place = np.empty(len(pieces), dtype=np.int64)
+        place[np.concatenate(kinds)] = np.arange(len(pieces))
+        found = runs.take(place[named.indices.to_numpy()])
+        ends = np.cumsum([0] + [len(pieces) for pieces in stretches])
+        return Runs(found.ids, np.diff(np.append(0, np.cumsum(found.counts))[ends]))
+
+    def merge_together(self, pieces: pa.Array) -> Runs:
+        """Token ids of many pieces.
+
+        The pieces lie one behind another and share a queue with a bucket for each range of ranks.  Of the positions in
+        a bucket, the one of the lowest rank merges in each piece, the leftmost among equals; the others wait, since the
+        merge may have made a lower rank beside them.
         """
-        queue, rank_of = self.queue, self.pairs.of
-        lengths = np.array([len(p) for p in pieces])
-        data = np.frombuffer(b"".join(pieces), dtype=np.uint8)
+        if not len(pieces):
+            return NO_RUNS
+        queue, rank_of = self.ranges, self.pairs.of
+        lengths = pc.binary_length(pieces).to_numpy().astype(np.int64)
+        data = np.frombuffer(b"".join(pieces.to_pylist()), dtype=np.uint8)
         size, starts = len(data), np.cumsum(lengths) - lengths
         owner = np.repeat(np.arange(len(pieces)), lengths)
         ids = np.append(self.bytes[data], -1)
@@ -210,37 +242,37 @@ class BytePairEncoder:
 
         def push(ranks: np.ndarray, positions: np.ndarray) -> None:
             real = ranks != NONE
-            ranks, positions = ranks[real], positions[real]
-            order = np.argsort(ranks, kind="stable")
-            ranks, positions = ranks[order], positions[order]
-            cuts = [0, *(np.flatnonzero(ranks[1:] != ranks[:-1]) + 1).tolist(), len(ranks)]
-            for rank, low, high in zip(ranks[cuts[:-1]].tolist() if len(ranks) else [], cuts, cuts[1:]):
-                queue.push_all(rank, positions[low:high])
+            ranges, positions = ranks[real] >> RANGE_BITS, positions[real]
+            order = np.argsort(ranges, kind="stable")
+            ranges, positions = ranges[order], positions[order]
+            cuts = np.flatnonzero(np.diff(ranges, prepend=-1, append=-1)).tolist()
+            for low, high in zip(cuts, cuts[1:]):
+                queue.push_all(int(ranges[low]), positions[low:high])
 
         waiting = np.append(rank_of(ids[:-1], ids[right[:size]]), NONE)
         push(waiting[:-1], np.arange(size))
         while queue.summary:
-            rank, at = queue.pop_all()
-            at = at[waiting[at] == rank]
-            if len(at) > 1:
-                at = np.sort(at)
-                owners = owner[at]
-                first = np.append(True, owners[1:] != owners[:-1])
-                if not first.all():
-                    queue.push_all(rank, at[~first])
-                    at = at[first]
+            bucket, at = queue.pop_all()
+            at = np.sort(at[waiting[at] >> RANGE_BITS == bucket])
             if not len(at):
                 continue
+            at = at[np.diff(at, prepend=-1) > 0]
+            first = np.flatnonzero(np.diff(owner[at], prepend=-1))
+            places = (waiting[at] << 32) + at
+            least = np.minimum.reduceat(places, first)
+            later = places != np.repeat(least, np.diff(first, append=len(at)))
+            if later.any():
+                queue.push_all(bucket, at[later])
+            at = at[~later]
             gone = right[at]
             end, before = right[gone], left[at]
-            ids[at], ids[gone], waiting[gone] = rank, -1, NONE
+            ids[at], ids[gone], waiting[gone] = waiting[at], -1, NONE
             right[at], left[end] = end, at
             waiting[at] = after = rank_of(ids[at], ids[end])
             waiting[before] = ahead = rank_of(ids[before], ids[at])
             push(np.concatenate([after, ahead]), np.concatenate([at, before]))
         alive = ids[:-1] >= 0
-        packed, ends = ids[:-1][alive].astype("<u4").tobytes(), np.cumsum(np.add.reduceat(alive, starts, dtype=int)) * 4
-        return [packed[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
+        return Runs(ids[:-1][alive].astype(np.int32), np.add.reduceat(alive, starts, dtype=np.int64))
 
     def merge(self, piece: bytes) -> list[int]:
         """Token ids of one piece: the pair of the lowest rank merges first, the leftmost among equals."""
@@ -297,6 +329,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: st
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
     made: list = []
 
+    # Not deterministic for the optimizer, which would else encode every text again for each use of its ids.
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
         if not made:
@@ -308,7 +341,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: st
         tokens = np.concatenate([np.zeros(0, dtype=np.int32), *(ids for ids, _ in parts)])
         return pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(tokens, pa.int32()))
 
-    return docs.withColumn(ids, encoded(text))
+    return docs.withColumn(ids, encoded.asNondeterministic()(text))
 
 
 def decode(docs: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", out: str = "decoded") -> DataFrame:
@@ -317,14 +350,25 @@ def decode(docs: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", out
     Ids outside the vocabulary fail the job.  Bytes, not text: a cut sequence of ids may end inside a character.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
-    made: dict[int, bytes] = {}
+    made: list[pa.Array] = []
 
     @F.arrow_udf("binary")
     def decoded(rows: pa.Array) -> pa.Array:
         if not made:
-            made.update((rank, token) for token, rank in shared.value.items())
-        return pa.array([b"".join([made[i] for i in row.values.to_numpy(zero_copy_only=False).tolist()])
-                         if row.is_valid else b"" for row in rows], pa.binary())
+            tokens = {rank: token for token, rank in shared.value.items()}
+            made.append(pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary()))
+        out = [pa.array([], pa.binary())]
+        for low in range(0, len(rows), 500):
+            part = rows.slice(low, 500)
+            ends = np.cumsum(np.append(0, pc.fill_null(pc.list_value_length(part), 0).to_numpy()))
+            tokens = made[0].take(part.flatten())
+            if tokens.null_count:
+                raise ValueError("an id is not in the vocabulary")
+            # The bytes of the tokens lie one behind another: only the ends of the texts are new.
+            _, offsets, data = tokens.buffers()
+            offsets = np.frombuffer(offsets, dtype=np.int32)[ends] if len(tokens) else np.zeros(len(ends), np.int32)
+            out.append(pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(offsets), data]))
+        return pa.concat_arrays(out)
 
     return docs.withColumn(out, decoded(ids))
 

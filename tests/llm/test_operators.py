@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,6 +71,27 @@ def test_byte_pairs_match_the_library(docs, empty):
     assert bpe.encode(empty, ranks).count() == 0
 
 
+def test_texts_are_encoded_once_for_all_uses_of_their_ids(spark, scratch):
+    frame(spark, [(1, "some text")]).write.parquet(f"{scratch}/documents.parquet")
+    plan = bpe.token_digests(spark, scratch)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("encoded(text") == 1
+
+
+def test_forgotten_words_are_encoded_again(monkeypatch):
+    """A worker that may keep few words gives the same ids as one that keeps all."""
+    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY_FILE))
+    draw, parts = random.Random(13), []
+    for _ in range(6):
+        parts.append(pa.array([" ".join(draw.choice("xyzé,") * draw.randint(1, 70) for _ in range(9)) for _ in range(5)]))
+    whole = bpe.BytePairEncoder(ranks)
+    want = [whole.encode(part).ids.tolist() for part in parts]
+    monkeypatch.setattr(bpe, "KEPT_STRETCHES", 20)
+    small = bpe.BytePairEncoder(ranks)
+    for part, ids in zip(parts, want):
+        assert small.encode(part).ids.tolist() == ids
+        assert len(small.words) <= 20
+
+
 def test_near_duplicates_match_all_pairs(docs, empty):
     sets = {}
     for row in docs.collect():
