@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from stockchain.llm.corpus import documents, held_out, stored
 from stockchain.llm.shingles import WordNumbers, mixed
 
-BLOCK_TOKENS = 2_000_000
+#: A block of texts is looked up together; what is reckoned for each of its tokens is reckoned for so many at once.
+BLOCK_TOKENS, SLICE_TOKENS = 2_000_000, 100_000
 PIECE_BYTES = 16 << 20
 PAGE_BITS = 1 << 20
 BITS_PER_TOKEN = 6
@@ -44,6 +45,13 @@ def page_of(keys: np.ndarray, pages: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(pages)) >> np.uint64(32)
 
 
+def emptied(parts: list[np.ndarray]) -> np.ndarray:
+    """All parts in one array; the list is empty afterwards, so that a block is in memory once."""
+    out = np.concatenate(parts)
+    parts.clear()
+    return out
+
+
 def token_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
     """Ids, hashed tokens and lengths of blocks of texts; every text ends in the token ``END``."""
     numbers, ids, parts, size = WordNumbers(), [], [], 0
@@ -53,22 +61,41 @@ def token_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, np.n
             parts.append(np.append(numbers.of(text.as_py()), END))
             size += len(parts[-1])
             if size >= BLOCK_TOKENS:
-                yield ids, np.concatenate(parts), np.array([len(p) for p in parts])
-                ids, parts, size = [], [], 0
+                lengths = np.array([len(p) for p in parts])
+                yield ids, emptied(parts), lengths
+                ids, size = [], 0
     if ids:
-        yield ids, np.concatenate(parts), np.array([len(p) for p in parts])
+        lengths = np.array([len(p) for p in parts])
+        yield ids, emptied(parts), lengths
+
+
+def slices(lengths: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Cuts texts of these lengths into groups of about ``most`` tokens: the first text of each and the one after it."""
+    ends, low = np.cumsum(lengths), 0
+    while low < len(ends):
+        high = max(low + 1, int(np.searchsorted(ends, (ends[low - 1] if low else 0) + most, side="right")))
+        yield low, high
+        low = high
 
 
 def bigrams(tokens: np.ndarray) -> np.ndarray:
     """A hash of every token and the one before it; the ``END`` of the text before stands before a text's first."""
-    return mixed(np.concatenate([[END], tokens[:-1]]) * np.uint64(0xC2B2AE3D27D4EB4F) + tokens)
+    keys = np.empty_like(tokens)
+    for low in range(0, len(tokens), SLICE_TOKENS):
+        part = tokens[low:low + SLICE_TOKENS]
+        before = np.append(tokens[low - 1] if low else END, part[:-1])
+        keys[low:low + SLICE_TOKENS] = mixed(before * np.uint64(0xC2B2AE3D27D4EB4F) + part)
+    return keys
 
 
 def _counted(keys_of: Callable[[np.ndarray], np.ndarray], pages: int):
     """Counts of the keys of each block, packed by page."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, tokens, _ in token_blocks(batches):
-            keys, counts = np.unique(keys_of(tokens), return_counts=True)
+        for _, keys, _ in token_blocks(batches):
+            keys = keys_of(keys)
+            keys.sort()
+            starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            keys, counts = keys[starts], np.diff(starts, append=len(keys))
             page = page_of(keys, pages)
             starts = np.flatnonzero(np.diff(page, prepend=np.uint64(pages)))
             cuts = list(zip(starts, [*starts[1:], len(keys)]))
@@ -138,7 +165,8 @@ def read_piece(piece: Broadcast) -> tuple[np.ndarray, bytes, bytes]:
 
 def word_counts(tokens: np.ndarray, vocabulary: list[Broadcast]) -> np.ndarray:
     """Exact training count of each token."""
-    words, where = np.unique(tokens, return_inverse=True)
+    words = np.sort(tokens)
+    words = words[np.append(True, words[1:] != words[:-1])]
     found = np.zeros(len(words), dtype=np.int64)
     for piece in vocabulary:
         _, keys, counts = read_piece(piece)
@@ -146,50 +174,70 @@ def word_counts(tokens: np.ndarray, vocabulary: list[Broadcast]) -> np.ndarray:
         low, high = np.searchsorted(words, keys[0]), np.searchsorted(words, keys[-1], side="right")
         at = np.minimum(np.searchsorted(keys, words[low:high]), len(keys) - 1)
         found[low:high] = np.where(keys[at] == words[low:high], counts[at], 0)
-    return found[where]
+    counts = np.empty(len(tokens), dtype=np.int64)
+    for low in range(0, len(tokens), SLICE_TOKENS):
+        counts[low:low + SLICE_TOKENS] = found[np.searchsorted(words, tokens[low:low + SLICE_TOKENS])]
+    return counts
 
 
-def bigram_counts(keys: np.ndarray, filters: list[Broadcast], pages: int) -> np.ndarray:
-    """Quantised training count of each bigram, read by repeated membership probes."""
-    found, page = np.zeros(len(keys), dtype=np.int64), page_of(keys, pages).astype(np.int64)
+def bigram_levels(keys: np.ndarray, filters: list[Broadcast], pages: int) -> np.ndarray:
+    """The highest level at which the filter holds each bigram, read by repeated membership probes; 0 for none."""
+    found = np.zeros(len(keys), dtype=np.int8)
     for piece in filters:
         numbers, bits, _ = read_piece(piece)
         bits, slot = np.frombuffer(bits, dtype=np.uint8), np.full(pages + 1, -1)
         slot[numbers] = np.arange(len(numbers))
-        asked = np.flatnonzero(slot[page] >= 0)
-        level = 1
-        while len(asked):
-            first = slot[page[asked]] * PAGE_BITS
-            held = np.ones(len(asked), dtype=bool)
-            for at in positions(keys[asked], level):
-                at = first + at.astype(np.int64)
-                held &= (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
-            asked = asked[held]
-            found[asked] = level
-            level += 1
-    return np.where(found > 1, 1.5 * 2.0 ** (found - 1), found)
+        for low in range(0, len(keys), SLICE_TOKENS):
+            part, levels = keys[low:low + SLICE_TOKENS], found[low:low + SLICE_TOKENS]
+            slots = slot[page_of(part, pages).astype(np.int64)]
+            asked, level = np.flatnonzero(slots >= 0), 1
+            while len(asked):
+                first = slots[asked] * PAGE_BITS
+                held = np.ones(len(asked), dtype=bool)
+                for at in positions(part[asked], level):
+                    at = first + at.astype(np.int64)
+                    held &= (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+                asked = asked[held]
+                levels[asked] = level
+                level += 1
+    return found
+
+
+def level_counts(levels: np.ndarray) -> np.ndarray:
+    """The training count that stands for each level of the filter."""
+    levels = levels.astype(np.int64)
+    return np.where(levels > 1, 1.5 * 2.0 ** (levels - 1), levels)
 
 
 def _scored(totals: Totals, vocabulary: list[Broadcast], filters: list[Broadcast], pages: int):
     total, types = totals.tokens, totals.types
     growth = totals.once / max(types, 1)
 
+    def sums(count: np.ndarray, before: np.ndarray, levels: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+        """Known tokens and log10 probabilities under both models, summed over each text."""
+        base = np.log10((count + 0.1) / (total + 0.1 * (types + 1)))
+        # Unseen words share what the seen ones give up, and each word its followers' variety with the word model.
+        unseen = max(totals.once, 1) / (total + 1)
+        word = np.where(count > 0, count / max(total, 1) * (1 - unseen), unseen)
+        followers = np.minimum(before, types * (before / max(total, 1)) ** growth)
+        back = np.where(before > 0, followers / np.maximum(before + followers, 1), 1.0)
+        pair = np.where((count > 0) & (before > 0), level_counts(levels), 0)
+        chance = (1 - back) * np.minimum(pair / np.maximum(before, 1), 1) + back * word
+        return [np.add.reduceat(v, starts) for v in (count > 0, base, np.log10(chance))]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, tokens, lengths in token_blocks(batches):
-            count = word_counts(tokens, vocabulary).astype(float)
-            base = np.log10((count + 0.1) / (total + 0.1 * (types + 1)))
-            starts = np.cumsum(lengths) - lengths
-            before = np.concatenate([count[-1:], count[:-1]])
-            # Unseen words share what the seen ones give up, and each word its followers' variety with the word model.
-            unseen = max(totals.once, 1) / (total + 1)
-            word = np.where(count > 0, count / max(total, 1) * (1 - unseen), unseen)
-            followers = np.minimum(before, types * (before / max(total, 1)) ** growth)
-            back = np.where(before > 0, followers / np.maximum(before + followers, 1), 1.0)
-            pair = np.where((count > 0) & (before > 0), bigram_counts(bigrams(tokens), filters, pages), 0)
-            chance = (1 - back) * np.minimum(pair / np.maximum(before, 1), 1) + back * word
-            sums = [np.add.reduceat(v, starts) for v in (count > 0, base, np.log10(chance))]
-            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(lengths), pa.array(sums[0].astype(np.int64)),
-                                   pa.array(sums[1]), pa.array(sums[2])],
+            count, levels = word_counts(tokens, vocabulary), bigram_levels(bigrams(tokens), filters, pages)
+            del tokens
+            ends, found = np.cumsum(lengths), []
+            for a, b in slices(lengths, SLICE_TOKENS):
+                low, high = ends[a] - lengths[a], ends[b - 1]
+                part = count[low:high].astype(float)
+                before = np.append(float(count[low - 1]), part[:-1])  # the last text ends as the one before the first
+                found.append(sums(part, before, levels[low:high], ends[a:b] - lengths[a:b] - low))
+            known, base, score = (np.concatenate(column) for column in zip(*found))
+            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(lengths), pa.array(known.astype(np.int64)),
+                                   pa.array(base), pa.array(score)],
                                   names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
     return run
 

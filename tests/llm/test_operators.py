@@ -4,7 +4,9 @@ import hashlib
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -216,6 +218,22 @@ def test_language_model_counts(docs, empty):
     assert language_model.text_scores(docs, empty).count() == docs.count()
 
 
+def test_scoring_holds_few_numbers_for_each_token():
+    """Memory of a worker on a block of made-up texts, with a model of one page."""
+    text = " ".join(f"w{i % 50}" for i in range(999))
+    batch = pa.record_batch([pa.array(range(800)), pa.array([text] * 800)], names=["doc_id", "text"])
+    keys = np.sort(np.unique(next(language_model.token_blocks(iter([batch])))[1]))
+    vocabulary = SimpleNamespace(_path=None, value=(np.array([0]), keys.tobytes(), np.ones(len(keys), np.int64).tobytes()))
+    bits = SimpleNamespace(_path=None, value=(np.array([0]), bytes(language_model.PAGE_BITS // 8), b""))
+    score = language_model._scored(language_model.Totals(51, 51, 51), [vocabulary], [bits], 1)
+    tracemalloc.start()
+    try:
+        assert sum(len(rows) for rows in score(iter([batch]))) == 800
+        assert tracemalloc.get_traced_memory()[1] < 60 * 800_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_toxicity_learns_gapped_insults():
     draw = random.Random(7)
     plain = [" ".join(draw.choice(["the", "house", "and", "river", "stands", "near"]) for _ in range(20)) for _ in range(200)]
