@@ -42,24 +42,29 @@ def cell_factors(cells: DataFrame, targets: Mapping[str, DataFrame]) -> DataFram
     """``cells`` (one row for each combination of the dimensions, with ``tokens``) with a ``factor`` each.
 
     ``targets`` gives ``dimension value, target`` for each dimension; a value without a target has the target 0.  Each
-    sweep scales the factors to every dimension in turn and is written out.  The fit ends when no share is off by more
-    than ``TOLERANCE`` (of all tokens), or after ``SWEEPS`` sweeps when the targets contradict each other.
+    sweep scales the factors to every dimension in turn.  The fit ends when no share is off by more than ``TOLERANCE``
+    (of all tokens), or after ``SWEEPS`` sweeps when the targets contradict each other.
+
+    Every join is written out.  Sums and cells both come from what the join before it made, so a plan over several of them
+    would double with each, and all its small tables would be broadcast from the driver's memory at once.
     """
     fitted = cells.withColumn("factor", F.lit(1.0))
+    for dimension, target in targets.items():
+        name = f"target_{dimension}"
+        fitted = stored(fitted.join(target.select(dimension, F.col("target").alias(name)), dimension, "left")
+                        .withColumn(name, F.coalesce(name, F.lit(0.0))), "targets")
+    off = [f"off_{dimension}" for dimension in targets]
     for _ in range(SWEEPS):
-        off = []
-        for dimension, target in targets.items():
+        fitted = fitted.drop(*off)
+        for dimension in targets:
             sums = fitted.groupBy(dimension).agg(F.sum(F.col("tokens") * F.col("factor")).alias("now"))
-            ratio = sums.join(target, dimension, "left").select(
-                dimension, F.when(F.col("now") > 0, F.coalesce("target", F.lit(0.0)) / F.col("now")).otherwise(0.0)
-                .alias("ratio"), F.abs(F.coalesce("target", F.lit(0.0)) - F.col("now")).alias(f"off_{dimension}"))
-            fitted = fitted.join(ratio, dimension).withColumn("factor", F.col("factor") * F.col("ratio")).drop("ratio")
-            off.append(f"off_{dimension}")
-        swept = stored(fitted, "factors")
-        fitted = swept.drop(*off)
-        if (swept.agg(F.max(F.greatest(*off))).first()[0] or 0) <= TOLERANCE:
+            target = F.col(f"target_{dimension}")
+            ratio = F.when(F.col("now") > 0, target / F.col("now")).otherwise(0.0)
+            fitted = stored(fitted.join(sums, dimension).withColumn("factor", F.col("factor") * ratio)
+                            .withColumn(f"off_{dimension}", F.abs(target - F.col("now"))).drop("now"), "factors")
+        if (fitted.agg(F.max(F.greatest(*off))).first()[0] or 0) <= TOLERANCE:
             break
-    return fitted
+    return fitted.drop(*off, *(f"target_{dimension}" for dimension in targets))
 
 
 def mixing_weights(docs: DataFrame, targets: Mapping[str, DataFrame] | None = None, damping: float = DAMPING,

@@ -322,6 +322,20 @@ def test_mixing_reaches_its_targets(spark):
     assert size == pytest.approx(10_000, rel=1e-3)
 
 
+def test_no_plan_of_the_mix_spans_several_fits(spark, monkeypatch):
+    write, joins = mixing.stored, []
+
+    def counted(df, name):
+        joins.append(df._jdf.queryExecution().optimizedPlan().toString().count("Join "))
+        return write(df, name)
+
+    monkeypatch.setattr(mixing, "stored", counted)
+    rows = [(i, "word " * (i % 7 + 1), "aab"[i % 3], "xxxy"[i % 4], "pq"[i % 2]) for i in range(60)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, topic string")
+    assert mixing.mixing_weights(df).count() == 60
+    assert max(joins) <= 2  # damped targets take one join of their own
+
+
 def test_a_rare_document_hardly_changes_the_mix(spark):
     draw = random.Random(9)
     rows = [(i, "word " * draw.randint(1, 50), draw.choice("aaab"), draw.choice("xxy"), "p") for i in range(3000)]
