@@ -109,6 +109,8 @@ def without_repeats(docs: DataFrame, least_words: int = LEAST_WORDS, least_chara
     """
     gone = repeated_lines(docs, least_words, least_characters).groupBy("doc_id").agg(F.collect_list("line").alias("gone_lines"))
 
+    # Not deterministic for the optimizer, which would else cut every text again for a filter on what is left of it, in a
+    # second Python worker beside the first.
     @F.arrow_udf("string")
     def kept_text(texts: pa.Array, gone: pa.Array) -> pa.Array:
         out = []
@@ -124,7 +126,7 @@ def without_repeats(docs: DataFrame, least_words: int = LEAST_WORDS, least_chara
     return (docs.drop("n_lines", "n_removed").join(stored(gone, "gone-lines").hint("merge"), "doc_id", "left")
             .withColumn("n_lines", lines)
             .withColumn("n_removed", F.coalesce(F.size("gone_lines"), F.lit(0)).cast("long"))
-            .withColumn("text", kept_text("text", "gone_lines")).drop("gone_lines"))
+            .withColumn("text", kept_text.asNondeterministic()("text", "gone_lines")).drop("gone_lines"))
 
 
 def deduplicated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,6 +36,15 @@ def test_tokens_give_the_kept_texts_back(steps):
     assert {r.doc_id: bytes(r.decoded) for r in bpe.decode(after, ranks).collect()} == texts
 
 
+def test_texts_are_cut_once_for_the_filter_on_what_is_left(spark):
+    line = "a line of six whole words"
+    docs = spark.createDataFrame([(1, f"{line}\nrest", "en", "web", 30), (2, line, "en", "web", 25)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    left = corpus_pipeline.drop_repeated_lines(spark, docs, "")
+    assert left._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert [(r.doc_id, r.text) for r in left.collect()] == [(1, f"{line}\nrest")]
+
+
 def test_no_documents(spark, data_root):
     folder = os.path.join(data_root, "odd")
     docs = documents(spark, folder).where("false")
