@@ -138,7 +138,7 @@ def store_history(spark: SparkSession, path: str, rows: DataFrame, buckets: int
     bounded slice of each month it touches."""
     count = buckets or bucket_count(estimated_size(rows))
     store_bucket_count(spark, path, count)
-    replace_table(_with_bucket(rows, count), path, HISTORY_PARTITIONS, ["id"])
+    replace_table(_with_bucket(rows, count), path, HISTORY_PARTITIONS)
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:

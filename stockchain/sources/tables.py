@@ -26,16 +26,19 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                   cluster_by: Sequence[str] = ()) -> None:
     """Write ``df`` as the whole content of the table at ``path``.
 
-    A partitioned table is first range-partitioned on the partition columns
-    and then ``cluster_by``: each task writes one or two table partitions
-    instead of a file for every partition it happens to hold, and a large
-    table partition is still split over several tasks by ``cluster_by``.  Its
-    new content is put in force at once.
+    The rows of a partitioned table are first brought together by partition,
+    so tasks write few files.  Without ``cluster_by``, ``df`` is computed once
+    and adaptive execution splits large table partitions over several tasks.
+    With it, these are split by ranges of ``cluster_by``, and ``df`` is
+    computed a second time to find the ranges.  The new content is put in
+    force at once.
     """
-    if partition_by:
+    if not partition_by:
+        df.write.mode("overwrite").parquet(path)
+    elif cluster_by:
         write_version(df.repartitionByRange(*partition_by, *cluster_by), path, partition_by)
     else:
-        df.write.mode("overwrite").parquet(path)
+        write_version(df.hint("rebalance", *partition_by), path, partition_by)
 
 
 def estimated_size(df: DataFrame) -> int:

@@ -123,3 +123,22 @@ def test_upsert_by_rank_over_partitions(spark):
             upsert_partitioned(spark, path, spark.createDataFrame(batch, schema), ["id"], ["part"], rank, rank)
     stored = read_stored(spark, path, spark.createDataFrame([], schema).schema)
     assert _rows(stored) == [(1, "b", 6), (2, "a", 5), (3, "c", 5), (4, "b", 1)]
+
+
+def test_partitioned_table_is_computed_once(spark):
+    # One partition holds most rows; others are null, or hold equal rows.
+    rows = [(i, 1) for i in range(500)] + [(1, 2), (1, 2), (None, 3), (5, None)]
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    path = f"{new_run_dir(spark, 'once-test')}/table"
+    df = spark.createDataFrame(rows, "id long, part int")
+    replace_table(df.mapInArrow(counted, df.schema), path, ["part"])
+    assert computed.value == len(rows)
+    assert _rows(read_stored(spark, path, df.schema)) == sorted(rows, key=repr)
+    replace_table(df.limit(0), path, ["part"])
+    assert _rows(read_stored(spark, path, df.schema)) == []
