op10_document_fingerprints: keep ranges of texts in tasks of their own

Symptom: Counting the words of the texts spilled to disk.
Evidence: In the event log of a local run over 0.10 GB, adaptive execution merged 96 ranges of texts into 10 tasks by their size. Each then held the word counts of 5,000 texts, up to 1246 MB at once.
Fix: The ranges are shuffled with a stated number of partitions, which follows spark.sql.shuffle.partitions and is not merged.
Effect: at 0.6 GB of input CPU 1589 -> 1398 s, shuffle 1.12 -> 1.12 GB, spill 4.07 -> 0.00 GB, read 2.05 -> 2.17 GB, longest task 124 -> 6 s, peak JVM execution memory of a task 2128 -> 373 MB; at 6 GB of input CPU 11484 -> 10903 s, shuffle 11.18 -> 11.18 GB, spill 28.22 -> 0.02 GB, read 20.53 -> 20.67 GB, longest task 113 -> 65 s, peak JVM execution memory of a task 2081 -> 1923 MB; with hot keys, at 0.6 GB of input CPU 634 -> 887 s, shuffle 0.54 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.85 GB, longest task 72 -> 4 s, peak JVM execution memory of a task 2067 -> 262 MB.

@@ -108,6 +108,9 @@ def with_next(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.size(above).alias("range_id"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
     order = Window.partitionBy("range_id").orderBy("doc_id")
+    # With a stated number, adaptive execution does not merge ranges into large tasks: it sees the size of the texts, but
+    # counting their words takes many times as much memory.
+    spread = rows.repartition(ranges, "range_id")
     firsts = rows.groupBy("range_id").agg(F.min("doc_id").alias("first_id"))
     over = Window.orderBy("range_id")
     follows = firsts.select("range_id", F.coalesce(F.lead("first_id").over(over), F.min("first_id").over(
@@ -115,7 +118,7 @@ def with_next(docs: DataFrame) -> DataFrame:
     # One id for each range, so the side to broadcast is bounded and the texts stay where they are.
     follows = rows.select(F.col("doc_id").alias("first_id"), F.col("text").alias("first_text")).join(
         F.broadcast(follows), "first_id")
-    led = rows.select("*", F.lead("doc_id").over(order).alias("next_id"), F.lead("text").over(order).alias("next_text"))
+    led = spread.select("*", F.lead("doc_id").over(order).alias("next_id"), F.lead("text").over(order).alias("next_text"))
     return led.join(follows, "range_id", "left").select(
         "range_id", "doc_id", "text", F.coalesce("next_id", "first_id").alias("next_id"),
         F.coalesce("next_text", "first_text").alias("next_text"))

@@ -394,3 +394,12 @@ def test_digest_columns(spark, data_root):
         os.path.join(data_root, "sf0.001", "documents.parquet")).select("doc_id", "text").collect()}
     assert all(r["decoded_sha256"] == hashlib.sha256(text[r["doc_id"]].encode()).hexdigest() for r in rows)
     assert len(rows) == len(text)
+
+
+def test_texts_are_spread_over_many_tasks(spark):
+    # Small texts, some null: merged by their size, they would all come to a few tasks.
+    docs = spark.createDataFrame([(i, None if i % 7 == 0 else f"text {i}") for i in range(400)], "doc_id long, text string")
+    rows = weighted_sampling.with_next(docs).select("*", F.spark_partition_id().alias("task")).collect()
+    assert sorted((r.doc_id, r.next_id, r.next_text) for r in rows) == [
+        (i, (i + 1) % 400, "" if (i + 1) % 400 % 7 == 0 else f"text {(i + 1) % 400}") for i in range(400)]
+    assert len({r.task for r in rows}) > int(spark.conf.get("spark.sql.shuffle.partitions"))
