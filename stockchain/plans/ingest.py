@@ -127,7 +127,7 @@ def upsert_history(spark: SparkSession, path: str, rows: DataFrame, buckets: int
         buckets = buckets or bucket_count(estimated_size(rows))
         store_bucket_count(spark, path, buckets)
     upsert_partitioned(spark, path, _with_bucket(rows, buckets), ["id"], HISTORY_PARTITIONS,
-                       message_rank(), message_rank(), keyed_by=["id_bucket"])
+                       message_rank(), message_rank(), keyed_by=["id_bucket"], unique=True)
 
 
 def store_history(spark: SparkSession, path: str, rows: DataFrame, buckets: int | None = None) -> None:

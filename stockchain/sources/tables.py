@@ -48,6 +48,13 @@ def estimated_size(df: DataFrame) -> int:
     return int(size if isinstance(size, int) else size.toString())
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """True when the planner would send ``df`` whole to every task of a join.
+    For a kept ``df`` that was read before, its measured size counts."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_size(df) <= limit
+
+
 def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a stored table with a fixed schema; fails when it does not exist."""
     if not exists(spark, path):
@@ -69,7 +76,7 @@ def keep_highest_rank(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def upsert_partitioned(spark: SparkSession, path: str, new_rows: DataFrame, key: Sequence[str],
                        partition_by: Sequence[str], new_rank: Column, old_rank: Column,
-                       keyed_by: Sequence[str] = ()) -> None:
+                       keyed_by: Sequence[str] = (), unique: bool = False) -> None:
     """Insert or replace rows of the partitioned table at ``path`` by ``key``.
 
     Per key the row with the greatest rank wins among the stored row and the
@@ -83,6 +90,10 @@ def upsert_partitioned(spark: SparkSession, path: str, new_rows: DataFrame, key:
 
     ``keyed_by`` names the partition columns that follow from the key alone:
     stored rows of a key are looked for only where these have its values.
+
+    ``unique`` says that the table holds each key once and that no new key is
+    null.  Stored rows then need not be compared with each other, which spares
+    a pass over them unless the batch replaces very many.
     """
     partition_by = list(partition_by)
     columns = [c for c in new_rows.columns if c != RANK]
@@ -93,7 +104,7 @@ def upsert_partitioned(spark: SparkSession, path: str, new_rows: DataFrame, key:
     # The batch is read three times below; keep it rather than recompute it.
     incoming = incoming.persist()
     try:
-        _merge_into(spark, path, incoming, columns, key, partition_by, old_rank, new_rank, keyed_by)
+        _merge_into(spark, path, incoming, columns, key, partition_by, old_rank, new_rank, keyed_by, unique)
     finally:
         incoming.unpersist()
 
@@ -131,7 +142,8 @@ def _settled(old_rows: DataFrame, incoming: DataFrame, held: DataFrame, key: Seq
 
 
 def _merge_into(spark: SparkSession, path: str, incoming: DataFrame, columns: list[str], key: Sequence[str],
-                partition_by: list[str], old_rank: Column, new_rank: Column, keyed_by: Sequence[str]) -> None:
+                partition_by: list[str], old_rank: Column, new_rank: Column, keyed_by: Sequence[str],
+                unique: bool) -> None:
     schema = incoming.select(*columns).schema
     live = live_folders(spark, path)
     stored = read_folders(spark, path, schema, live)
@@ -148,7 +160,13 @@ def _merge_into(spark: SparkSession, path: str, incoming: DataFrame, columns: li
         touched = {partition_name(spark, partition_by, values)
                    for values in {*written, *(tuple(r) for r in held.select(*partition_by).distinct().collect())}}
         old_rows = read_folders(spark, path, schema, [f for f in live if partition_of(f) in touched])
-        merged = _settled(old_rows, incoming.select(*columns), held, key, place)
+        replaced = held.where(~F.col("stays")).select(*key)
+        if unique and fits_broadcast(replaced):
+            winners = incoming.select(*columns).join(held.where("stays").select(*key), list(key), "left_anti")
+            merged = (old_rows.join(replaced, list(key), "left_anti").unionByName(winners)
+                      .hint("rebalance", *partition_by))
+        else:
+            merged = _settled(old_rows, incoming.select(*columns), held, key, place)
         write_version(merged, path, partition_by, touched)
     finally:
         held.unpersist()

@@ -142,3 +142,28 @@ def test_partitioned_table_is_computed_once(spark):
     assert _rows(read_stored(spark, path, df.schema)) == sorted(rows, key=repr)
     replace_table(df.limit(0), path, ["part"])
     assert _rows(read_stored(spark, path, df.schema)) == []
+
+
+@pytest.mark.parametrize("limit, sampled", [("10MB", False), ("-1", True)])
+def test_few_replaced_rows_need_no_sample_of_the_table(spark, monkeypatch, limit, sampled):
+    # Key 1 moves to part b, key 2 is older than its stored row, key 4 is new; a stored row has no key.
+    path, schema, rank = f"{new_run_dir(spark, 'few-replaced')}/table", "id long, part string, v long", F.struct("v")
+    stored = [(1, "a", 5), (2, "a", 5), (3, "b", 5), (None, "a", 5)]
+    replace_table(spark.createDataFrame(stored, schema), path, ["part"])
+    plans = []
+
+    def write(rows, *where):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        versions.write_version(rows, *where)
+    monkeypatch.setattr("stockchain.sources.tables.write_version", write)
+    batch = spark.createDataFrame([(1, "b", 6), (1, "a", 5), (2, "b", 4), (4, "b", 1), (4, "b", 1)], schema)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    try:
+        for _ in range(2):
+            upsert_partitioned(spark, path, batch, ["id"], ["part"], rank, rank, unique=True)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert _rows(read_stored(spark, path, batch.schema)) == sorted(
+        [(1, "b", 6), (2, "a", 5), (3, "b", 5), (4, "b", 1), (None, "a", 5)], key=repr)
+    assert ["rangepartitioning" in plan for plan in plans] == [sampled, sampled]
